@@ -77,21 +77,27 @@ def with_pickup_date(df: DataFrame, ts: str) -> DataFrame:
 def partitioned_table(df: DataFrame, name: str, ts: str) -> DataFrame:
     """Write a table partitioned by the calendar date of ``ts``, one folder per date.
 
-    Rows are shuffled by date first, so each date folder gets few files instead of
-    one file per input task.
+    Rows are range-partitioned on (date, time) before the write: each date folder
+    gets few files instead of one per input task, and a date holding a large share
+    of the rows is split over several writer tasks instead of landing on one.
     """
     dated = with_pickup_date(df, ts)
-    return write_table(dated.repartition("pickup_date"), name, partition_by=["pickup_date"])
+    laid_out = dated.repartitionByRange(F.col("pickup_date"), F.col(ts))
+    return write_table(laid_out, name, partition_by=["pickup_date"])
 
 
 def clustered_table(df: DataFrame, name: str, ts: str, cluster_by: str) -> DataFrame:
     """Write a date-partitioned table whose files are sorted by ``cluster_by``.
 
-    Sorted files carry narrow min/max statistics per row group, so a filter on the
-    cluster key skips row groups of other keys.
+    Range partitioning on (date, cluster key, time) gives each writer task a narrow
+    slice of keys, and sorting within the task makes every file's row groups carry
+    narrow min/max statistics, so a filter on the cluster key skips the others. A
+    hot date or key is split over several tasks by the trailing time column.
     """
     dated = with_pickup_date(df, ts)
-    laid_out = dated.repartition("pickup_date").sortWithinPartitions("pickup_date", cluster_by)
+    laid_out = dated.repartitionByRange(F.col("pickup_date"), F.col(cluster_by), F.col(ts)).sortWithinPartitions(
+        "pickup_date", cluster_by, ts
+    )
     return write_table(laid_out, name, partition_by=["pickup_date"])
 
 
