@@ -76,3 +76,14 @@ def check(df, data_dir: str, sql: str, ordered: bool = False, rel: float = 1e-9)
     ok, msg = rows_equal(got, want, ordered, rel)
     assert ok, msg
     return got
+
+
+def plan_text(df, mode: str = "formatted") -> str:
+    """The physical plan as ``explain`` prints it."""
+    import contextlib
+    import io
+
+    buf = io.StringIO()
+    with contextlib.redirect_stdout(buf):
+        df.explain(mode)
+    return buf.getvalue()
