@@ -70,7 +70,12 @@ def build_pipeline(reg: float = 0.0, elastic_net: float = 0.0) -> Pipeline:
         statement="SELECT *, " + ", ".join(f"CAST({c} AS DOUBLE) AS {c}__num" for c in NUMERIC) + " FROM __THIS__"
     )
     imputer = Imputer(strategy="mean", inputCols=[f"{c}__num" for c in NUMERIC], outputCols=[_imputed(c) for c in NUMERIC])
-    indexers = [StringIndexer(inputCol=c, outputCol=f"{c}__index", handleInvalid="keep", stringOrderType="alphabetAsc") for c in CATEGORICAL]
+    indexer = StringIndexer(
+        inputCols=list(CATEGORICAL),
+        outputCols=[f"{c}__index" for c in CATEGORICAL],
+        handleInvalid="keep",
+        stringOrderType="alphabetAsc",
+    )
     # The indexers put unseen and missing values in one extra last slot; dropping
     # the last slot encodes them as all zeros, so they add no weight.
     encoder = OneHotEncoder(
@@ -90,7 +95,7 @@ def build_pipeline(reg: float = 0.0, elastic_net: float = 0.0) -> Pipeline:
         elasticNetParam=elastic_net,
         solver="normal",
     )
-    return Pipeline(stages=[as_double, imputer, *indexers, encoder, assembler, lr])
+    return Pipeline(stages=[as_double, imputer, indexer, encoder, assembler, lr])
 
 
 def fit(rows: DataFrame, l1: float = 0.0, l2: float = 0.0) -> PipelineModel:
@@ -154,7 +159,7 @@ class LinearTerms:
 
 def linear_terms(model: PipelineModel) -> LinearTerms:
     imputer = model.stages[1]
-    indexers = model.stages[2 : 2 + len(CATEGORICAL)]
+    labels_by_input = dict(zip(CATEGORICAL, model.stages[2].labelsArray))
     lr = model.stages[-1]
     coef = lr.coefficients.toArray().tolist()
     means_row = imputer.surrogateDF.first()
@@ -162,8 +167,8 @@ def linear_terms(model: PipelineModel) -> LinearTerms:
     numeric = {c: coef[i] for i, c in enumerate(NUMERIC)}
     pos = len(NUMERIC)
     cats = {}
-    for c, indexer in zip(CATEGORICAL, indexers):
-        labels = list(indexer.labels)
+    for c in CATEGORICAL:
+        labels = list(labels_by_input[c])
         cats[c] = {label: coef[pos + i] for i, label in enumerate(labels)}
         pos += len(labels)
     return LinearTerms(lr.intercept, numeric, means, cats)

@@ -15,11 +15,22 @@ from pyspark.sql import functions as F
 BROADCAST_ROW_LIMIT = 1_000_000
 
 
+_checked: dict[tuple[int, int], bool] = {}
+
+
 def bounded_broadcast(dim: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Mark ``dim`` for broadcast when it has at most ``limit`` rows."""
-    if dim.limit(limit + 1).count() <= limit:
-        return F.broadcast(dim)
-    return dim
+    """Mark ``dim`` for broadcast when it has at most ``limit`` rows.
+
+    The count stops at ``limit + 1`` rows. Its answer is remembered for the same
+    plan within the application, so one job that looks up the same dimension
+    several times counts it once.
+    """
+    key = (dim.semanticHash(), limit)
+    small = _checked.get(key)
+    if small is None:
+        small = dim.limit(limit + 1).count() <= limit
+        _checked[key] = small
+    return F.broadcast(dim) if small else dim
 
 
 def zone_names(zones: DataFrame, prefix: str, known_only: bool = False, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:

@@ -1,9 +1,8 @@
 """Declared data checks: each returns the violating rows, and none means pass.
 
-The report runs every check of a model in as few passes as possible: one
-conditional aggregate over the model (NULLs, unknown ids, unaccepted codes) plus one
-grouped count for uniqueness. Zone ids are matched against a broadcast of the
-bounded zone seed.
+The report runs every check of a model in one pass: per-row flags (NULLs, unknown
+ids, unaccepted codes) are summed inside the grouping the uniqueness check needs.
+Zone ids are matched against a broadcast of the bounded zone seed.
 """
 
 from __future__ import annotations
@@ -67,32 +66,44 @@ def run_checks(model: str, df: DataFrame, checks: Sequence[Check], zone_ids: Dat
     unique counts distinct non-null values seen more than once; not_null counts NULL
     rows; relationships counts rows whose non-null id is not in ``zone_ids``;
     accepted_values counts rows with a non-null value outside the list.
+
+    All checks of a model share one pass: per-row failure flags are summed while
+    the rows are grouped by the column checked for uniqueness (a grouping the
+    unique check needs anyway), and the groups are then summed once more.
     """
     spark = df.sparkSession
-    measures = {}
+    flags = {}
     source = df
     for i, chk in enumerate(checks):
         col = F.col(chk.column)
         if chk.check == "not_null":
-            measures[i] = F.count_if(col.isNull())
+            flags[i] = col.isNull()
         elif chk.check == "accepted_values":
-            measures[i] = F.count_if(col.isNotNull() & ~col.isin(list(chk.values)))
+            flags[i] = col.isNotNull() & ~col.isin(list(chk.values))
         elif chk.check == "relationships":
             if zone_ids is None:
                 raise ValueError("relationships checks need the parent ids")
-            flag = f"_known_{i}"
-            keys = bounded_broadcast(zone_ids.select(F.col(zone_ids.columns[0]).alias(flag)).distinct())
-            source = source.join(keys, col == keys[flag], "left")
-            measures[i] = F.count_if(col.isNotNull() & F.col(flag).isNull())
+            known = f"_known_{i}"
+            keys = bounded_broadcast(zone_ids.select(F.col(zone_ids.columns[0]).alias(known)).distinct())
+            source = source.join(keys, col == keys[known], "left")
+            flags[i] = col.isNotNull() & F.col(known).isNull()
+    unique = [c.column for c in checks if c.check == "unique"]
+    row_sums = [F.sum(f.cast("bigint")).alias(f"f{i}") for i, f in flags.items()]
+    if len(set(unique)) == 1:
+        key = unique[0]
+        groups = source.groupBy(key).agg(F.count(F.lit(1)).alias("_n"), *row_sums)
+        totals = groups.agg(
+            F.count_if(F.col(key).isNotNull() & (F.col("_n") > 1)).alias("dup"),
+            *[F.sum(f"f{i}").alias(f"f{i}") for i in flags],
+        ).first()
+        dup_counts = {key: totals["dup"]}
+    else:
+        totals = source.agg(*row_sums).first() if row_sums else {}
+        dup_counts = {c: check_unique(df, c).count() for c in set(unique)}
     rows = []
-    if measures:
-        counts = source.agg(*[m.alias(f"m{i}") for i, m in measures.items()]).collect()[0]
     for i, chk in enumerate(checks):
-        if chk.check == "unique":
-            failures = check_unique(df, chk.column).count()
-        else:
-            failures = counts[f"m{i}"]
-        rows.append((chk.model, chk.column, chk.check, chk.severity, int(failures)))
+        failures = dup_counts[chk.column] if chk.check == "unique" else totals[f"f{i}"]
+        rows.append((chk.model, chk.column, chk.check, chk.severity, int(failures or 0)))
     return spark.createDataFrame(rows, REPORT_SCHEMA)
 
 

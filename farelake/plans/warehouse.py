@@ -102,12 +102,9 @@ def quality_report(models_by_name: dict[str, DataFrame], seed: DataFrame) -> Dat
 
 
 def data_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    mart = monthly_zone_revenue_table(spark, data_dir)
-    seed = zone_seed_load(spark, data_dir)
-    report = quality_report(
-        {STG_GREEN: spark.table(STG_GREEN), STG_YELLOW: spark.table(STG_YELLOW), MART: mart}, seed
-    )
-    return catalog.write_table(report, QUALITY_REPORT)
+    """Build the chain and return the written report of the eleven checks."""
+    revenue_mart_build(spark, data_dir)
+    return spark.table(catalog.qualified(spark, QUALITY_REPORT))
 
 
 def revenue_mart_build(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -119,11 +116,19 @@ def revenue_mart_build(spark: SparkSession, data_dir: str) -> DataFrame:
     seed = zone_seed_load(spark, data_dir)
     green = stage_green_trips(spark, data_dir)
     yellow = stage_yellow_trips(spark, data_dir)
-    dim = catalog.write_table(models.dim_zones(seed), DIM_ZONES)
-    fact = catalog.write_table(models.fact_trips(green, yellow, dim), FACT_TRIPS)
-    mart = catalog.write_table(models.monthly_zone_revenue(fact), MART)
-    report = quality_report({STG_GREEN: green, STG_YELLOW: yellow, MART: mart}, seed)
-    catalog.write_table(report, QUALITY_REPORT)
+    # The staged trips feed both the fact and the checks; keep them for this run
+    # (on executor disk and memory, recomputed from their lineage if lost).
+    green.persist()
+    yellow.persist()
+    try:
+        dim = catalog.write_table(models.dim_zones(seed), DIM_ZONES)
+        fact = catalog.write_table(models.fact_trips(green, yellow, dim), FACT_TRIPS)
+        mart = catalog.write_table(models.monthly_zone_revenue(fact), MART)
+        report = quality_report({STG_GREEN: green, STG_YELLOW: yellow, MART: mart}, seed)
+        catalog.write_table(report, QUALITY_REPORT)
+    finally:
+        green.unpersist()
+        yellow.unpersist()
     return mart
 
 
