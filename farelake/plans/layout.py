@@ -17,7 +17,7 @@ from farelake import schemas
 from farelake.operators import aggregations as A
 from farelake.operators import cleaning
 from farelake.session import build_session, work_dir
-from farelake.sources import catalog
+from farelake.sources import catalog, files
 from farelake.sources.tables import read_trips, table_path
 
 YELLOW_PARTITIONED = "yellow_tripdata_partitioned"
@@ -95,8 +95,7 @@ def revenue_report(spark: SparkSession, green_path: str, yellow_path: str, outpu
     green = schemas.conform(spark.read.parquet(green_path), schemas.GREEN, keep_extra=("source_file",))
     yellow = schemas.conform(spark.read.parquet(yellow_path), schemas.YELLOW, keep_extra=("source_file",))
     report = A.monthly_location_revenue(cleaning.union_common_columns(green, yellow))
-    report.repartition(1).write.mode("overwrite").parquet(output)
-    written = spark.read.parquet(output)
+    written = files.report_sink(report, output)
     if table:
         catalog.write_table(written, table)
     return written
