@@ -1,9 +1,10 @@
 """Avro ride messages framed with schema ids.
 
 A framed message is a zero byte, a 4-byte big-endian schema id, then the Avro
-binary body. Spark's ``to_avro`` / ``from_avro`` need the spark-avro package; when
-it is not loaded, a small Arrow-batched codec handles the flat int, float and
-string records rides use. The caller supplies the field layout and schema ids.
+binary body. Spark's ``to_avro`` / ``from_avro`` need the spark-avro package, which
+is not assumed to be installed, so a small Arrow-batched codec handles the flat int,
+float and string records rides use. The field layouts and schema ids are constants
+below.
 """
 
 from __future__ import annotations
