@@ -28,44 +28,53 @@ def _kth(pairs: list[tuple[float, int]], below: int, k: int) -> float:
     raise ValueError("rank outside the bracket")
 
 
+def _bracket_pairs(df: DataFrame, c: str, lo_v: float, hi_v: float) -> tuple[int, list[tuple[float, int]]]:
+    """Rows below the bracket, and the bracket's distinct values with their counts."""
+    x = F.col(c).cast("double")
+    below = df.where(x < F.lit(lo_v)).count()
+    pairs = [
+        (r["v"], r["n"])
+        for r in df.where(x.between(F.lit(lo_v), F.lit(hi_v)))
+        .groupBy(x.alias("v"))
+        .agg(F.count(F.lit(1)).alias("n"))
+        .orderBy("v")
+        .collect()
+    ]
+    return below, pairs
+
+
 def exact_medians(df: DataFrame, cols: Sequence[str], accuracy: int = ACCURACY) -> dict[str, float | None]:
     """Median of the non-null values of each column; mean of the two middle values
-    for an even count, NULL for a column with no values."""
+    for an even count, NULL for a column with no values.
+
+    The approximate quantiles carry a rank error of at most n / accuracy, so a
+    bracket that wide around the middle ranks holds them; should it not, the
+    bracket is widened and counted again.
+    """
     counts = df.agg(*[F.count(F.col(c)).alias(c) for c in cols]).first().asDict()
     result: dict[str, float | None] = {c: None for c in cols}
     live = [c for c in cols if counts[c]]
-    if not live:
-        return result
-    probes = []
-    for c in live:
-        n = counts[c]
-        margin = 2 * math.ceil(n / accuracy) + 1
-        lo = max(1, (n + 1) // 2 - margin)
-        hi = min(n, n // 2 + 1 + margin)
-        probes.append(F.percentile_approx(F.col(c).cast("double"), [lo / n, hi / n], accuracy).alias(c))
-    brackets = df.agg(*probes).first().asDict()
-    for c in live:
-        n = counts[c]
-        ranks = [(n + 1) // 2] if n % 2 else [n // 2, n // 2 + 1]
-        lo_v, hi_v = brackets[c]
-        x = F.col(c).cast("double")
-        below = df.where(x < F.lit(lo_v)).count()
-        pairs = [
-            (r["v"], r["n"])
-            for r in df.where(x.between(F.lit(lo_v), F.lit(hi_v)))
-            .groupBy(x.alias("v"))
-            .agg(F.count(F.lit(1)).alias("n"))
-            .orderBy("v")
-            .collect()
-        ]
-        inside = sum(n_ for _, n_ in pairs)
-        if not (below < min(ranks) and max(ranks) <= below + inside):
-            # The approximate bracket missed; count every distinct value instead.
-            below = 0
-            pairs = [
-                (r["v"], r["n"])
-                for r in df.where(x.isNotNull()).groupBy(x.alias("v")).agg(F.count(F.lit(1)).alias("n")).orderBy("v").collect()
-            ]
-        values = [_kth(pairs, below, k) for k in ranks]
-        result[c] = sum(values) / len(values)
+    widen = 1
+    while live:
+        probes, ranks = [], {}
+        for c in live:
+            n = counts[c]
+            ranks[c] = [(n + 1) // 2] if n % 2 else [n // 2, n // 2 + 1]
+            margin = widen * (2 * math.ceil(n / accuracy) + 1)
+            lo = max(1, min(ranks[c]) - margin)
+            hi = min(n, max(ranks[c]) + margin)
+            probes.append(F.percentile_approx(F.col(c).cast("double"), [lo / n, hi / n], accuracy).alias(c))
+        brackets = df.agg(*probes).first().asDict()
+        missed = []
+        for c in live:
+            lo_v, hi_v = brackets[c]
+            below, pairs = _bracket_pairs(df, c, lo_v, hi_v)
+            inside = sum(n_ for _, n_ in pairs)
+            if below < min(ranks[c]) and max(ranks[c]) <= below + inside:
+                values = [_kth(pairs, below, k) for k in ranks[c]]
+                result[c] = sum(values) / len(values)
+            else:
+                missed.append(c)
+        live = missed
+        widen *= 4
     return result
