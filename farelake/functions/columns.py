@@ -33,7 +33,11 @@ def as_text(c: Column) -> Column:
 
 
 def time_text(c: Column) -> Column:
-    return F.date_format(c, TIME_TEXT)
+    """'yyyy-MM-dd HH:mm:ss' text of a wall-clock time, whatever the session time zone.
+
+    Casting a timestamp_ntz to text needs no zone; fractions of a second are cut.
+    """
+    return F.substring(c.cast("timestamp_ntz").cast("string"), 1, 19)
 
 
 def surrogate_key(*parts: Column) -> Column:
@@ -59,6 +63,18 @@ def to_money(c: Column) -> Column:
     return c.cast(MONEY)
 
 
+def warehouse_cast(c: Column, dtype: str) -> Column:
+    """Cast as a warehouse column: money and distances to decimal(38,9), whole-number
+    types after rounding half up (a float is never truncated), anything else as is."""
+    kind = dtype.lower()
+    if kind in ("numeric", "decimal"):
+        return c.cast(MONEY)
+    if kind in ("int", "integer", "bigint", "long", "smallint", "tinyint"):
+        target = "bigint" if kind in ("bigint", "long") else "int" if kind in ("int", "integer") else kind
+        return F.round(c.cast("double"), 0).cast(target)
+    return c.cast(dtype)
+
+
 def month_start(ts: Column) -> Column:
     """First instant of the calendar month of a wall-clock time, as timestamp_ntz."""
     return F.trunc(F.to_date(ts), "month").cast("timestamp_ntz")

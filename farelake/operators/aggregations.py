@@ -207,9 +207,11 @@ def pickup_zone_join(trips: DataFrame, zones: DataFrame) -> DataFrame:
     return join_pickup_zone(trips, zones)
 
 
-def preview_rows(df: DataFrame, n: int = 100) -> DataFrame:
-    """At most n rows of the table; which rows is open."""
-    return df.limit(n)
+def preview_rows(df: DataFrame, n: int = 100, columns=None) -> DataFrame:
+    """At most n rows of the table (optionally only some columns); which rows is open.
+
+    Spark stops reading once n rows are found."""
+    return (df.select(*columns) if columns else df).limit(n)
 
 
 def time_parts(df: DataFrame, ts: str = "pickup_datetime") -> DataFrame:

@@ -72,7 +72,10 @@ def filter_date_range(df: DataFrame, ts: str, lo, hi, partition_col: str = "pick
 def filter_timestamp_range(df: DataFrame, ts: str, lo, hi, partition_col: str = "pickup_date") -> DataFrame:
     """Rows whose ``ts`` lies in [lo, hi]; a date-only bound means midnight of that day."""
     lo_t, hi_t = _as_instant(lo), _as_instant(hi)
-    cond = F.col(ts).between(F.lit(lo_t).cast("timestamp_ntz"), F.lit(hi_t).cast("timestamp_ntz"))
+    # Bounds go in as text, which converts to timestamp_ntz without any time zone.
+    lo_c = F.lit(lo_t.isoformat(sep=" ")).cast("timestamp_ntz")
+    hi_c = F.lit(hi_t.isoformat(sep=" ")).cast("timestamp_ntz")
+    cond = F.col(ts).between(lo_c, hi_c)
     if partition_col in df.columns:
         cond = F.col(partition_col).between(F.lit(lo_t.date()), F.lit(hi_t.date())) & cond
     return df.where(cond)

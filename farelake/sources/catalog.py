@@ -47,6 +47,13 @@ def publish_view(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.table(name)
 
 
+def sql_over_views(spark: SparkSession, views: dict[str, DataFrame], sql: str) -> DataFrame:
+    """Name each DataFrame as a temporary view, then run ``sql`` over them."""
+    for name, df in views.items():
+        df.createOrReplaceTempView(name)
+    return spark.sql(sql)
+
+
 def seed_table(seed: DataFrame, name: str = "taxi_zone_lookup", column_types: dict[str, str] | None = None) -> DataFrame:
     """Load a lookup as a table, casting the columns named in ``column_types``."""
     types = column_types or {}

@@ -6,6 +6,8 @@ has a batch twin that tests compare it with.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -135,28 +137,41 @@ def encode_location_pairs(df: DataFrame, topic: str, key_col: str) -> DataFrame:
     )
 
 
-def parse_location_pairs(messages: DataFrame) -> DataFrame:
-    """Keyed messages whose text splits at ', ' into at least two pieces.
+def parse_delimited(messages: DataFrame, names, sep: str = ", ", types: dict[str, str] | None = None) -> DataFrame:
+    """Keyed messages whose text splits at ``sep`` into at least ``len(names)`` pieces.
 
-    PUlocationID and DOlocationID are the first two pieces as text; empty strings
-    stay and nothing is trimmed. Messages with a NULL key are dropped.
+    Piece i becomes column ``names[i]`` (text unless ``types`` names a type; a piece
+    that does not convert gives NULL). Messages with a NULL key, or too few pieces,
+    are dropped; empty pieces stay and nothing is trimmed.
     """
-    pieces = F.split(F.col("value").cast("string"), ", ", -1)
+    types = types or {}
+    pieces = F.split(F.col("value").cast("string"), re.escape(sep), -1)
     return (
         messages.where(F.col("key").isNotNull())
         .withColumn("_pieces", pieces)
-        .where(F.size("_pieces") >= 2)
+        .where(F.size("_pieces") >= len(names))
         .select(
             "topic",
             "partition",
             "offset",
             F.col("key").cast("string").alias("key"),
-            F.col("_pieces")[0].alias("PUlocationID"),
-            F.col("_pieces")[1].alias("DOlocationID"),
+            *[
+                (F.col("_pieces")[i].try_cast(types[n]) if n in types else F.col("_pieces")[i]).alias(n)
+                for i, n in enumerate(names)
+            ],
         )
     )
 
 
+def parse_location_pairs(messages: DataFrame) -> DataFrame:
+    """Keyed messages whose text splits at ', ' into at least two pieces.
+
+    PUlocationID and DOlocationID are the first two pieces as text; empty strings
+    stay and nothing is trimmed. Messages with a NULL key are dropped.
+    """
+    return parse_delimited(messages, ["PUlocationID", "DOlocationID"], ", ")
+
+
 def pickup_counts(pairs: DataFrame) -> DataFrame:
     """Running count of parsed messages per pickup location."""
     return pairs.groupBy("PUlocationID").agg(F.count(F.lit(1)).alias("count"))

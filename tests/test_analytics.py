@@ -148,3 +148,28 @@ def test_filters_reach_the_parquet_scan(spark, sf01):
     plan = compare.plan_text(analytics.trips_for_license(spark, sf01))
     assert "EqualTo(hvfhs_license_num,HV0003)" in plan
     assert "ReadSchema: struct<hvfhs_license_num:string,pickup_datetime:timestamp_ntz,dropoff_datetime:timestamp_ntz,PULocationID:int,DOLocationID:int>" in plan
+
+
+def test_warehouse_cast_rounds_before_integer(spark):
+    df = spark.createDataFrame([(1.6,), (2.4,), (None,)], "x double")
+    got = [r.v for r in df.select(C.warehouse_cast(F.col("x"), "integer").alias("v")).collect()]
+    assert got == [2, 2, None]
+    money = df.select(C.warehouse_cast(F.col("x"), "numeric").alias("v"))
+    assert dict(money.dtypes)["v"] == "decimal(38,9)"
+
+
+def test_sql_over_views(spark, sf01):
+    from farelake.sources import catalog
+    from farelake.sources.tables import read_trips
+
+    out = catalog.sql_over_views(
+        spark, {"g": read_trips(spark, sf01, "green")}, "SELECT count(*) AS trips FROM g WHERE VendorID = 2"
+    )
+    compare.check(out, sf01, "SELECT count(*) AS trips FROM green_trips WHERE VendorID = 2")
+
+
+def test_preview_columns(spark, sf01):
+    from farelake.sources.tables import read_trips
+
+    out = A.preview_rows(read_trips(spark, sf01, "yellow"), 5, ["VendorID", "total_amount"])
+    assert out.columns == ["VendorID", "total_amount"] and out.count() == 5

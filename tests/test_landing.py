@@ -220,3 +220,11 @@ def test_database_load_round_trip(spark, sf01):
     assert loaded and all(len(r) == len(schemas.YELLOW.fields) for r in loaded)
     dropped = ingest.csv_to_database_load(spark, sf01, drop_zero=True).collect()
     assert len(dropped) == sum(1 for r in loaded if r.passenger_count != 0)
+
+
+def test_partitioned_database_read(spark, sf01):
+    ingest.csv_to_database_load(spark, sf01)
+    whole = ingest.read_database(spark, ingest.DERBY_URL, "yellow_taxi_trips")
+    split = ingest.read_database(spark, ingest.DERBY_URL, "yellow_taxi_trips", column="PULocationID", bounds=(0, 270), partitions=4)
+    assert split.rdd.getNumPartitions() == 4
+    assert sorted(map(tuple, split.collect()), key=repr) == sorted(map(tuple, whole.collect()), key=repr)

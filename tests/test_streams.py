@@ -184,3 +184,9 @@ def test_archive_lands_every_message_once_across_a_restart(spark, sf001, scratch
     got = spark.read.parquet(f"{run}/archive")
     assert got.count() == messages.count()
     assert got.select("topic", "partition", "offset", "value").exceptAll(messages.select("topic", "partition", "offset", "value")).count() == 0
+
+
+def test_parse_delimited_with_types(spark):
+    rows = [("t", "k", "1|x|2.5", 0, 0, T0), ("t", "k", "a|y", 0, 1, T0), ("t", "k", "3|z|w|extra", 0, 2, T0)]
+    got = {r.offset: (r.a, r.b, r.c) for r in rides.parse_delimited(_envelopes(spark, rows), ["a", "b", "c"], "|", {"a": "int", "c": "double"}).collect()}
+    assert got == {0: (1, "x", 2.5), 2: (3, "z", None)}

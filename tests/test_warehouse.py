@@ -129,3 +129,33 @@ def test_dedupe_plan_limits_rows_before_the_shuffle(spark, sf01):
 
     staged = models.stage_green(read_trips(spark, sf01, "green"))
     assert "WindowGroupLimit" in compare.plan_text(staged)
+
+
+def test_wall_clock_results_do_not_depend_on_the_session_zone(spark, sf01):
+    from farelake.operators import cleaning
+    from farelake.sources.tables import read_trips
+
+    def snapshot():
+        staged = models.stage_green(read_trips(spark, sf01, "green")).select("tripid", "pickup_datetime")
+        ranged = cleaning.filter_timestamp_range(read_trips(spark, sf01, "fhv"), "pickup_datetime", "2019-03-10", "2019-03-31")
+        mart_months = models.monthly_zone_revenue(
+            models.fact_trips(
+                models.stage_green(read_trips(spark, sf01, "green")),
+                models.stage_yellow(read_trips(spark, sf01, "yellow")),
+                models.dim_zones(spark.read.parquet(f"{sf01}/taxi_zones.parquet")),
+            )
+        ).select("revenue_month")
+        return (
+            sorted(tuple(r) for r in staged.collect()),
+            ranged.count(),
+            sorted(r.revenue_month for r in mart_months.distinct().collect()),
+        )
+
+    before = snapshot()
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        after = snapshot()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert before == after
