@@ -184,8 +184,12 @@ def topic_merge_relay(spark: SparkSession, data_dir: str) -> DataFrame:
     return merged.select(F.col("source_topic").alias("topic"), "partition", "offset", "key", "value")
 
 
-def streaming_pickup_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Relay green and FHV pairs into the merged topic, parse it and rank pickups by count."""
+def streaming_pickup_ranking(spark: SparkSession, data_dir: str, every: str = "5 seconds") -> DataFrame:
+    """Relay green and FHV pairs into the merged topic, parse it and rank pickups by count.
+
+    The ranking query prints the full ranking every ``every`` while it runs and
+    stops once it has caught up with the merged topic.
+    """
     source = _messages_path(data_dir)
     folder = topics.stream_folder(spark, "pickup_ranking", source)
     parts = merge_topics(spark, source, rides.PAIR_TOPICS, f"{folder}/{rides.MERGED_TOPIC}", folder)
@@ -194,11 +198,11 @@ def streaming_pickup_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
         stream = topics.file_source(spark, part, schema=topics.RELAYED_SCHEMA)
         merged = stream if merged is None else merged.unionByName(stream)
     counts = rides.pickup_counts(rides.parse_location_pairs(merged))
-    topics.run_available(
-        lambda: topics.keyed_updates_sink(counts, f"{folder}/ranking", f"{folder}/checkpoint_ranking", "complete")
-    )
+    order = [F.col("count").desc(), F.col("PUlocationID")]
+    ranking = topics.ranking_sink(counts, f"{folder}/ranking", f"{folder}/checkpoint_ranking", order, every)
+    topics.run_until_caught_up(ranking)
     latest = topics.latest_per_key(spark.read.parquet(f"{folder}/ranking"), ["PUlocationID"])
-    return latest.select("PUlocationID", "count").orderBy(F.col("count").desc(), F.col("PUlocationID"))
+    return latest.select("PUlocationID", "count").orderBy(*order)
 
 
 def monitor_pickup_ranking(spark: SparkSession, merged_topic_path: str, every: str = "5 seconds"):

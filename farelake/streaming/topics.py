@@ -136,6 +136,43 @@ def keyed_updates_sink(df: DataFrame, path: str, checkpoint: str, output_mode: s
     )
 
 
+def ranking_sink(
+    df: DataFrame, path: str, checkpoint: str, order_by, every: str = "5 seconds", show: bool = True
+) -> StreamingQuery:
+    """Write the complete result of an aggregate every ``every`` and print it in full.
+
+    Each trigger's result lands in ``path/batch_id=N`` (a retried batch replaces its
+    own folder). The printed ranking has one row per key of the aggregate, so its
+    size follows the number of keys, not the number of messages.
+    """
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("overwrite").option(
+            "partitionOverwriteMode", "dynamic"
+        ).partitionBy("batch_id").parquet(path)
+        if show:
+            written = batch.sparkSession.read.parquet(f"{path}/batch_id={batch_id}")
+            written.orderBy(*order_by).show(n=1 << 30, truncate=False)
+
+    return (
+        df.writeStream.foreachBatch(write_batch)
+        .option("checkpointLocation", checkpoint)
+        .outputMode("complete")
+        .trigger(processingTime=every)
+        .start()
+    )
+
+
+def run_until_caught_up(query: StreamingQuery) -> None:
+    """Let a timer-triggered query process everything available, then stop it."""
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    if query.exception():
+        raise query.exception()
+
+
 def latest_per_key(updates: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The last update of each key: the row of its highest batch id.
 
