@@ -173,3 +173,17 @@ def test_preview_columns(spark, sf01):
 
     out = A.preview_rows(read_trips(spark, sf01, "yellow"), 5, ["VendorID", "total_amount"])
     assert out.columns == ["VendorID", "total_amount"] and out.count() == 5
+
+
+def test_hot_keys_are_combined_before_the_shuffle(spark):
+    """A third of the made-up rows share one pickup id and one base."""
+    rows = [(161 if i % 3 == 0 else i % 50, "B00001" if i % 3 == 0 else f"B{i % 40:05d}", dt.datetime(2019, 3, 5, 1, 0, 0)) for i in range(3000)]
+    trips = spark.createDataFrame(rows, "PULocationID int, Affiliated_base_number string, pickup_datetime timestamp_ntz")
+    zones = spark.createDataFrame([(i, "b", f"z{i}", "Boro Zone") for i in range(1, 266)], schemas.ZONES)
+    ranked = A.top_pickup_zones(trips, zones, 3)
+    plan = compare.plan_text(ranked)
+    assert "partial_count" in plan
+    assert ranked.first().zone == "z161"
+    bases = A.distinct_base_count(trips)
+    assert "partial_max" in compare.plan_text(bases)
+    assert {r.scope: r.bases for r in bases.collect()} == {"all": 40, "range": 40}

@@ -115,6 +115,11 @@ def test_streams_match_sql(spark, sf01, job, sql, ordered):
     compare.check(getattr(jobs, job)(spark, sf01), sf01, sql, ordered=ordered)
 
 
+@pytest.mark.parametrize("job,sql,ordered", STREAM_QUERIES, ids=[q[0] for q in STREAM_QUERIES])
+def test_streams_match_sql_on_odd_rows(spark, odd, job, sql, ordered):
+    compare.check(getattr(jobs, job)(spark, odd), odd, sql, ordered=ordered)
+
+
 def test_stream_equals_batch_twin(spark, sf01):
     stream = sorted(tuple(r) for r in jobs.ride_stream_vendor_counts(spark, sf01).collect())
     batch = sorted(tuple(r) for r in jobs.vendor_counts_batch(spark, sf01).collect())
