@@ -64,6 +64,7 @@ def _imputed(c: str) -> str:
 
 
 def build_pipeline(reg: float = 0.0, elastic_net: float = 0.0) -> Pipeline:
+    """The unfitted pipeline: cast, impute, index, one-hot encode, assemble, regress."""
     # The imputer returns values in its input's type, so integer inputs are made
     # double first; otherwise a mean such as 1.6 would be cut to 1.
     as_double = SQLTransformer(
@@ -106,6 +107,7 @@ def fit(rows: DataFrame, l1: float = 0.0, l2: float = 0.0) -> PipelineModel:
 
 
 def predict(model: PipelineModel, rows: DataFrame) -> DataFrame:
+    """``rows`` with the model's predicted tip added."""
     keep = [c for c in rows.columns]
     return model.transform(rows).select(*keep, PREDICTION)
 
@@ -158,6 +160,7 @@ class LinearTerms:
 
 
 def linear_terms(model: PipelineModel) -> LinearTerms:
+    """Read the fitted pipeline back as per-input weights, imputation means and intercept."""
     imputer = model.stages[1]
     labels_by_input = dict(zip(CATEGORICAL, model.stages[2].labelsArray))
     lr = model.stages[-1]
@@ -342,12 +345,14 @@ def trained_model(spark: SparkSession, data_dir: str) -> PipelineModel:
 
 
 def tip_features_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the tip-model feature table of the yellow trips."""
     from farelake.sources.tables import read_trips
 
     return catalog.write_table(tip_features(read_trips(spark, data_dir, "yellow")), "tip_features")
 
 
 def train_tip_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit the tip model, save it, and report rows fitted, rows held out and held-out R²."""
     rows = prepared_rows(spark, data_dir)
     model = trained_model(spark, data_dir)
     counts = rows.agg(F.count_if("is_fit").alias("rows_fit"), F.count_if(~F.col("is_fit")).alias("rows_held_out")).first()
@@ -358,10 +363,12 @@ def train_tip_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tip_feature_info(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Summary statistics of each model input over the training rows."""
     return feature_info(prepared_rows(spark, data_dir).drop("is_fit"))
 
 
 def evaluate_tip_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Regression metrics of the fitted model over all training rows."""
     rows = prepared_rows(spark, data_dir)
     m = metrics(predict(trained_model(spark, data_dir), rows))
     cols = ["mean_absolute_error", "mean_squared_error", "mean_squared_log_error", "median_absolute_error", "r2_score", "explained_variance"]
@@ -369,21 +376,25 @@ def evaluate_tip_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def predict_tips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each training row with its predicted tip."""
     rows = prepared_rows(spark, data_dir).drop("is_fit")
     return predict(trained_model(spark, data_dir), rows).select(*INPUTS, LABEL, PREDICTION)
 
 
 def explain_tip_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each training row's prediction, baseline and three largest attributions."""
     return explain(trained_model(spark, data_dir), prepared_rows(spark, data_dir).drop("is_fit"))
 
 
 def tune_tip_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five penalty trials, two at a time; the best model is saved."""
     table, best = tune(prepared_rows(spark, data_dir))
     best.write().overwrite().save(_folder(spark, data_dir, "best_model"))
     return table
 
 
 def export_tip_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Save the model with vocabularies and input metadata; return the vocabularies."""
     rows = prepared_rows(spark, data_dir).drop("is_fit")
     return export(trained_model(spark, data_dir), rows, _folder(spark, data_dir, "export"))
 
@@ -421,6 +432,7 @@ def score(model: PipelineModel, requests: DataFrame) -> tuple[DataFrame, DataFra
 
 
 def score_tip_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score the JSON tip requests, one prediction per instance; unusable bodies are counted."""
     from farelake.sources.tables import read_score_requests
 
     scored, unusable = score(trained_model(spark, data_dir), read_score_requests(spark, data_dir))

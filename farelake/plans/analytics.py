@@ -41,22 +41,27 @@ def hvfhv_base_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def drop_zero_passengers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Yellow trips without the ones that carry zero passengers; a missing count is kept."""
     return cleaning.drop_zero_passengers(read_trips(spark, data_dir, "yellow"))
 
 
 def fill_missing_passengers(spark: SparkSession, data_dir: str, value: int = 0) -> DataFrame:
+    """Yellow trips with a missing passenger count replaced by ``value``."""
     return cleaning.fill_missing_passengers(read_trips(spark, data_dir, "yellow"), value)
 
 
 def filter_pickup_date_range(spark: SparkSession, data_dir: str, lo="2019-06-01", hi="2019-06-30") -> DataFrame:
+    """Yellow trips picked up on a calendar date in [lo, hi]; any time on ``hi`` counts."""
     return cleaning.filter_date_range(read_trips(spark, data_dir, "yellow"), "tpep_pickup_datetime", lo, hi)
 
 
 def filter_pickup_instant_range(spark: SparkSession, data_dir: str, lo="2019-03-02", hi="2019-03-31") -> DataFrame:
+    """FHV trips picked up in [lo, hi]; a date-only bound means midnight, so later times on ``hi`` are out."""
     return cleaning.filter_timestamp_range(read_trips(spark, data_dir, "fhv"), "pickup_datetime", lo, hi)
 
 
 def trips_for_license(spark: SparkSession, data_dir: str, license: str = "HV0003") -> DataFrame:
+    """Pickup and dropoff times and locations of one licensee's high-volume trips."""
     return cleaning.trips_for_license(read_trips(spark, data_dir, "hvfhv"), license)
 
 
@@ -70,48 +75,58 @@ def cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def union_common_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Green and yellow trips on their shared columns, tagged 'green' or 'yellow'."""
     return cleaning.union_common_columns(read_trips(spark, data_dir, "green"), read_trips(spark, data_dir, "yellow"))
 
 
 def dedupe_green_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Green trips with one row per (vendor, pickup time): the earliest dropoff wins; no-vendor rows go."""
     g = read_trips(spark, data_dir, "green")
     return dedupe_trips(g, "VendorID", "lpep_pickup_datetime", "lpep_dropoff_datetime")
 
 
 def check_unique_tripid(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trip keys of staged FHV trips that occur more than once (repeated source rows collide)."""
     staged = models.stage_fhv(read_trips(spark, data_dir, "fhv"))
     return quality.check_unique(staged, "tripid")
 
 
 def check_not_null_column(spark: SparkSession, data_dir: str, column: str = "passenger_count") -> DataFrame:
+    """Staged yellow trips where ``column`` is missing (passenger_count by default)."""
     staged = models.stage_yellow(read_trips(spark, data_dir, "yellow"))
     return quality.check_not_null(staged, column).select("tripid", "pickup_datetime")
 
 
 def check_zone_relationship(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staged green trips whose dropoff id is not a zone of the seed; NULL ids pass."""
     staged = models.stage_green(read_trips(spark, data_dir, "green"))
     failed = quality.check_relationship(staged, "dropoff_locationid", read_zones(spark, data_dir), "locationid")
     return failed.select("tripid", "dropoff_locationid")
 
 
 def check_accepted_payment_types(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Payment type codes of staged yellow trips outside 1-6, with how many trips carry each."""
     staged = models.stage_yellow(read_trips(spark, data_dir, "yellow"))
     return quality.check_accepted_values(staged, "payment_type", C.ACCEPTED_PAYMENT_TYPES)
 
 
 def pickup_zone_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    """High-volume trips with their pickup zone's borough, name and service zone; ids with no zone drop out."""
     return A.pickup_zone_join(read_trips(spark, data_dir, "hvfhv"), read_zones(spark, data_dir))
 
 
 def zone_names_left_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every green trip with pickup and dropoff zone names, NULL where an id matches no zone."""
     return A.zone_names_left_join(read_trips(spark, data_dir, "green"), read_zones(spark, data_dir))
 
 
 def preview_rows(spark: SparkSession, data_dir: str, n: int = 100) -> DataFrame:
+    """Up to ``n`` rows of the yellow trips, for a quick look."""
     return A.preview_rows(read_trips(spark, data_dir, "yellow"), n)
 
 
 def trip_time_parts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Date, day of month, hour start and month start of each high-volume pickup."""
     return A.time_parts(read_trips(spark, data_dir, "hvfhv"))
 
 
@@ -142,56 +157,69 @@ def predict_in_batches(
 
 
 def duration_predict_batches(spark: SparkSession, data_dir: str, fn=distance_times_five) -> DataFrame:
+    """Green trips with a duration predicted by a pandas model applied to Arrow batches."""
     return predict_in_batches(read_trips(spark, data_dir, "green"), fn)
 
 
 def same_day_trip_count(spark: SparkSession, data_dir: str, day="2019-01-15") -> DataFrame:
+    """How many green trips start and end on ``day``."""
     g = read_trips(spark, data_dir, "green")
     return A.same_day_trip_count(g, "lpep_pickup_datetime", "lpep_dropoff_datetime", day)
 
 
 def daily_max_distance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Longest green trip distance per pickup date, longest first."""
     return A.daily_max_distance(read_trips(spark, data_dir, "green"), "lpep_pickup_datetime")
 
 
 def passenger_histogram(spark: SparkSession, data_dir: str, day="2019-01-01") -> DataFrame:
+    """Green trips per passenger count on ``day``, most frequent first."""
     return A.passenger_histogram(read_trips(spark, data_dir, "green"), "lpep_pickup_datetime", day)
 
 
 def distinct_vendors_in_range(spark: SparkSession, data_dir: str, lo="2019-06-01", hi="2019-06-30") -> DataFrame:
+    """Vendor ids of yellow trips picked up in [lo, hi], NULL included."""
     return A.distinct_vendors(read_trips(spark, data_dir, "yellow"), "tpep_pickup_datetime", lo, hi)
 
 
 def vendor_trip_count(spark: SparkSession, data_dir: str, lo="2019-06-01", hi="2020-12-31", vendor: int = 1) -> DataFrame:
+    """How many yellow trips of ``vendor`` were picked up in [lo, hi]."""
     return A.vendor_trip_count(read_trips(spark, data_dir, "yellow"), "tpep_pickup_datetime", lo, hi, vendor)
 
 
 def distinct_base_count(spark: SparkSession, data_dir: str, lo="2019-03-02", hi="2019-03-31") -> DataFrame:
+    """Exact count of distinct affiliated bases of FHV trips, overall and in an instant range."""
     return A.distinct_base_count(read_trips(spark, data_dir, "fhv"), lo, hi)
 
 
 def missing_location_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many FHV trips lack both pickup and dropoff ids."""
     return A.missing_location_count(read_trips(spark, data_dir, "fhv"))
 
 
 def trips_by_service(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows and rows with a vendor per service over green and yellow trips."""
     return A.trips_by_service(union_common_columns(spark, data_dir))
 
 
 def trips_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """FHV fact trips per pickup month, busiest first."""
     fact = models.fact_fhv_trips(models.stage_fhv(read_trips(spark, data_dir, "fhv")), models.dim_zones(read_zones(spark, data_dir)))
     return A.trips_by_month(fact)
 
 
 def trips_by_day_of_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """High-volume trips per day number of pickup (months share a bucket)."""
     return A.trips_by_day_of_month(read_trips(spark, data_dir, "hvfhv"))
 
 
 def longest_trip_duration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Longest high-volume trip in seconds and hours."""
     return A.longest_trip_duration(read_trips(spark, data_dir, "hvfhv"))
 
 
 def hourly_zone_revenue(spark: SparkSession, data_dir: str, start="2020-01-01 00:00:00") -> DataFrame:
+    """Green revenue and trips per pickup hour and pickup location from ``start`` on."""
     return A.hourly_zone_revenue(read_trips(spark, data_dir, "green"), "lpep_pickup_datetime", start)
 
 
@@ -203,18 +231,22 @@ def _fact_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def service_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips per service in the trip fact and their percentage of all fact trips."""
     return A.service_share(_fact_trips(spark, data_dir))
 
 
 def tips_from_zone(spark: SparkSession, data_dir: str, zone: str = "Kestrel Square") -> DataFrame:
+    """Green trips from one named pickup zone, with both zone names and the tip, largest tip first."""
     return A.tips_from_zone(read_trips(spark, data_dir, "green"), read_zones(spark, data_dir), zone)
 
 
 def top_pickup_zones(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """The ``k`` zone names with the most high-volume pickups."""
     return A.top_pickup_zones(read_trips(spark, data_dir, "hvfhv"), read_zones(spark, data_dir), k)
 
 
 def late_rows_per_file_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """FHV trips per file month and how many were picked up outside that month."""
     return A.late_rows_per_file_month(read_trips(spark, data_dir, "fhv"))
 
 

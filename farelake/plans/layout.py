@@ -83,6 +83,7 @@ def repartition_rewrite(df: DataFrame, path: str, n: int = 12) -> DataFrame:
 
 
 def hvfhv_repartition_rewrite(spark: SparkSession, data_dir: str, n: int = 12) -> DataFrame:
+    """Rewrite the high-volume trips as ``n`` Parquet files of near-equal size."""
     return repartition_rewrite(read_trips(spark, data_dir, "hvfhv"), work_dir(spark, "hvfhv_rewrite"), n)
 
 
@@ -102,6 +103,7 @@ def revenue_report(spark: SparkSession, green_path: str, yellow_path: str, outpu
 
 
 def spark_revenue_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the monthly revenue per pickup location id and service as one report file."""
     return revenue_report(
         spark,
         table_path(data_dir, "green_trips"),

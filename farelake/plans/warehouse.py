@@ -38,22 +38,27 @@ def zone_seed_load(spark: SparkSession, data_dir: str, column_types: dict[str, s
 
 
 def stage_green_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the staged green trips as the view stg_green_tripdata."""
     return catalog.publish_view(models.stage_green(read_trips(spark, data_dir, "green")), STG_GREEN)
 
 
 def stage_yellow_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the staged yellow trips as the view stg_yellow_tripdata."""
     return catalog.publish_view(models.stage_yellow(read_trips(spark, data_dir, "yellow")), STG_YELLOW)
 
 
 def stage_fhv_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the staged FHV trips (every row, keyed) as the view stg_fhv_tripdata."""
     return catalog.publish_view(models.stage_fhv(read_trips(spark, data_dir, "fhv")), STG_FHV)
 
 
 def dim_zones_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the zone dimension table."""
     return catalog.write_table(models.dim_zones(read_zones(spark, data_dir)), DIM_ZONES)
 
 
 def fact_trips_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stage green and yellow trips and write the trip fact of trips between known zones."""
     green = stage_green_trips(spark, data_dir)
     yellow = stage_yellow_trips(spark, data_dir)
     dim = dim_zones_table(spark, data_dir)
@@ -61,12 +66,14 @@ def fact_trips_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fact_fhv_trips_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stage FHV trips and write the FHV trip fact of trips between known zones."""
     fhv = stage_fhv_trips(spark, data_dir)
     dim = dim_zones_table(spark, data_dir)
     return catalog.write_table(models.fact_fhv_trips(fhv, dim), FACT_FHV)
 
 
 def monthly_zone_revenue_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the trip fact and write the monthly revenue mart per pickup zone name."""
     fact = fact_trips_table(spark, data_dir)
     return catalog.write_table(models.monthly_zone_revenue(fact), MART)
 

@@ -70,6 +70,7 @@ def location_pair_publish(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def location_pair_parse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Green and FHV 'pickup, dropoff' messages parsed into two text columns."""
     messages = topics.batch_source(spark, _messages_path(data_dir), list(rides.PAIR_TOPICS))
     return rides.parse_location_pairs(messages)
 
@@ -225,11 +226,13 @@ def archive_topics(spark: SparkSession, source: str, archive: str, checkpoint: s
 
 
 def vendor_counts_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid JSON rides per vendor, counted as one batch over the whole topic."""
     messages = topics.batch_source(spark, _messages_path(data_dir), [rides.JSON_TOPIC])
     return rides.vendor_counts(rides.decode_json_rides(messages))
 
 
 def windowed_counts_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid JSON rides per vendor and minute, counted as one batch over the whole topic."""
     messages = topics.batch_source(spark, _messages_path(data_dir), [rides.JSON_TOPIC])
     return rides.windowed_vendor_counts(rides.decode_json_rides(messages))
 
