@@ -36,3 +36,18 @@ def report_sink(df: DataFrame, uri: str, fmt: str = "parquet") -> DataFrame:
     """
     df.repartition(1).write.mode("overwrite").format(fmt).save(uri)
     return df.sparkSession.read.format(fmt).load(uri)
+
+
+def read_csv_files(spark: SparkSession, path: str, schema=None, infer: bool = False, encoding: str = "UTF-8") -> DataFrame:
+    """Read clean CSV files (plain or gzip, by extension) with Spark's CSV reader.
+
+    With a declared ``schema`` the header must name its columns (checked, not bound
+    by position); with ``infer`` the types come from the values; otherwise every
+    column is text. Dirty landed files go through ``farelake.sources.landing``.
+    """
+    reader = spark.read.option("header", "true").option("encoding", encoding).option("mode", "FAILFAST")
+    if schema is not None:
+        reader = reader.schema(schema).option("enforceSchema", "false")
+    elif infer:
+        reader = reader.option("inferSchema", "true")
+    return reader.csv(path)

@@ -84,3 +84,24 @@ def test_seed_table_keeps_text_and_takes_type_overrides(spark, sf01):
     typed = warehouse.zone_seed_load(spark, sf01, {"locationid": "bigint"})
     assert dict(typed.dtypes)["locationid"] == "bigint"
     warehouse.zone_seed_load(spark, sf01)
+
+
+def test_csv_reader_and_external_csv_table(spark, scratch):
+    import gzip as gz
+
+    from farelake import schemas
+    from farelake.sources import files
+
+    folder = os.path.join(scratch, "csv-" + str(os.getpid()))
+    os.makedirs(folder, exist_ok=True)
+    header = ",".join(f.name for f in schemas.FHV.fields)
+    body = "B00001,2019-01-01 00:00:01,2019-01-01 00:10:00,1,2,,B00001\nB00002,2019-01-02 00:00:00,2019-01-02 00:10:00,,3,1,\n"
+    with gz.open(os.path.join(folder, "fhv_tripdata_2019-01.csv.gz"), "wt") as f:
+        f.write(header + "\n" + body)
+    typed = files.read_csv_files(spark, folder, schemas.FHV)
+    rows = sorted(typed.collect(), key=lambda r: r.dispatching_base_num)
+    assert [r.PUlocationID for r in rows] == [1, None] and rows[1].SR_Flag == 1
+    inferred = files.read_csv_files(spark, folder, infer=True)
+    assert dict(inferred.dtypes)["DOlocationID"] == "int"
+    table = catalog.external_table(spark, "fhv_csv_external", folder, "csv", options={"header": "true"})
+    assert table.count() == 2
