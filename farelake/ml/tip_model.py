@@ -333,15 +333,24 @@ def prepared_rows(spark: SparkSession, data_dir: str) -> DataFrame:
         return spark.read.parquet(path)
 
 
+_loaded: dict[str, PipelineModel] = {}
+
+
 def trained_model(spark: SparkSession, data_dir: str) -> PipelineModel:
-    """The model fitted on the input's training rows, fitted once and saved."""
+    """The model fitted on the input's training rows, fitted once and saved.
+
+    Within one application the saved model is loaded once and then reused.
+    """
     path = _folder(spark, data_dir, "model")
+    if path in _loaded:
+        return _loaded[path]
     try:
-        return PipelineModel.load(path)
+        model = PipelineModel.load(path)
     except Exception:
         model = fit(prepared_rows(spark, data_dir))
         model.write().overwrite().save(path)
-        return model
+    _loaded[path] = model
+    return model
 
 
 def tip_features_table(spark: SparkSession, data_dir: str) -> DataFrame:

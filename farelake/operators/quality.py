@@ -74,6 +74,9 @@ def run_checks(model: str, df: DataFrame, checks: Sequence[Check], zone_ids: Dat
     spark = df.sparkSession
     flags = {}
     source = df
+    zone_keys = None
+    if zone_ids is not None and any(c.check == "relationships" for c in checks):
+        zone_keys = bounded_broadcast(zone_ids.select(F.col(zone_ids.columns[0]).alias("_zone_key")).distinct())
     for i, chk in enumerate(checks):
         col = F.col(chk.column)
         if chk.check == "not_null":
@@ -84,7 +87,7 @@ def run_checks(model: str, df: DataFrame, checks: Sequence[Check], zone_ids: Dat
             if zone_ids is None:
                 raise ValueError("relationships checks need the parent ids")
             known = f"_known_{i}"
-            keys = bounded_broadcast(zone_ids.select(F.col(zone_ids.columns[0]).alias(known)).distinct())
+            keys = zone_keys.select(F.col("_zone_key").alias(known))
             source = source.join(keys, col == keys[known], "left")
             flags[i] = col.isNotNull() & F.col(known).isNull()
     unique = [c.column for c in checks if c.check == "unique"]

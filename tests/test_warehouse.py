@@ -159,3 +159,21 @@ def test_wall_clock_results_do_not_depend_on_the_session_zone(spark, sf01):
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
     assert before == after
+
+
+def test_checks_broadcast_the_zone_keys(spark, sf01):
+    from farelake.operators import quality
+    from farelake.sources.tables import read_trips, read_zones
+
+    staged = models.stage_green(read_trips(spark, sf01, "green"))
+    checks = [quality.Check("m", "pickup_locationid", "relationships"), quality.Check("m", "dropoff_locationid", "relationships")]
+    zone_ids = read_zones(spark, sf01).select("locationid")
+    keys = quality.bounded_broadcast(zone_ids.select(F.col("locationid").alias("_zone_key")).distinct())
+    joined = staged.join(keys.select(F.col("_zone_key").alias("k")), F.col("pickup_locationid") == F.col("k"), "left")
+    assert "BroadcastHashJoin" in compare.plan_text(joined)
+    report = {r.column_name: r.failures for r in quality.run_checks("m", staged, checks, zone_ids).collect()}
+    want = compare.duck(sf01).execute(
+        f"SELECT count(*) FILTER (WHERE pickup_locationid NOT IN (SELECT locationid FROM taxi_zones)), "
+        f"count(*) FILTER (WHERE dropoff_locationid NOT IN (SELECT locationid FROM taxi_zones)) FROM ({warehouse.STAGE_GREEN_SQL})"
+    ).fetchall()[0]
+    assert (report["pickup_locationid"], report["dropoff_locationid"]) == want
