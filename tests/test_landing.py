@@ -228,3 +228,22 @@ def test_partitioned_database_read(spark, sf01):
     split = ingest.read_database(spark, ingest.DERBY_URL, "yellow_taxi_trips", column="PULocationID", bounds=(0, 270), partitions=4)
     assert split.rdd.getNumPartitions() == 4
     assert sorted(map(tuple, split.collect()), key=repr) == sorted(map(tuple, whole.collect()), key=repr)
+
+
+def test_lake_to_warehouse_appends_each_run(spark, sf01):
+    import compare
+
+    want = compare.duck(sf01).execute(
+        """SELECT s, CAST(substr(m, 1, 4) AS INTEGER), CAST(substr(m, 6, 2) AS INTEGER), count(*) FROM (
+             SELECT 'yellow' AS s, regexp_extract(source_file, '(\\d{4}-\\d{2})', 1) AS m FROM yellow_trips
+             UNION ALL SELECT 'green', regexp_extract(source_file, '(\\d{4}-\\d{2})', 1) FROM green_trips)
+           WHERE m IN ('2019-02', '2019-03') GROUP BY 1, 2, 3"""
+    ).fetchall()
+    before = {t: spark.table(f"farelake.trips_{t}").count() for t in ("yellow", "green")} if spark.catalog.tableExists("farelake.trips_yellow") else {"yellow": 0, "green": 0}
+    first = sorted(tuple(r) for r in ingest.lake_to_warehouse_load(spark, sf01).collect())
+    assert first == sorted(want)
+    second = sorted(tuple(r) for r in ingest.lake_to_warehouse_load(spark, sf01).collect())
+    assert second == first
+    appended = spark.table("farelake.trips_yellow")
+    assert appended.count() - before["yellow"] == 2 * sum(r[3] for r in want if r[0] == "yellow")
+    assert appended.where("passenger_count IS NULL").count() == 0

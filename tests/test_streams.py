@@ -195,3 +195,17 @@ def test_parse_delimited_with_types(spark):
     rows = [("t", "k", "1|x|2.5", 0, 0, T0), ("t", "k", "a|y", 0, 1, T0), ("t", "k", "3|z|w|extra", 0, 2, T0)]
     got = {r.offset: (r.a, r.b, r.c) for r in rides.parse_delimited(_envelopes(spark, rows), ["a", "b", "c"], "|", {"a": "int", "c": "double"}).collect()}
     assert got == {0: (1, "x", 2.5), 2: (3, "z", None)}
+
+
+def test_json_encoding_of_every_trip(spark, sf001):
+    from farelake.sources.tables import read_trips
+
+    yellow = read_trips(spark, sf001, "yellow")
+    got = rides.encode_json_rides(yellow).collect()
+    trips = yellow.select("VendorID", "passenger_count", "trip_distance", "payment_type", "total_amount").collect()
+    want = sorted(
+        (json.dumps({"vendor_id": t[0]}, sort_keys=True), json.dumps(dict(zip(rides.RIDE_FIELDS, t)), sort_keys=True))
+        for t in trips
+    )
+    norm = sorted((json.dumps(json.loads(r.key), sort_keys=True), json.dumps(json.loads(r.value), sort_keys=True)) for r in got)
+    assert norm == want
