@@ -138,3 +138,19 @@ def cleaning_audit(before: DataFrame, after: DataFrame, column: str = "passenger
         got = obs.get
         rows.append((stage, int(got["rows"]), int(got["missing"]), int(got["zeros"])))
     return spark.createDataFrame(rows, "stage string, rows bigint, missing bigint, zeros bigint")
+
+
+class DataCheckError(Exception):
+    """Raised by ``raise_on_errors`` when a check of severity 'error' failed."""
+
+
+def raise_on_errors(report: DataFrame) -> DataFrame:
+    """Raise ``DataCheckError`` naming every failed check whose status is 'error'.
+
+    Jobs only write their report; a pipeline that must stop on errors calls this.
+    """
+    failed = report.where(F.col("status") == "error").select("model", "column_name", "check_name", "failures").collect()
+    if failed:
+        lines = ", ".join(f"{r.model}.{r.column_name} {r.check_name} ({r.failures})" for r in failed)
+        raise DataCheckError(f"data checks failed: {lines}")
+    return report

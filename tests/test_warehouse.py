@@ -177,3 +177,16 @@ def test_checks_broadcast_the_zone_keys(spark, sf01):
         f"count(*) FILTER (WHERE dropoff_locationid NOT IN (SELECT locationid FROM taxi_zones)) FROM ({warehouse.STAGE_GREEN_SQL})"
     ).fetchall()[0]
     assert (report["pickup_locationid"], report["dropoff_locationid"]) == want
+
+
+def test_errors_are_reported_and_raised_only_on_request(spark, sf01):
+    from farelake.operators import quality
+
+    report = warehouse.data_quality_report(spark, sf01)
+    errors = report.where("status = 'error'").count()
+    if errors:
+        with pytest.raises(quality.DataCheckError):
+            quality.raise_on_errors(report)
+    else:
+        quality.raise_on_errors(report)
+    assert report.where("status = 'pass'").count() + report.where("status != 'pass'").count() == 11
