@@ -440,6 +440,30 @@ def score(model: PipelineModel, requests: DataFrame) -> tuple[DataFrame, DataFra
     return scored.select("request_id", "instance", PREDICTION), unusable
 
 
+def score_stream(model: PipelineModel, requests: DataFrame, output: str, checkpoint: str):
+    """Score a stream of requests into Parquet files (one row per instance).
+
+    Unusable requests go to ``output``/_unusable. Both sinks commit through their own
+    checkpoint, so a restart neither loses nor repeats a request.
+    """
+    scored, unusable = score(model, requests)
+    q1 = (
+        scored.writeStream.format("parquet")
+        .option("path", output)
+        .option("checkpointLocation", f"{checkpoint}/scored")
+        .trigger(availableNow=True)
+        .start()
+    )
+    q2 = (
+        unusable.writeStream.format("parquet")
+        .option("path", f"{output}/_unusable")
+        .option("checkpointLocation", f"{checkpoint}/unusable")
+        .trigger(availableNow=True)
+        .start()
+    )
+    return q1, q2
+
+
 def score_tip_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the JSON tip requests, one prediction per instance; unusable bodies are counted."""
     from farelake.sources.tables import read_score_requests

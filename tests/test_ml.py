@@ -147,3 +147,22 @@ def test_scoring_requests(spark, sf01):
 def test_exact_median(spark, values):
     df = spark.createDataFrame([(float(v),) for v in values] + [(None,)], "x double")
     assert stats.exact_medians(df, ["x"], accuracy=50)["x"] == pytest.approx(float(np.median(values)))
+
+
+def test_scoring_as_a_stream_equals_the_batch(spark, sf01, scratch):
+    import uuid
+
+    from farelake.sources.tables import read_score_requests
+
+    model = T.trained_model(spark, sf01)
+    run = os.path.join(scratch, "score-" + uuid.uuid4().hex)
+    requests = read_score_requests(spark, sf01)
+    requests.write.parquet(f"{run}/requests")
+    stream = spark.readStream.schema(requests.schema).parquet(f"{run}/requests")
+    for q in T.score_stream(model, stream, f"{run}/scored", f"{run}/checkpoint"):
+        q.awaitTermination()
+    got = sorted(tuple(r) for r in spark.read.parquet(f"{run}/scored").collect())
+    batch, _ = T.score(model, requests)
+    want = sorted(tuple(r) for r in batch.collect())
+    assert len(got) == len(want)
+    assert all(a[:2] == b[:2] and a[2] == pytest.approx(b[2], rel=1e-12) for a, b in zip(got, want))
