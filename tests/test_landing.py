@@ -46,6 +46,8 @@ def py_value(text, kind):
     if text is None:
         return None, True
     if kind in ("int", "bigint"):
+        if not NUMBER.match(text) or "e" in text.lower():
+            return None, False
         try:
             from decimal import Decimal, InvalidOperation
 

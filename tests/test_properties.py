@@ -10,6 +10,8 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from farelake.functions import columns as C
+from farelake.operators.dedupe import keep_first
+from farelake.sources import landing
 from farelake.streaming import avro
 
 ints = st.integers(min_value=-(2**31), max_value=2**31 - 1)
@@ -56,3 +58,64 @@ def test_surrogate_key_matches_md5(spark, rows):
     got = [r.k for r in df.select(C.surrogate_key(F.col("a"), F.col("b")).alias("k")).collect()]
     want = [hashlib.md5(f"{a or ''}-{'' if b is None else b}".encode()).hexdigest() for a, b in rows]
     assert got == want
+
+
+
+small = st.one_of(st.none(), st.integers(0, 2))
+
+
+@settings(max_examples=30, deadline=None)
+@given(st.lists(st.tuples(small, st.integers(0, 1), small, small, st.one_of(st.none(), st.sampled_from(["a", "b"]))), min_size=1, max_size=25))
+def test_keep_first_matches_brute_force(spark, rows):
+    """Made-up rows: (vendor, pickup, dropoff, x, y); many ties and NULLs on purpose."""
+    df = spark.createDataFrame(rows, "vendor int, pickup int, dropoff int, x int, y string")
+    def nulls_last(row):
+        return tuple((v is None, v if v is not None else 0) for v in row)
+
+    got = sorted((tuple(r) for r in keep_first(df, ["vendor", "pickup"], ["dropoff"]).collect()), key=nulls_last)
+    by_key = {}
+    for r in rows:
+        by_key.setdefault((r[0], r[1]), []).append(r)
+    want = sorted((min(group, key=lambda r: nulls_last(r[2:])) for group in by_key.values()), key=nulls_last)
+    assert got == want
+
+
+numeric_text = st.text(alphabet="0123456789.-+eE n/a", min_size=1, max_size=8)
+
+
+def _py_int(text):
+    import re
+    from decimal import Decimal, InvalidOperation
+
+    if not re.match(r"^\s*[-+]?(\d+\.?\d*|\.\d+)\s*$", text):
+        return None
+    try:
+        v = Decimal(text.strip())
+    except (InvalidOperation, ValueError):
+        return None
+    if not v.is_finite() or v != v.to_integral_value() or abs(v) > 2**31 - 1:
+        return None
+    return int(v)
+
+
+def _py_double(text):
+    import re
+
+    if not re.match(r"^\s*[-+]?(\d+\.?\d*|\.\d+)([eE][-+]?\d+)?\s*$", text):
+        return None
+    return float(text)
+
+
+@settings(max_examples=30, deadline=None)
+@given(st.lists(numeric_text, min_size=1, max_size=20))
+def test_field_typing_matches_plain_python(spark, texts):
+    from pyspark.sql.types import DoubleType, IntegerType
+
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    got = df.select(
+        landing.parse_field(F.col("t"), IntegerType()).alias("i"), landing.parse_field(F.col("t"), DoubleType()).alias("d")
+    ).collect()
+    for text, row in zip(texts, got):
+        assert row.i == _py_int(text), text
+        want = _py_double(text)
+        assert (row.d is None and want is None) or row.d == want, text
