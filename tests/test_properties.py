@@ -119,3 +119,78 @@ def test_field_typing_matches_plain_python(spark, texts):
         assert row.i == _py_int(text), text
         want = _py_double(text)
         assert (row.d is None and want is None) or row.d == want, text
+
+
+time_text = st.builds(
+    lambda y, mo, d, h, mi, s: f"{y:04d}-{mo:02d}-{d:02d} {h:02d}:{mi:02d}:{s:02d}",
+    st.integers(1999, 2030), st.integers(0, 13), st.integers(0, 32), st.integers(0, 25), st.integers(0, 61), st.integers(0, 61),
+)
+
+
+@settings(max_examples=30, deadline=None)
+@given(st.lists(st.one_of(time_text, st.sampled_from(["2019-01-01T00:00:00", "2019-01-01", " 2019-01-01 00:00:00", "n/a"])), min_size=1, max_size=20))
+def test_time_typing_matches_plain_python(spark, texts):
+    import datetime as dt
+
+    from pyspark.sql.types import TimestampNTZType
+
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    got = df.select(landing.parse_field(F.col("t"), TimestampNTZType()).alias("ts")).collect()
+    for text, row in zip(texts, got):
+        try:
+            want = dt.datetime.strptime(text, "%Y-%m-%d %H:%M:%S") if len(text) == 19 else None
+        except ValueError:
+            want = None
+        assert row.ts == want, text
+
+
+json_value = st.one_of(
+    st.integers(-5, 5),
+    st.integers(2**31 - 2, 2**31 + 2),
+    st.integers(2**63 - 2, 2**63 + 2),
+    st.floats(-100, 100, allow_nan=False).map(lambda v: round(v, 2)),
+    st.none(),
+    st.booleans(),
+    st.integers(0, 99).map(str),
+)
+
+
+@settings(max_examples=40, deadline=None)
+@given(st.lists(st.tuples(st.dictionaries(st.sampled_from(["vendor_id", "passenger_count", "trip_distance", "payment_type", "total_amount", "note"]), json_value), st.integers(0, 3)), min_size=1, max_size=15))
+def test_json_ride_validity_matches_plain_python(spark, cases):
+    """Made-up ride messages, some cut short, checked against Python's json module."""
+    import datetime as dt
+    import json
+
+    from farelake import schemas
+    from farelake.streaming import rides
+
+    texts = []
+    for record, cut in cases:
+        text = json.dumps(record)
+        texts.append(text[: len(text) - cut] if cut else text)
+    rows = [(bytearray(b"k"), bytearray(t.encode()), "yellow_rides_json", 0, i, dt.datetime(2024, 3, 4), 0) for i, t in enumerate(texts)]
+    decoded = {r.offset: r for r in rides.decode_json_rides(spark.createDataFrame(rows, schemas.ENVELOPE)).collect()}
+
+    def whole(v, bits):
+        return isinstance(v, int) and not isinstance(v, bool) and -(2 ** (bits - 1)) <= v < 2 ** (bits - 1)
+
+    def number(v):
+        return isinstance(v, (int, float)) and not isinstance(v, bool)
+
+    for i, text in enumerate(texts):
+        try:
+            obj = json.loads(text, parse_constant=lambda c: (_ for _ in ()).throw(ValueError(c)))
+        except ValueError:
+            obj = None
+        valid = (
+            isinstance(obj, dict)
+            and whole(obj.get("vendor_id"), 64)
+            and whole(obj.get("passenger_count"), 32)
+            and whole(obj.get("payment_type"), 32)
+            and number(obj.get("trip_distance"))
+            and number(obj.get("total_amount"))
+        )
+        assert decoded[i].valid == valid, text
+        if valid:
+            assert decoded[i].vendor_id == str(obj["vendor_id"]) and decoded[i].passenger_count == obj["passenger_count"]

@@ -145,10 +145,14 @@ def test_wall_clock_results_do_not_depend_on_the_session_zone(spark, sf01):
                 models.dim_zones(spark.read.parquet(f"{sf01}/taxi_zones.parquet")),
             )
         ).select("revenue_month")
+        from farelake.operators import aggregations as A
+
+        parts = A.time_parts(read_trips(spark, sf01, "hvfhv"))
         return (
             sorted(tuple(r) for r in staged.collect()),
             ranged.count(),
             sorted(r.revenue_month for r in mart_months.distinct().collect()),
+            sorted(tuple(r) for r in parts.collect()),
         )
 
     before = snapshot()
