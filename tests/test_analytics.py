@@ -187,3 +187,15 @@ def test_hot_keys_are_combined_before_the_shuffle(spark):
     bases = A.distinct_base_count(trips)
     assert "partial_max" in compare.plan_text(bases)
     assert {r.scope: r.bases for r in bases.collect()} == {"all": 40, "range": 40}
+
+
+@pytest.mark.parametrize("job", ["hvfhv_base_ids", "dedupe_green_trips", "hourly_zone_revenue", "check_accepted_payment_types", "late_rows_per_file_month"])
+def test_native_jobs_run_no_python(spark, sf01, job):
+    plan = compare.plan_text(getattr(analytics, job)(spark, sf01))
+    assert "Python" not in plan and "ArrowEval" not in plan and "BatchEval" not in plan
+
+
+def test_batch_prediction_ships_only_model_inputs_to_python(spark, sf01):
+    plan = compare.plan_text(analytics.duration_predict_batches(spark, sf01))
+    assert "MapInPandas" in plan
+    assert "ReadSchema: struct<VendorID:int,lpep_pickup_datetime:timestamp_ntz,PULocationID:int,DOLocationID:int,trip_distance:double>" in plan
