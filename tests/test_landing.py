@@ -249,3 +249,23 @@ def test_lake_to_warehouse_appends_each_run(spark, sf01):
     appended = spark.table("farelake.trips_yellow")
     assert appended.count() - before["yellow"] == 2 * sum(r[3] for r in want if r[0] == "yellow")
     assert appended.where("passenger_count IS NULL").count() == 0
+
+
+def test_reject_reasons_match_plain_python(spark, sf01, landed):
+    got = sorted(tuple(r) for r in ingest.landed_reject_reasons(spark, sf01).collect())
+    want = {}
+    for f in landed:
+        m = re.search(r"([a-z]+)_tripdata_(\d{4})-(\d{2})", f["path"])
+        status, lines = py_lines(f["content"])
+        if status != "ok":
+            continue
+        service = m.group(1)
+        header_len = len(lines[0].decode("utf-8", "replace").split(","))
+        for row, raw in zip(py_typed(f["path"], lines, schemas.SERVICE_SCHEMAS[service]), lines[1:]):
+            if row[2]:
+                continue
+            reason = "field_count" if len(raw.decode("utf-8", "replace").split(",")) != header_len else "unparsable"
+            key = (service, f["path"].rsplit("/", 1)[-1], reason)
+            want[key] = want.get(key, 0) + 1
+    assert got == sorted((*k, v) for k, v in want.items())
+    assert {r[2] for r in got} == {"field_count", "unparsable"}
