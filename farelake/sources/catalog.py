@@ -9,12 +9,13 @@ groups of other keys.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farelake.session import warehouse_database
+from farelake.session import warehouse_database, work_dir
 
 
 def qualified(spark: SparkSession, name: str, database: str | None = None) -> str:
@@ -23,6 +24,10 @@ def qualified(spark: SparkSession, name: str, database: str | None = None) -> st
     return f"{database or warehouse_database(spark)}.{name}"
 
 
+def _version_dir(spark: SparkSession, full_name: str) -> str:
+    return work_dir(spark, "tables", full_name.replace("`", ""), uuid.uuid4().hex)
+
+
 def write_table(
     df: DataFrame,
     name: str,
@@ -31,13 +36,29 @@ def write_table(
     database: str | None = None,
     fmt: str = "parquet",
 ) -> DataFrame:
-    """Write ``df`` as a managed table (replacing it by default) and return the table."""
+    """Write ``df`` as a catalog table and return the table.
+
+    ``overwrite`` writes the rows to a new folder first and then points the table
+    at it, so a reader still holding the previous version keeps reading a complete
+    snapshot, and a failed write leaves the old table in place. Earlier versions
+    stay on storage until removed. ``append`` adds files to the current folder.
+    """
     spark = df.sparkSession
     full = qualified(spark, name, database)
-    writer = df.write.format(fmt).mode(mode)
+    if mode == "append" and spark.catalog.tableExists(full):
+        df.write.format(fmt).mode("append").saveAsTable(full)
+        return spark.table(full)
+    location = _version_dir(spark, full)
+    writer = df.write.format(fmt).mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.saveAsTable(full)
+    writer.save(location)
+    spark.sql(f"DROP TABLE IF EXISTS {full}")
+    # Schema and partition columns are read back from the written folder; the
+    # catalog then registers the partition folders it found.
+    spark.sql(f"CREATE TABLE {full} USING {fmt} LOCATION '{location}'")
+    if partition_by:
+        spark.catalog.recoverPartitions(full)
     return spark.table(full)
 
 
@@ -73,8 +94,11 @@ def external_table(spark: SparkSession, name: str, path: str, fmt: str = "parque
 
 
 def create_table_as(df: DataFrame, name: str) -> DataFrame:
-    """Create or replace a managed table from a query."""
-    return write_table(df, name)
+    """Create or replace a managed table (stored in the database's own folder) from a query."""
+    spark = df.sparkSession
+    full = qualified(spark, name)
+    df.write.mode("overwrite").saveAsTable(full)
+    return spark.table(full)
 
 
 def with_pickup_date(df: DataFrame, ts: str) -> DataFrame:

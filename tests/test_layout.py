@@ -105,3 +105,14 @@ def test_csv_reader_and_external_csv_table(spark, scratch):
     assert dict(inferred.dtypes)["DOlocationID"] == "int"
     table = catalog.external_table(spark, "fhv_csv_external", folder, "csv", options={"header": "true"})
     assert table.count() == 2
+
+
+def test_replacing_a_table_keeps_earlier_readers_whole(spark, sf01):
+    from farelake.plans import warehouse
+
+    first = warehouse.dim_zones_table(spark, sf01)
+    rows = sorted(tuple(r) for r in first.collect())
+    warehouse.dim_zones_table(spark, sf01)
+    warehouse.dim_zones_table(spark, sf01)
+    assert sorted(tuple(r) for r in first.collect()) == rows
+    assert spark.table("farelake.dim_zones").count() == len(rows)
