@@ -54,9 +54,12 @@ def write_table(
         writer = writer.partitionBy(*partition_by)
     writer.save(location)
     spark.sql(f"DROP TABLE IF EXISTS {full}")
-    # Schema and partition columns are read back from the written folder; the
-    # catalog then registers the partition folders it found.
-    spark.sql(f"CREATE TABLE {full} USING {fmt} LOCATION '{location}'")
+    # The declared columns and partition columns spare Spark from inferring them
+    # by listing the folder; the catalog then registers the partition folders, so
+    # reads prune partitions before listing any files.
+    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema.fields)
+    parts = f" PARTITIONED BY ({', '.join(f'`{c}`' for c in partition_by)})" if partition_by else ""
+    spark.sql(f"CREATE TABLE {full} ({columns}) USING {fmt}{parts} LOCATION '{location}'")
     if partition_by:
         spark.catalog.recoverPartitions(full)
     return spark.table(full)
