@@ -116,3 +116,12 @@ def test_replacing_a_table_keeps_earlier_readers_whole(spark, sf01):
     warehouse.dim_zones_table(spark, sf01)
     assert sorted(tuple(r) for r in first.collect()) == rows
     assert spark.table("farelake.dim_zones").count() == len(rows)
+
+
+def test_parquet_sink_codec(spark, sf01, scratch):
+    from farelake.sources import files
+
+    out = os.path.join(scratch, "gzip-sink")
+    df = files.parquet_sink(read_trips(spark, sf01, "green").select("VendorID", "total_amount"), out, compression="gzip")
+    assert glob.glob(os.path.join(out, "*.gz.parquet"))
+    assert df.count() == read_trips(spark, sf01, "green").count()

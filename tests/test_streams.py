@@ -209,3 +209,12 @@ def test_json_encoding_of_every_trip(spark, sf001):
     )
     norm = sorted((json.dumps(json.loads(r.key), sort_keys=True), json.dumps(json.loads(r.value), sort_keys=True)) for r in got)
     assert norm == want
+
+
+def test_console_monitor_prints_and_stops(spark, scratch, capfd):
+    run = os.path.join(scratch, "monitor-" + uuid.uuid4().hex)
+    _land(spark, [("green_taxi_rides", "1", "7, 8", 0, i, T0) for i in range(3)], f"{run}/landing")
+    pairs = rides.parse_location_pairs(topics.file_source(spark, f"{run}/landing"))
+    query = topics.console_monitor(rides.pickup_counts(pairs), every="1 second")
+    topics.run_until_caught_up(query)
+    assert not query.isActive
