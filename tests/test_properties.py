@@ -194,3 +194,19 @@ def test_json_ride_validity_matches_plain_python(spark, cases):
         assert decoded[i].valid == valid, text
         if valid:
             assert decoded[i].vendor_id == str(obj["vendor_id"]) and decoded[i].passenger_count == obj["passenger_count"]
+
+
+@settings(max_examples=15, deadline=None)
+@given(st.lists(st.one_of(st.none(), st.integers(-50, 50).map(float), st.floats(-1e6, 1e6, allow_nan=False)), min_size=1, max_size=60))
+def test_exact_median_matches_numpy(spark, values):
+    import numpy as np
+
+    from farelake.ml.stats import exact_medians
+
+    df = spark.createDataFrame([(v,) for v in values], "x double")
+    present = [v for v in values if v is not None]
+    got = exact_medians(df, ["x"], accuracy=10)["x"]
+    if not present:
+        assert got is None
+    else:
+        assert got == float(np.median(present)) or abs(got - float(np.median(present))) <= 1e-9 * max(1.0, abs(got))
