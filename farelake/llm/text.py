@@ -24,8 +24,8 @@ _WINDOW_STEP = np.uint64(0xD6E8FEB86659FD93)
 # The ASCII white space that separates words: blank, tab, newline, VT, FF, CR.
 BLANK = np.zeros(256, dtype=bool)
 BLANK[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = True
-_LOWER = np.arange(256, dtype=np.uint8)
-_LOWER[65:91] += 32
+LOWER = np.arange(256, dtype=np.uint8)
+LOWER[65:91] += 32
 
 
 def staging_dir(spark: SparkSession, name: str) -> str:
@@ -97,7 +97,7 @@ def word_hashes(data: np.ndarray, bounds: np.ndarray, lower: bool = False) -> tu
     starts = np.flatnonzero(~blank & (before | row_starts(data, bounds)))
     codes = np.where(BLANK, np.uint64(0), _BYTE_CODES)
     if lower:
-        codes = codes[_LOWER]
+        codes = codes[LOWER]
     return segment_hashes(data, starts, codes), starts, np.searchsorted(starts, bounds)
 
 

@@ -73,11 +73,11 @@ class PieceEncoder:
         self.ids[self.used : self.used + total] = np.fromiter((i for ids in found for i in ids), dtype=np.uint32, count=total)
         at = self.used + np.cumsum(lengths) - lengths
         self.used += total
-        known = np.concatenate([self.known, hashes])
-        order = np.argsort(known, kind="stable")
-        self.known = known[order]
-        self.at = np.concatenate([self.at, at])[order]
-        self.lengths = np.concatenate([self.lengths, lengths])[order]
+        order = np.argsort(hashes)
+        place = np.searchsorted(self.known, hashes[order])
+        self.known = np.insert(self.known, place, hashes[order])
+        self.at = np.insert(self.at, place, at[order])
+        self.lengths = np.insert(self.lengths, place, lengths[order])
 
     def rows(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the column end to end, and the number of ids of each row."""
