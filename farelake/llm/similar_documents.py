@@ -6,7 +6,7 @@ ordered from rare to frequent. A document whose prefix holds frequent tokens wou
 many candidates, so its prefix is lengthened and candidates must share more of it.
 
 Only groups matter to the caller, so the join never lists all pairs of a group of near copies:
-first each document is compared with one other that shares most of its prefix; then only
+first each document is compared with a typical one among those that share its prefix; then only
 pairs from different groups are candidates. All candidates are compared on their whole sets.
 """
 
@@ -114,10 +114,12 @@ def _shared_tokens(batches: Iterable[pa.RecordBatch], filled: np.ndarray) -> Ite
     for batch in batches:
         lists = batch.column("tokens")
         tokens = lists.flatten().to_numpy()
-        owner = np.repeat(np.arange(len(batch)), lists.value_lengths().to_numpy())
+        lengths = lists.value_lengths().to_numpy()
+        owner = np.repeat(np.arange(len(batch)), lengths)
+        place = np.arange(len(tokens)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
         kept = may_hold(filled, tokens)
         own = pa.array(owner[kept])
-        yield pa.RecordBatch.from_pydict({"token": tokens[kept]} | {n: batch.column(n).take(own) for n in ("set_id", "n_shingles", "share")})
+        yield pa.RecordBatch.from_pydict({"token": tokens[kept], "place": place[kept]} | {n: batch.column(n).take(own) for n in ("set_id", "n_shingles", "share")})
 
 
 def _whole_sets(batches: Iterable[pa.RecordBatch], filled: np.ndarray) -> Iterator[pa.RecordBatch]:
@@ -193,13 +195,16 @@ def similar_documents(docs: DataFrame, id_column: str = "doc_id", text_column: s
     # Most prefix tokens belong to one set only; from here on just the others count.
     tokens = rows.select(F.explode("tokens").alias("token"), "set_id").groupBy("token").agg(F.min("set_id").alias("low"), F.max("set_id").alias("high"))
     filled = spark.sparkContext.broadcast(bitmap(tokens.where("low < high").select("token"), "token"))
-    schema = "token long, set_id long, n_shingles long, share int"
+    schema = "token long, place long, set_id long, n_shingles long, share int"
     rows.mapInArrow(lambda batches: _shared_tokens(batches, filled.value), schema).distinct().write.parquet(f"{path}/shared")
     shared = spark.read.schema(schema).parquet(f"{path}/shared")
 
-    # One comparison for each set: with the set that is first among most of its shared tokens.
-    leaders = shared.groupBy("token").agg(F.min("set_id").alias("b"))
-    near = shared.join(leaders, "token").where("set_id > b").groupBy(F.col("set_id").alias("a"), "b").count()
+    # One comparison for each set: with the most typical set among those that share its tokens.
+    # Rare tokens come first in a prefix, so the source of many variants shares more of its own than they do.
+    typical = shared.groupBy("set_id").agg((F.count("*") / F.max("n_shingles")).alias("typical"))
+    leaders = shared.join(typical, "set_id").groupBy("token").agg(F.max(F.struct("typical", "set_id")).alias("leader"))
+    leaders = leaders.select("token", F.col("leader.set_id").alias("b"))
+    near = shared.join(leaders, "token").where("set_id <> b").groupBy(F.col("set_id").alias("a"), "b").count()
     nearest = near.groupBy("a").agg(F.max_by("b", F.struct("count", "b")).alias("b"))
     links = _verified(nearest, sets, texts, "nearest-sets")
     groups = connected_components(links)
@@ -208,10 +213,14 @@ def similar_documents(docs: DataFrame, id_column: str = "doc_id", text_column: s
     grouped = shared.join(groups, shared["set_id"] == groups["node"], "left").withColumn("part", F.coalesce("component", "set_id")).drop("node", "component")
     mixed = grouped.groupBy("token").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low < high").select("token")
     left = grouped.join(mixed, "token")
-    one, two = (left.select("token", *[F.col(c).alias(f"{c}_{k}") for c in ("set_id", "n_shingles", "share", "part")]) for k in "ab")
+    one, two = (left.select("token", *[F.col(c).alias(f"{c}_{k}") for c in ("set_id", "place", "n_shingles", "share", "part")]) for k in "ab")
     close = (100 * F.least("n_shingles_a", "n_shingles_b") >= PERCENT * F.greatest("n_shingles_a", "n_shingles_b")) & (F.col("part_a") < F.col("part_b"))
-    pairs = one.join(two, "token").where(close).groupBy(F.col("set_id_a").alias("a"), F.col("set_id_b").alias("b"))
-    pairs = pairs.agg(F.count("*").alias("n"), F.min(F.least("share_a", "share_b")).alias("least")).where("n >= least").select("a", "b")
+    pairs = one.join(two, "token").where(close).groupBy(F.col("set_id_a").alias("a"), F.col("set_id_b").alias("b"), "n_shingles_a", "n_shingles_b")
+    pairs = pairs.agg(F.count("*").alias("n"), F.min(F.least("share_a", "share_b")).alias("least"), F.max("place_a").alias("last_a"), F.max("place_b").alias("last_b"))
+    # Up to the last shared token, every token that isn't shared is missing from the other set.
+    common = F.ceil(PERCENT * (F.col("n_shingles_a") + F.col("n_shingles_b")) / (100 + PERCENT))
+    few = [F.col(f"last_{k}") + 1 - F.col("n") <= F.col(f"n_shingles_{k}") - common for k in "ab"]
+    pairs = pairs.where((F.col("n") >= F.col("least")) & few[0] & few[1]).select("a", "b")
     links = links.unionByName(_verified(pairs, sets, texts, "other-sets"))
 
     found = connected_components(links)
