@@ -134,8 +134,11 @@ def fit(texts: list[str], labels: list[str], rounds: int = 12, rate: float = 0.1
     """Learn a model from texts of one language each.
 
     The texts are cut into passages that are then mixed, so the model sees languages change.
+    Without texts the model knows no language.
     """
     languages = sorted(set(labels))
+    if not languages:
+        return LanguageModel([], np.zeros((0, 0), dtype=np.float32), np.zeros((0, 0)), np.zeros(0, dtype=np.uint64))
     data, bounds = text_bytes(pa.array(texts, pa.string()))
     hashes, starts, firsts = word_hashes(data, bounds, lower=True)
     truth = np.repeat([languages.index(x) for x in labels], np.diff(firsts))

@@ -62,11 +62,14 @@ def span_hashes(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.nd
     ends = np.append(at, len(words))
     # A row's last sentences may end with it, short of the next sentence's start.
     fits = (last <= firsts[1:][row]) & (ends[np.minimum(last, count)] - at >= LEAST_WORDS)
+    begin, last = np.flatnonzero(fits), last[fits]
+    # The last run of a row may stop short of its end; one more run takes in what is left.
+    final = np.append(row[begin][1:] != row[begin][:-1], True)[: len(begin)] & (last < firsts[1:][row[begin]])
+    begin, last = np.append(begin, begin[final]), np.append(last, firsts[1:][row[begin[final]]])
     sums = np.zeros(len(words) + 1, dtype=np.uint64)
     np.cumsum(words * _powers(_STEP, len(words)), out=sums[1:])
-    at, last, begin = at[fits], last[fits], np.flatnonzero(fits)
-    hashes = mix((sums[ends[last]] - sums[at]) * _powers(_BACK, len(words))[at])
-    return hashes, row[fits], begin - firsts[:-1][row[fits]], last - begin
+    hashes = mix((sums[ends[last]] - sums[at[begin]]) * _powers(_BACK, len(words))[at[begin]])
+    return hashes, row[begin], begin - firsts[:-1][row[begin]], last - begin
 
 
 def _hashes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
