@@ -317,7 +317,7 @@ def tune(rows: DataFrame, trials: int = 5, parallel: int = 2, seed: int = 42) ->
 def _folder(spark: SparkSession, data_dir: str, name: str) -> str:
     from farelake.streaming.topics import stream_folder
 
-    return stream_folder(spark, f"tip_model_{name}", data_dir)
+    return stream_folder(spark, f"tip_model_{name}", f"{data_dir}/yellow_trips.parquet")
 
 
 def prepared_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -339,16 +339,21 @@ _loaded: dict[str, PipelineModel] = {}
 def trained_model(spark: SparkSession, data_dir: str) -> PipelineModel:
     """The model fitted on the input's training rows, fitted once and saved.
 
-    Within one application the saved model is loaded once and then reused.
+    Within one application the saved model is loaded once and then reused. The folder's
+    name follows the input, so replaced trips get a new model; a marker tells that a saved
+    model is whole.
     """
     path = _folder(spark, data_dir, "model")
     if path in _loaded:
         return _loaded[path]
     try:
-        model = PipelineModel.load(path)
-    except Exception:
+        spark.read.parquet(f"{path}/saved")
+    except AnalysisException:
         model = fit(prepared_rows(spark, data_dir))
-        model.write().overwrite().save(path)
+        model.write().overwrite().save(f"{path}/model")
+        spark.range(1).write.mode("overwrite").parquet(f"{path}/saved")
+    else:
+        model = PipelineModel.load(f"{path}/model")
     _loaded[path] = model
     return model
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from farelake.functions import columns as C
 from farelake.operators.cleaning import filter_date_range, filter_timestamp_range
-from farelake.operators.joins import bounded_broadcast, join_pickup_zone, left_join_zone_names
+from farelake.operators.joins import join_pickup_zone, left_join_zone_names
 
 
 def count_rows(df: DataFrame, name: str = "trips") -> DataFrame:
@@ -227,5 +227,5 @@ def time_parts(df: DataFrame, ts: str = "pickup_datetime") -> DataFrame:
 
 
 def relationship_failures(staged: DataFrame, column: str, zones: DataFrame) -> DataFrame:
-    ids = bounded_broadcast(zones.select(F.col("locationid").alias("_zone_id")))
+    ids = zones.select(F.col("locationid").alias("_zone_id"))
     return staged.where(F.col(column).isNotNull()).join(ids, F.col(column) == ids["_zone_id"], "left_anti")

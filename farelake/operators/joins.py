@@ -1,9 +1,9 @@
 """Lookups of trips against the zone table.
 
 The zone table is a dimension: a few hundred rows that never grow with the trips.
-It is broadcast only after its row count is checked against a bound; above the
-bound the join falls back to a shuffle join, where AQE splits skewed partitions
-(one pickup zone can hold a large share of all trips).
+Spark broadcasts it by its size in bytes; a table too large for that is joined by a
+shuffle, where adaptive execution splits skewed partitions (one pickup zone can hold a
+large share of all trips).
 """
 
 from __future__ import annotations
@@ -11,43 +11,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Dimensions up to this many rows are broadcast to every task.
-BROADCAST_ROW_LIMIT = 1_000_000
-
-
-_checked: dict[tuple[int, int], bool] = {}
-
-
-def bounded_broadcast(dim: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Mark ``dim`` for broadcast when it has at most ``limit`` rows.
-
-    The count stops at ``limit + 1`` rows. Its answer is remembered for the same
-    plan within the application, so one job that looks up the same dimension
-    several times counts it once.
-    """
-    key = (dim.semanticHash(), limit)
-    small = _checked.get(key)
-    if small is None:
-        small = dim.limit(limit + 1).count() <= limit
-        _checked[key] = small
-    return F.broadcast(dim) if small else dim
-
-
-def zone_names(zones: DataFrame, prefix: str, known_only: bool = False, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+def zone_names(zones: DataFrame, prefix: str, known_only: bool = False) -> DataFrame:
     """Zone id, borough and name renamed with a prefix, ready to join."""
     if known_only:
         zones = zones.where(F.col("borough") != F.lit("Unknown"))
-    dim = zones.select(
+    return zones.select(
         F.col("locationid").alias(f"{prefix}_zone_id"),
         F.col("borough").alias(f"{prefix}_borough"),
         F.col("zone").alias(f"{prefix}_zone"),
     )
-    return bounded_broadcast(dim, limit)
 
 
 def join_pickup_zone(trips: DataFrame, zones: DataFrame, id_col: str = "PULocationID") -> DataFrame:
     """Trips whose pickup id is a zone, with its borough, zone and service zone."""
-    dim = bounded_broadcast(zones.select(F.col("locationid").alias("_zone_id"), "borough", "zone", "service_zone"))
+    dim = zones.select(F.col("locationid").alias("_zone_id"), "borough", "zone", "service_zone")
     return trips.join(dim, trips[id_col] == dim["_zone_id"], "inner").drop("_zone_id")
 
 

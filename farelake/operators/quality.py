@@ -13,7 +13,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farelake.operators.joins import bounded_broadcast
 
 
 def check_unique(df: DataFrame, column: str) -> DataFrame:
@@ -33,7 +32,7 @@ def check_not_null(df: DataFrame, column: str) -> DataFrame:
 
 def check_relationship(df: DataFrame, column: str, parent: DataFrame, key: str) -> DataFrame:
     """Rows whose non-null ``column`` matches no ``key`` of the parent table."""
-    keys = bounded_broadcast(parent.select(F.col(key).alias("_parent_key")).distinct())
+    keys = parent.select(F.col(key).alias("_parent_key")).distinct()
     return df.where(F.col(column).isNotNull()).join(keys, F.col(column) == keys["_parent_key"], "left_anti")
 
 
@@ -76,7 +75,7 @@ def run_checks(model: str, df: DataFrame, checks: Sequence[Check], zone_ids: Dat
     source = df
     zone_keys = None
     if zone_ids is not None and any(c.check == "relationships" for c in checks):
-        zone_keys = bounded_broadcast(zone_ids.select(F.col(zone_ids.columns[0]).alias("_zone_key")).distinct())
+        zone_keys = zone_ids.select(F.col(zone_ids.columns[0]).alias("_zone_key")).distinct()
     for i, chk in enumerate(checks):
         col = F.col(chk.column)
         if chk.check == "not_null":

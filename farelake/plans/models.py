@@ -81,34 +81,27 @@ def _stage(deduped: DataFrame, pickup: str, dropoff: str, trip_type: F.Column, e
     return deduped.select(*[expr.alias(name) for name, expr in out.items()])
 
 
-def _cap(df: DataFrame, limit: int | None) -> DataFrame:
-    """An opt-in test-run cap, taken in tripid order so it is repeatable."""
-    return df if limit is None else df.orderBy("tripid").limit(limit)
-
-
-def stage_green(raw: DataFrame, limit: int | None = None) -> DataFrame:
+def stage_green(raw: DataFrame) -> DataFrame:
     """Staged green trips: one per (vendor, pickup time), keyed, typed, payment described."""
     deduped = dedupe_trips(raw, "VendorID", "lpep_pickup_datetime", "lpep_dropoff_datetime")
-    staged = _stage(
+    return _stage(
         deduped, "lpep_pickup_datetime", "lpep_dropoff_datetime", F.col("trip_type"), F.col("ehail_fee")
     )
-    return _cap(staged, limit)
 
 
-def stage_yellow(raw: DataFrame, limit: int | None = None) -> DataFrame:
+def stage_yellow(raw: DataFrame) -> DataFrame:
     """Staged yellow trips, as green, with trip_type 1 and ehail_fee 0 on every row."""
     deduped = dedupe_trips(raw, "VendorID", "tpep_pickup_datetime", "tpep_dropoff_datetime")
-    staged = _stage(
+    return _stage(
         deduped, "tpep_pickup_datetime", "tpep_dropoff_datetime", F.lit(1), F.lit(0).cast("double")
     )
-    return _cap(staged, limit)
 
 
-def stage_fhv(raw: DataFrame, limit: int | None = None) -> DataFrame:
+def stage_fhv(raw: DataFrame) -> DataFrame:
     """Staged FHV trips: every row keyed on base, pickup time and both locations."""
     base = F.col("dispatching_base_num")
     pickup = F.col("pickup_datetime")
-    staged = raw.select(
+    return raw.select(
         C.surrogate_key(base, C.time_text(pickup), F.col("PUlocationID"), F.col("DOlocationID")).alias("tripid"),
         base.alias("dispatching_base_num"),
         F.col("Affiliated_base_number"),
@@ -118,7 +111,6 @@ def stage_fhv(raw: DataFrame, limit: int | None = None) -> DataFrame:
         F.col("dropOff_datetime").cast("timestamp_ntz").alias("dropoff_datetime"),
         F.col("SR_Flag").cast("bigint").alias("SR_Flag"),
     )
-    return _cap(staged, limit)
 
 
 def dim_zones(seed: DataFrame) -> DataFrame:

@@ -46,6 +46,18 @@ def _finite(c: Column) -> Column:
     return ~F.isnan(c) & (F.abs(c) != F.lit(float("inf")))
 
 
+def is_one_json_value(text: Column) -> Column:
+    """Whether nothing follows the JSON value that a text starts with.
+
+    The parser stops at the end of the first value. So the text is also read as the only
+    element of an array and as a field that another one follows.
+    """
+    options = {"allowSingleQuotes": "false"}
+    alone = F.size(F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<string>", options)) == 1
+    followed = F.from_json(F.concat(F.lit('{"value":'), text, F.lit(',"end":1}')), "end int", options)["end"] == 1
+    return F.coalesce(alone & followed, F.lit(False))
+
+
 def decode_json_rides(messages: DataFrame) -> DataFrame:
     """Envelope columns plus ``valid`` and the typed ride fields of valid messages.
 
@@ -57,11 +69,12 @@ def decode_json_rides(messages: DataFrame) -> DataFrame:
     parsed = F.from_json(
         F.col("value").cast("string"),
         RIDE_JSON_SCHEMA,
-        {"columnNameOfCorruptRecord": "_corrupt", "allowNonNumericNumbers": "false"},
+        {"columnNameOfCorruptRecord": "_corrupt", "allowNonNumericNumbers": "false", "allowSingleQuotes": "false"},
     )
     j = messages.withColumn("_ride", parsed)
     valid = F.coalesce(
-        F.col("_ride").isNotNull()
+        is_one_json_value(F.col("value").cast("string"))
+        & F.col("_ride").isNotNull()
         & F.col("_ride._corrupt").isNull()
         & F.col("_ride.vendor_id").isNotNull()
         & F.col("_ride.passenger_count").isNotNull()

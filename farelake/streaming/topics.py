@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from farelake import schemas
-from farelake.session import work_dir
+from farelake.session import shared_root
 
 ENVELOPE_COLUMNS = ("key", "value", "topic", "partition", "offset", "timestamp", "timestampType")
 
@@ -78,13 +78,16 @@ def batch_source(spark: SparkSession, path: str, topics: Sequence[str] | None =
 
 
 def stream_folder(spark: SparkSession, job: str, source: str) -> str:
-    """Checkpoint and sink folder of a streaming job over one source.
+    """Checkpoint and sink folder of a job over one source.
 
-    The source path is part of the name, so the same job over another input never
-    resumes from this input's progress.
+    The name holds the source's path and its files' sizes and times. A job that is started
+    again, also by another application, goes on where it stopped; over another or
+    replaced input it starts afresh. A job whose source grows needs a folder of its own.
     """
-    tag = hashlib.sha1(source.encode()).hexdigest()[:12]
-    return work_dir(spark, "streams", job, tag)
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(source).select("path", "length", "modificationTime")
+    state = files.agg(F.count("*"), F.sum("length"), F.max("modificationTime"), F.sum(F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)")))
+    tag = hashlib.sha1(f"{source} {tuple(state.first())}".encode()).hexdigest()[:16]
+    return f"{shared_root(spark)}/farelake/streams/{job}/{tag}"
 
 
 def run_available(query_start: Callable[[], StreamingQuery]) -> None:
