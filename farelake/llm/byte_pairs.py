@@ -60,7 +60,7 @@ class BytePairs:
             self.ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
         ranks = self.ranks
         merges = [(ranks[t[:i]], ranks[t[i:]], rank) for t, rank in ranks.items() for i in range(1, len(t)) if t[:i] in ranks and t[i:] in ranks]
-        self.database = duckdb.connect(config={"threads": 1, "memory_limit": "400MB"})
+        self.database = duckdb.connect(config={"threads": 1, "memory_limit": "250MB"})
         left, right, rank = (pa.array(c, pa.int64()) for c in zip(*merges))
         self._load("merges", {"a": left, "b": right, "rank": rank})
         # One character per byte: a token may hold part of a character only.
