@@ -172,7 +172,7 @@ def test_checks_broadcast_the_zone_keys(spark, sf01):
     staged = models.stage_green(read_trips(spark, sf01, "green"))
     checks = [quality.Check("m", "pickup_locationid", "relationships"), quality.Check("m", "dropoff_locationid", "relationships")]
     zone_ids = read_zones(spark, sf01).select("locationid")
-    keys = quality.bounded_broadcast(zone_ids.select(F.col("locationid").alias("_zone_key")).distinct())
+    keys = zone_ids.select(F.col("locationid").alias("_zone_key")).distinct()
     joined = staged.join(keys.select(F.col("_zone_key").alias("k")), F.col("pickup_locationid") == F.col("k"), "left")
     assert "BroadcastHashJoin" in compare.plan_text(joined)
     report = {r.column_name: r.failures for r in quality.run_checks("m", staged, checks, zone_ids).collect()}
