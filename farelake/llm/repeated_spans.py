@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelake.llm.membership import bitmap, may_hold
-from farelake.llm.text import BLANK, mix, text_bytes, word_hashes
+from farelake.llm.text import BLANK, mix, staging_dir, text_bytes, word_hashes
 
 LEAST_SENTENCES = 3
 LEAST_WORDS = 25
@@ -132,9 +132,14 @@ def remove_repeated_spans(docs: DataFrame, id_column: str = "doc_id", text_colum
     keys = docs.select(F.col(id_column).alias("_id"), F.xxhash64(text_column).alias("_text_hash"), F.col(text_column).alias("text"))
     id_type = docs.schema[id_column].dataType.simpleString()
     schema = f"span long, _id {id_type}, _text_hash long, first int, count int"
-    found = keys.mapInArrow(lambda batches: _candidates(batches, filled.value), schema)
+    path = staging_dir(spark, "repeated-spans")
+    keys.mapInArrow(lambda batches: _candidates(batches, filled.value), schema).write.parquet(f"{path}/found")
+    found = spark.read.parquet(f"{path}/found")
     place = F.struct("_id", "_text_hash", "first")
     source = found.groupBy("span").agg(F.min(place).alias("source"), F.max(place).alias("latest")).where("source < latest").select("span", "source")
+    # Between two stored tables Spark can split a span that very many places share.
+    source.write.parquet(f"{path}/source")
+    source = spark.read.parquet(f"{path}/source")
     later = found.join(source, "span").where(place > F.col("source"))
     removed = later.groupBy("_id", "_text_hash").agg(F.collect_set(F.struct("first", "count")).alias("_removed"))
     removed = removed.withColumnRenamed("_id", "_own_id").withColumnRenamed("_text_hash", "_own_hash")
