@@ -210,3 +210,31 @@ def test_exact_median_matches_numpy(spark, values):
         assert got is None
     else:
         assert got == float(np.median(present)) or abs(got - float(np.median(present))) <= 1e-9 * max(1.0, abs(got))
+
+
+def test_every_gzip_member_is_read():
+    import gzip
+    import random
+
+    from farelake.sources.landing import CHUNK, _stream_lines
+
+    rng = random.Random(1)
+    large = b"".join(b"%d,%s\n" % (i, rng.randbytes(30).hex().encode()) for i in range(40_000))
+    # A first member that ends exactly on a chunk's edge: its header is padded with a comment.
+    body = gzip.compress(large)
+    padding = -(len(body) + 1) % CHUNK
+    edge = body[:3] + b"\x10" + body[4:10] + b"x" * padding + b"\0" + body[10:]
+    assert len(edge) % CHUNK == 0
+    for first in (body, edge):
+        content = first + gzip.compress(b"tail\nx") + gzip.compress(large)
+        assert list(_stream_lines(content)) == gzip.decompress(content).rstrip(b"\n").split(b"\n")
+
+
+def test_text_after_a_json_ride_makes_it_invalid(spark):
+    from farelake.streaming import rides
+
+    ride = '{"vendor_id":1,"passenger_count":1,"trip_distance":1.5,"payment_type":1,"total_amount":5}'
+    # Deliberately broken copies of a made-up ride.
+    broken = [f"{ride} x", ride + ride, f"{ride}] 5", f"{ride}] {{}}", f'{ride}, "x": 2', ride.replace('"', "'"), ride[:-3]]
+    rows = spark.createDataFrame([(v.encode(),) for v in [ride, f" {ride} ", *broken]], "value binary")
+    assert [r.valid for r in rides.decode_json_rides(rows).collect()] == [True, True] + [False] * len(broken)
