@@ -170,6 +170,36 @@ def _mixed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_pydict({"key": mix(batch.column("key").to_numpy().view(np.uint64)).view(np.int64)})
 
 
+def _pairs_that_fit(shared: DataFrame) -> DataFrame:
+    """Pairs ``a``, ``b`` of sets from different parts with a common token early enough in both.
+
+    From the first token they share on, each set must still hold all that the two need in
+    common. For the smaller set of a pair that leaves about half of its prefix.
+    """
+    small, large = (shared.select("token", *[F.col(c).alias(f"{c}_{k}") for c in ("set_id", "place", "n_shingles", "part")]) for k in "ab")
+    small = small.where((100 + PERCENT) * (F.col("n_shingles_a") - F.col("place_a")) >= 2 * PERCENT * F.col("n_shingles_a"))
+    large = large.where(100 * (F.col("n_shingles_b") - F.col("place_b")) >= PERCENT * F.col("n_shingles_b"))
+    ordered = F.struct("n_shingles_a", "part_a") < F.struct("n_shingles_b", "part_b")
+    enough = [(100 + PERCENT) * (F.col(f"n_shingles_{k}") - F.col(f"place_{k}")) >= PERCENT * (F.col("n_shingles_a") + F.col("n_shingles_b")) for k in "ab"]
+    found = small.join(large, "token").where(ordered & (F.col("part_a") != F.col("part_b")) & enough[0] & enough[1])
+    return found.select(F.col("set_id_a").alias("a"), F.col("set_id_b").alias("b")).distinct()
+
+
+def _pairs_that_share(pairs: DataFrame, rows: DataFrame, sets: DataFrame) -> DataFrame:
+    """The pairs whose prefixes share as many tokens as both ask for, without missing too many in between."""
+    wanted = pairs.select(F.col("a").alias("set_id")).union(pairs.select("b")).distinct().join(sets, "set_id")
+    lists = rows.withColumnRenamed("doc_id", "own_id").join(wanted, ["set_id", "own_id"])
+    for k in "ab":
+        pairs = pairs.join(lists.select(F.col("set_id").alias(k), *[F.col(c).alias(f"{c}_{k}") for c in ("n_shingles", "share", "tokens")]), k)
+    pairs = pairs.withColumn("common", F.array_intersect("tokens_a", "tokens_b")).withColumn("n", F.size("common"))
+    # Up to the last shared token, every token that isn't shared is missing from the other set.
+    few = [
+        (100 + PERCENT) * (F.col(f"n_shingles_{k}") - F.array_position(f"tokens_{k}", F.try_element_at("common", F.lit(-1))) + F.col("n")) >= PERCENT * (F.col("n_shingles_a") + F.col("n_shingles_b"))
+        for k in "ab"
+    ]
+    return pairs.where((F.col("n") >= F.least("share_a", "share_b")) & few[0] & few[1]).select("a", "b")
+
+
 def similar_documents(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id`` of every document.
 
@@ -209,18 +239,12 @@ def similar_documents(docs: DataFrame, id_column: str = "doc_id", text_column: s
     links = _verified(nearest, sets, texts, "nearest-sets")
     groups = connected_components(links)
 
-    # Every other pair that shares enough prefix tokens, unless the two are in one group already.
+    # Every other pair that shares a prefix token, unless the two are in one group already.
     grouped = shared.join(groups, shared["set_id"] == groups["node"], "left").withColumn("part", F.coalesce("component", "set_id")).drop("node", "component")
     mixed = grouped.groupBy("token").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low < high").select("token")
-    left = grouped.join(mixed, "token")
-    one, two = (left.select("token", *[F.col(c).alias(f"{c}_{k}") for c in ("set_id", "place", "n_shingles", "share", "part")]) for k in "ab")
-    close = (100 * F.least("n_shingles_a", "n_shingles_b") >= PERCENT * F.greatest("n_shingles_a", "n_shingles_b")) & (F.col("part_a") < F.col("part_b"))
-    pairs = one.join(two, "token").where(close).groupBy(F.col("set_id_a").alias("a"), F.col("set_id_b").alias("b"), "n_shingles_a", "n_shingles_b")
-    pairs = pairs.agg(F.count("*").alias("n"), F.min(F.least("share_a", "share_b")).alias("least"), F.max("place_a").alias("last_a"), F.max("place_b").alias("last_b"))
-    # Up to the last shared token, every token that isn't shared is missing from the other set.
-    common = F.ceil(PERCENT * (F.col("n_shingles_a") + F.col("n_shingles_b")) / (100 + PERCENT))
-    few = [F.col(f"last_{k}") + 1 - F.col("n") <= F.col(f"n_shingles_{k}") - common for k in "ab"]
-    pairs = pairs.where((F.col("n") >= F.col("least")) & few[0] & few[1]).select("a", "b")
+    other = _pairs_that_fit(grouped.join(mixed, "token"))
+    other.write.parquet(f"{path}/other")
+    pairs = _pairs_that_share(spark.read.parquet(f"{path}/other"), rows, sets)
     links = links.unionByName(_verified(pairs, sets, texts, "other-sets"))
 
     found = connected_components(links)
