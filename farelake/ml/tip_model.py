@@ -19,12 +19,13 @@ from dataclasses import dataclass
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import Imputer, OneHotEncoder, SQLTransformer, StringIndexer, VectorAssembler
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
 
 from farelake.ml.stats import exact_medians
 from farelake.sources import catalog
+from farelake.streaming.rides import is_one_json_value
 
 NUMERIC = ("passenger_count", "trip_distance", "fare_amount", "tolls_amount")
 CATEGORICAL = ("PULocationID", "DOLocationID", "payment_type")
@@ -413,24 +414,32 @@ def export_tip_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return export(trained_model(spark, data_dir), rows, _folder(spark, data_dir, "export"))
 
 
-REQUEST_SCHEMA = (
-    "instances array<struct<passenger_count: double, trip_distance: double, PULocationID: string, "
-    "DOLocationID: string, payment_type: string, fare_amount: double, tolls_amount: double>>, _corrupt string"
-)
+# Fields are read as text, so that one of another type doesn't spoil its request.
+REQUEST_SCHEMA = f"instances array<struct<{', '.join(f'{c}: string' for c in INPUTS)}>>, _corrupt string"
+
+
+def _instance_value(name: str) -> Column:
+    """An input of an instance; text that is no finite number is a missing number."""
+    text = F.col(f"x.{name}")
+    if name in CATEGORICAL:
+        return text
+    number = text.try_cast("double")
+    return F.when(F.abs(number) < float("inf"), number)
 
 
 def parse_requests(requests: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(instances, unusable): one row per instance of a usable body, and the requests
-    whose body is NULL, cut off or has no array of instances."""
+    whose body is NULL, cut off or has no array of instances. A null in the array is no instance."""
     parsed = requests.withColumn(
-        "_req", F.from_json(F.col("body"), REQUEST_SCHEMA, {"columnNameOfCorruptRecord": "_corrupt"})
+        "_req", F.from_json(F.col("body"), REQUEST_SCHEMA, {"columnNameOfCorruptRecord": "_corrupt", "allowSingleQuotes": "false"})
     )
-    usable = F.coalesce(F.col("_req").isNotNull() & F.col("_req._corrupt").isNull() & F.col("_req.instances").isNotNull(), F.lit(False))
+    objects = F.forall("_req.instances", lambda x: x.isNotNull())
+    usable = F.coalesce(is_one_json_value(F.col("body")) & F.col("_req._corrupt").isNull() & objects, F.lit(False))
     good = parsed.where(usable).select("request_id", F.posexplode("_req.instances").alias("instance", "x"))
     instances = good.select(
         "request_id",
         F.col("instance").cast("int").alias("instance"),
-        *[F.col(f"x.{c}").alias(c) for c in INPUTS],
+        *[_instance_value(c).alias(c) for c in INPUTS],
     )
     return instances, parsed.where(~usable).select("request_id", "body")
 

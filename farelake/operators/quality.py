@@ -119,24 +119,15 @@ def with_status(report: DataFrame) -> DataFrame:
 def cleaning_audit(before: DataFrame, after: DataFrame, column: str = "passenger_count") -> DataFrame:
     """Row, missing and zero counts of ``column`` before and after a cleaning step.
 
-    Each side is counted in one pass with Spark's ``observe``, which collects the
-    metrics while the rows stream through an action instead of running extra jobs.
+    Only the columns that the count and the cleaning step need are read.
     """
-    from pyspark.sql import Observation
-
-    spark = before.sparkSession
-    rows = []
-    for stage, df in (("before", before), ("after", after)):
-        obs = Observation(f"cleaning_audit_{stage}")
-        metrics = [
-            F.count(F.lit(1)).alias("rows"),
-            F.count_if(F.col(column).isNull()).alias("missing"),
-            F.count_if(F.col(column) == 0).alias("zeros"),
-        ]
-        df.observe(obs, *metrics).write.format("noop").mode("overwrite").save()
-        got = obs.get
-        rows.append((stage, int(got["rows"]), int(got["missing"]), int(got["zeros"])))
-    return spark.createDataFrame(rows, "stage string, rows bigint, missing bigint, zeros bigint")
+    counts = [
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if(F.col(column).isNull()).alias("missing"),
+        F.count_if(F.col(column) == 0).alias("zeros"),
+    ]
+    first, second = (df.agg(*counts).select(F.lit(stage).alias("stage"), "*") for stage, df in (("before", before), ("after", after)))
+    return first.unionByName(second)
 
 
 class DataCheckError(Exception):

@@ -69,9 +69,10 @@ def cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Passenger counts of yellow trips before and after dropping zero-passenger trips."""
     before = read_trips(spark, data_dir, "yellow")
     report = quality.cleaning_audit(before, cleaning.drop_zero_passengers(before))
-    for row in report.collect():
+    rows = report.collect()
+    for row in rows:
         print(f"cleaning_audit {row.stage}: rows={row.rows} missing={row.missing} zeros={row.zeros}")
-    return report
+    return spark.createDataFrame(rows, report.schema)
 
 
 def union_common_columns(spark: SparkSession, data_dir: str) -> DataFrame:

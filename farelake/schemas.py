@@ -102,7 +102,7 @@ ZONES = _schema(
 )
 
 # The schemas of the landed monthly files, by service name.
-SERVICE_SCHEMAS = {"green": GREEN, "yellow": YELLOW, "fhv": FHV}
+SERVICE_SCHEMAS = {"green": GREEN, "yellow": YELLOW, "fhv": FHV, "fhvhv": HVFHV}
 
 # Pickup and dropoff column names of each service.
 TIME_COLUMNS = {

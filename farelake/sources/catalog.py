@@ -28,6 +28,19 @@ def _version_dir(spark: SparkSession, full_name: str) -> str:
     return work_dir(spark, "tables", full_name.replace("`", ""), uuid.uuid4().hex)
 
 
+# Folders that this process wrote for each table, oldest first.
+_versions: dict[str, list[str]] = {}
+
+
+def _keep_two_versions(spark: SparkSession, full_name: str, location: str) -> None:
+    """Note a table's new folder and remove what this process wrote before the previous one."""
+    written = _versions.setdefault(full_name, [])
+    written.append(location)
+    while len(written) > 2:
+        old = spark._jvm.org.apache.hadoop.fs.Path(written.pop(0))
+        old.getFileSystem(spark._jsc.hadoopConfiguration()).delete(old, True)
+
+
 def write_table(
     df: DataFrame,
     name: str,
@@ -40,8 +53,8 @@ def write_table(
 
     ``overwrite`` writes the rows to a new folder first and then points the table
     at it, so a reader still holding the previous version keeps reading a complete
-    snapshot, and a failed write leaves the old table in place. Earlier versions
-    stay on storage until removed. ``append`` adds files to the current folder.
+    snapshot, and a failed write leaves the old table in place. Of the versions that
+    this process wrote, the current one and the one before it stay. ``append`` adds files to the current folder.
     """
     spark = df.sparkSession
     full = qualified(spark, name, database)
@@ -62,6 +75,7 @@ def write_table(
     spark.sql(f"CREATE TABLE {full} ({columns}) USING {fmt}{parts} LOCATION '{location}'")
     if partition_by:
         spark.catalog.recoverPartitions(full)
+    _keep_two_versions(spark, full, location)
     return spark.table(full)
 
 

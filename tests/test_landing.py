@@ -224,6 +224,34 @@ def test_database_load_round_trip(spark, sf01):
     assert len(dropped) == sum(1 for r in loaded if r.passenger_count != 0)
 
 
+def test_database_load_of_a_chosen_file_and_table(spark, sf01, landed):
+    path = next(f["path"] for f in landed if f["path"].endswith("/yellow_tripdata_2019-03.csv.gz") and py_lines(f["content"])[0] == "ok")
+    _, lines = py_lines(next(f["content"] for f in landed if f["path"] == path))
+    accepted = sum(1 for row in py_typed(path, lines, schemas.YELLOW) if row[2])
+    assert ingest.csv_to_database_load(spark, sf01, path=path, table="march_trips").count() == accepted
+    assert ingest.read_database(spark, ingest.DERBY_URL, "march_trips").count() == accepted
+
+
+def test_landed_high_volume_file(spark):
+    # A made-up file with its columns in another order.
+    text = b"dispatching_base_num,hvfhs_license_num,pickup_datetime,dropoff_datetime,PULocationID,DOLocationID\nB02764,HV0003,2021-01-01 00:10:00,2021-01-01 00:20:00,7,8.0\n"
+    body = _gz(text)
+    files = spark.createDataFrame([("landing/b/fhvhv/fhvhv_tripdata_2021-01.csv.gz", None, len(body), bytearray(body))], schemas.LANDED_FILES)
+    lines, _ = landing.split_exploded(landing.explode_files(files))
+    row = ingest.typed_scan(lines, schemas.SERVICE_SCHEMAS["fhvhv"]).first()
+    assert row.accepted and (row.hvfhs_license_num, row.dispatching_base_num, row.PULocationID, row.DOLocationID) == ("HV0003", "B02764", 7, 8)
+
+
+def test_lake_load_reads_chosen_months_only(spark, scratch):
+    path = f"{scratch}/lake-months"
+    rows = spark.sql("SELECT 1 AS passenger_count, concat('yellow_tripdata_2019-0', id, '.csv.gz') AS source_file, 2019 AS year, int(id) AS month FROM range(1, 6)")
+    rows.write.mode("overwrite").partitionBy("year", "month").parquet(path)
+    found = ingest.lake_to_table({"yellow": spark.read.parquet(path)}, [2019], [2, 3], table_prefix="lake_months_")
+    assert sorted((r.month, r.rows_appended) for r in found.collect()) == [(2, 1), (3, 1)]
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "month" in plan.split("PartitionFilters: [")[1].split("]")[0]
+
+
 def test_partitioned_database_read(spark, sf01):
     ingest.csv_to_database_load(spark, sf01)
     whole = ingest.read_database(spark, ingest.DERBY_URL, "yellow_taxi_trips")

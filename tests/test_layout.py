@@ -12,6 +12,7 @@ import compare
 from farelake.operators import aggregations as A
 from farelake.operators import cleaning
 from farelake.plans import layout
+from farelake.session import work_dir
 from farelake.sources import catalog
 from farelake.sources.tables import read_trips
 
@@ -125,3 +126,9 @@ def test_parquet_sink_codec(spark, sf01, scratch):
     df = files.parquet_sink(read_trips(spark, sf01, "green").select("VendorID", "total_amount"), out, compression="gzip")
     assert glob.glob(os.path.join(out, "*.gz.parquet"))
     assert df.count() == read_trips(spark, sf01, "green").count()
+
+
+def test_rebuilds_keep_two_versions(spark):
+    readers = [catalog.write_table(spark.range(n), "rebuilt_often") for n in range(1, 6)]
+    assert len(glob.glob(f"{work_dir(spark, 'tables')}/*rebuilt_often/*")) == 2
+    assert [r.count() for r in readers[-2:]] == [4, 5]

@@ -143,6 +143,18 @@ def test_scoring_requests(spark, sf01):
     assert sorted(r.request_id for r in unusable.collect()) == [2, 3]
 
 
+def test_odd_fields_do_not_spoil_a_request(spark, sf01):
+    # Made-up bodies: quoted, mistyped and non-finite numbers, a null instance, single quotes, text after the object.
+    trip = '{"trip_distance": %s, "PULocationID": %s, "fare_amount": 9.5}'
+    bodies = [trip % ("2.0", '"161"'), trip % ('"2.0"', "161"), trip % ("[1]", '"161"'), trip % ('"NaN"', '"161"'), trip % ("null", '"161"')]
+    rows = [(1, '{"instances": [' + ", ".join(bodies) + "]}"), (2, '{"instances": [null, ' + bodies[0] + "]}"), (3, '{"instances": []}')]
+    rows += [(4, "{'instances': []}"), (5, '{"instances": []} more'), (6, '{"instances": 1}'), (7, '{"other": []}')]
+    scored, unusable = T.score(T.trained_model(spark, sf01), spark.createDataFrame(rows, "request_id bigint, body string"))
+    found = {r.instance: r[T.PREDICTION] for r in scored.collect()}
+    assert sorted(found) == [0, 1, 2, 3, 4] and found[0] == found[1] and found[2] == found[3] == found[4]
+    assert sorted(r.request_id for r in unusable.collect()) == [2, 4, 5, 6, 7]
+
+
 @pytest.mark.parametrize("values", [[3.0], [1.0, 2.0], [5.0, 1.0, 1.0, 1.0, 9.0, 2.0], list(range(1001)), [2.0] * 50 + [1.0]])
 def test_exact_median(spark, values):
     df = spark.createDataFrame([(float(v),) for v in values] + [(None,)], "x double")
