@@ -8,6 +8,7 @@ put together from those of its pieces. The ids equal those of encoding the whole
 from __future__ import annotations
 
 import os
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -70,7 +71,7 @@ class PieceEncoder:
         total = int(lengths.sum())
         if self.used + total > len(self.ids):
             self.ids = np.concatenate([self.ids[: self.used], np.zeros(max(self.used, total) + total, dtype=np.uint32)])
-        self.ids[self.used : self.used + total] = np.fromiter((i for ids in found for i in ids), dtype=np.uint32, count=total)
+        self.ids[self.used : self.used + total] = np.fromiter(chain.from_iterable(found), dtype=np.uint32, count=total)
         at = self.used + np.cumsum(lengths) - lengths
         self.used += total
         order = np.argsort(hashes)
@@ -79,6 +80,13 @@ class PieceEncoder:
         self.at = np.insert(self.at, place, at[order])
         self.lengths = np.insert(self.lengths, place, lengths[order])
 
+    def places(self, hashes: np.ndarray) -> np.ndarray:
+        """Where each hash is, or would be, among the known ones; looked up in order, which is faster."""
+        order = np.argsort(hashes)
+        place = np.empty(len(hashes), dtype=np.int64)
+        place[order] = np.searchsorted(self.known, hashes[order])
+        return place
+
     def rows(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the column end to end, and the number of ids of each row."""
         data, bounds = text_bytes(column)
@@ -86,7 +94,7 @@ class PieceEncoder:
         if not len(starts):
             return np.zeros(0, dtype=np.uint32), np.zeros(len(bounds) - 1, dtype=np.int64)
         codes, different = pd.factorize(segment_hashes(data, starts))
-        place = np.searchsorted(self.known, different)
+        place = self.places(different)
         new = np.ones(len(different), dtype=bool)
         inside = place < len(self.known)
         new[inside] = self.known[place[inside]] != different[inside]
@@ -99,7 +107,7 @@ class PieceEncoder:
             sample = sample[new]
             ends = np.append(starts[1:], len(data))
             self.learn(different[new], data, starts[sample], ends[sample])
-            place = np.searchsorted(self.known, different)
+            place = self.places(different)
         at, lengths = self.at[place][codes], self.lengths[place][codes]
         ends = np.cumsum(lengths)
         ids = self.ids[np.repeat(at - (ends - lengths), lengths) + np.arange(int(ends[-1]))]
