@@ -1,9 +1,8 @@
 """Exact order statistics without gathering a column into one task.
 
-Spark's exact ``percentile`` keeps every value of a group in one buffer. Here an
-approximate quantile pass brackets the middle ranks, and a counting pass finds the
-exact values: only the distinct values inside the narrow bracket, with their
-counts, reach the driver.
+Spark's exact ``percentile`` keeps every value of a group in one buffer. Here
+approximate quantiles narrow the range that holds the wanted rank, pass by pass, until
+few enough rows lie strictly inside it; only those reach the driver.
 """
 
 from __future__ import annotations
@@ -15,66 +14,51 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 ACCURACY = 100_000
+MOST_COLLECTED = 10_000
 
 
-def _kth(pairs: list[tuple[float, int]], below: int, k: int) -> float:
-    """The k-th smallest value (1-based) given the count below the bracket and the
-    bracket's sorted (value, count) pairs."""
-    seen = below
-    for value, count in pairs:
-        seen += count
-        if seen >= k:
-            return value
-    raise ValueError("rank outside the bracket")
+def _kth(values: DataFrame, k: int, n: int, accuracy: int, most_collected: int) -> float:
+    """The k-th smallest (1-based) of the ``n`` values in column ``x``.
 
-
-def _bracket_pairs(df: DataFrame, c: str, lo_v: float, hi_v: float) -> tuple[int, list[tuple[float, int]]]:
-    """Rows below the bracket, and the bracket's distinct values with their counts."""
-    x = F.col(c).cast("double")
-    below = df.where(x < F.lit(lo_v)).count()
-    pairs = [
-        (r["v"], r["n"])
-        for r in df.where(x.between(F.lit(lo_v), F.lit(hi_v)))
-        .groupBy(x.alias("v"))
-        .agg(F.count(F.lit(1)).alias("n"))
-        .orderBy("v")
-        .collect()
-    ]
-    return below, pairs
+    Each pass leaves out at least the rows equal to a probe, so it ends for any ties.
+    """
+    x = F.col("x")
+    while n > most_collected:
+        # Approximate quantiles are off by at most n / accuracy ranks.
+        margin = 2 * math.ceil(n / accuracy) + 1
+        shares = [max(1, k - margin) / n, min(n, k + margin) / n]
+        low, high = values.agg(F.percentile_approx(x, shares, accuracy)).first()[0]
+        parts = [x < low, x == low, (x > low) & (x < high), (x == high) & (x > low), x > high]
+        counts = values.agg(*[F.count_if(p) for p in parts]).first()
+        place = 0
+        while k > counts[place]:
+            k -= counts[place]
+            place += 1
+        if place in (1, 3):
+            return low if place == 1 else high
+        values, n = values.where(parts[place]), counts[place]
+    return sorted(r["x"] for r in values.collect())[k - 1]
 
 
-def exact_medians(df: DataFrame, cols: Sequence[str], accuracy: int = ACCURACY) -> dict[str, float | None]:
+def exact_medians(
+    df: DataFrame, cols: Sequence[str], accuracy: int = ACCURACY, most_collected: int = MOST_COLLECTED
+) -> dict[str, float | None]:
     """Median of the non-null values of each column; mean of the two middle values
     for an even count, NULL for a column with no values.
 
-    The approximate quantiles carry a rank error of at most n / accuracy, so a
-    bracket that wide around the middle ranks holds them; should it not, the
-    bracket is widened and counted again.
+    At most ``most_collected`` values of a column reach the driver, whatever its size.
     """
     counts = df.agg(*[F.count(F.col(c)).alias(c) for c in cols]).first().asDict()
     result: dict[str, float | None] = {c: None for c in cols}
-    live = [c for c in cols if counts[c]]
-    widen = 1
-    while live:
-        probes, ranks = [], {}
-        for c in live:
-            n = counts[c]
-            ranks[c] = [(n + 1) // 2] if n % 2 else [n // 2, n // 2 + 1]
-            margin = widen * (2 * math.ceil(n / accuracy) + 1)
-            lo = max(1, min(ranks[c]) - margin)
-            hi = min(n, max(ranks[c]) + margin)
-            probes.append(F.percentile_approx(F.col(c).cast("double"), [lo / n, hi / n], accuracy).alias(c))
-        brackets = df.agg(*probes).first().asDict()
-        missed = []
-        for c in live:
-            lo_v, hi_v = brackets[c]
-            below, pairs = _bracket_pairs(df, c, lo_v, hi_v)
-            inside = sum(n_ for _, n_ in pairs)
-            if below < min(ranks[c]) and max(ranks[c]) <= below + inside:
-                values = [_kth(pairs, below, k) for k in ranks[c]]
-                result[c] = sum(values) / len(values)
-            else:
-                missed.append(c)
-        live = missed
-        widen *= 4
+    for c in cols:
+        n = counts[c]
+        if not n:
+            continue
+        x = F.col("x")
+        values = df.select(F.col(c).cast("double").alias("x")).where(x.isNotNull())
+        lower = upper = _kth(values, (n + 1) // 2, n, accuracy, most_collected)
+        if n % 2 == 0:
+            reached, following = values.agg(F.count_if(x <= lower), F.min(F.when(x > lower, x))).first()
+            upper = lower if reached > n // 2 else following
+        result[c] = (lower + upper) / 2
     return result

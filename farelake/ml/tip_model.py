@@ -89,7 +89,12 @@ def build_pipeline(reg: float = 0.0, elastic_net: float = 0.0) -> Pipeline:
     assembler = VectorAssembler(
         inputCols=[_imputed(c) for c in NUMERIC] + [f"{c}__onehot" for c in CATEGORICAL], outputCol="features"
     )
-    lr = LinearRegression(
+    return Pipeline(stages=[as_double, imputer, indexer, encoder, assembler, regression(reg, elastic_net)])
+
+
+def regression(reg: float = 0.0, elastic_net: float = 0.0) -> LinearRegression:
+    """The unfitted last stage: a linear regression on the assembled features."""
+    return LinearRegression(
         featuresCol="features",
         labelCol=LABEL,
         predictionCol=PREDICTION,
@@ -97,14 +102,17 @@ def build_pipeline(reg: float = 0.0, elastic_net: float = 0.0) -> Pipeline:
         elasticNetParam=elastic_net,
         solver="normal",
     )
-    return Pipeline(stages=[as_double, imputer, indexer, encoder, assembler, lr])
+
+
+def penalty(l1: float, l2: float) -> tuple[float, float]:
+    """Spark's regularisation strength and elastic-net mix for an L1 and an L2 penalty."""
+    reg = l1 + l2
+    return reg, l1 / reg if reg > 0 else 0.0
 
 
 def fit(rows: DataFrame, l1: float = 0.0, l2: float = 0.0) -> PipelineModel:
     """Fit on the rows flagged ``is_fit``; L1 and L2 penalties map to Spark's elastic net."""
-    reg = l1 + l2
-    mix = l1 / reg if reg > 0 else 0.0
-    return build_pipeline(reg, mix).fit(rows.where("is_fit"))
+    return build_pipeline(*penalty(l1, l2)).fit(rows.where("is_fit"))
 
 
 def predict(model: PipelineModel, rows: DataFrame) -> DataFrame:
@@ -290,17 +298,24 @@ def trial_params(trials: int = 5, seed: int = 42) -> list[tuple[float, float]]:
 
 def tune(rows: DataFrame, trials: int = 5, parallel: int = 2, seed: int = 42) -> tuple[DataFrame, PipelineModel]:
     """Fit one model per trial, at most ``parallel`` at once, and score each on the
-    held-out rows; return the trials (best marked) and the best model."""
+    held-out rows; return the trials (best marked) and the best model.
+
+    Features are prepared once, as no penalty changes them."""
     params = trial_params(trials, seed)
-    held_out = rows.where(~F.col("is_fit"))
+    preparation = Pipeline(stages=build_pipeline().getStages()[:-1]).fit(rows.where("is_fit"))
+    features = preparation.transform(rows).select("features", LABEL, "is_fit").persist()
 
     def run(p):
-        model = fit(rows, *p)
-        mse = predict(model, held_out).agg(F.avg((F.col(LABEL) - F.col(PREDICTION)) ** 2)).first()[0]
-        return model, mse
+        model = regression(*penalty(*p)).fit(features.where("is_fit"))
+        scored = model.transform(features.where(~F.col("is_fit")))
+        mse = scored.agg(F.avg((F.col(LABEL) - F.col(PREDICTION)) ** 2)).first()[0]
+        return PipelineModel(stages=[*preparation.stages, model]), mse
 
-    with ThreadPoolExecutor(max_workers=parallel) as pool:
-        results = list(pool.map(run, params))
+    try:
+        with ThreadPoolExecutor(max_workers=parallel) as pool:
+            results = list(pool.map(run, params))
+    finally:
+        features.unpersist()
     scores = [r[1] if r[1] is not None and not math.isnan(r[1]) else float("inf") for r in results]
     best = min(range(len(scores)), key=lambda i: (scores[i], i))
     spark = rows.sparkSession

@@ -141,12 +141,11 @@ def revenue_mart_build(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row count of the staged FHV trips and the two fact tables."""
-    dim = dim_zones_table(spark, data_dir)
+    dim = models.dim_zones(read_zones(spark, data_dir))
     fhv = stage_fhv_trips(spark, data_dir)
-    green = stage_green_trips(spark, data_dir)
-    yellow = stage_yellow_trips(spark, data_dir)
-    fact = catalog.write_table(models.fact_trips(green, yellow, dim), FACT_TRIPS)
-    fact_fhv = catalog.write_table(models.fact_fhv_trips(fhv, dim), FACT_FHV)
+    # Only counted, so the facts aren't written and just their join columns are read.
+    fact = models.fact_trips(stage_green_trips(spark, data_dir), stage_yellow_trips(spark, data_dir), dim)
+    fact_fhv = models.fact_fhv_trips(fhv, dim)
     parts = [
         df.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("model"), "rows")
         for name, df in ((STG_FHV, fhv), (FACT_TRIPS, fact), (FACT_FHV, fact_fhv))

@@ -4,7 +4,8 @@ Each streaming job reads the topic from the earliest offset, runs until the
 available messages are processed, and commits its progress to its own checkpoint:
 run again, it continues from there. Aggregates are written per micro-batch and
 the result is the latest row per key; stateless streams go to a file sink, which
-writes each message exactly once.
+writes each message exactly once. The functions that take ``messages`` run over any
+source, such as ``topics.kafka_source``, and those that take a ``sink`` write to any.
 """
 
 from __future__ import annotations
@@ -94,60 +95,66 @@ def _stream(spark: SparkSession, data_dir: str, topic_names) -> DataFrame:
     return topics.file_source(spark, _messages_path(data_dir), topic_names)
 
 
-def ride_stream_vendor_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Running count of valid JSON rides per vendor; invalid messages are counted apart."""
-    source = _messages_path(data_dir)
-    folder = topics.stream_folder(spark, "vendor_counts", source)
-    decoded = rides.decode_json_rides(_stream(spark, data_dir, [rides.JSON_TOPIC]))
-    keyed = decoded.select(
+def count_rides(messages: DataFrame, folder: str) -> DataFrame:
+    """Running count of JSON rides per ``valid`` and vendor, over all runs with this folder."""
+    keyed = rides.decode_json_rides(messages).select(
         "valid", F.when(F.col("valid"), F.col("vendor_id")).alias("vendor_id")
     ).groupBy("valid", "vendor_id").agg(F.count(F.lit(1)).alias("count"))
     topics.run_available(lambda: topics.keyed_updates_sink(keyed, f"{folder}/updates", f"{folder}/checkpoint"))
-    latest = topics.latest_per_key(spark.read.parquet(f"{folder}/updates"), ["valid", "vendor_id"])
+    return topics.latest_per_key(messages.sparkSession.read.parquet(f"{folder}/updates"), ["valid", "vendor_id"])
+
+
+def ride_stream_vendor_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running count of valid JSON rides per vendor; invalid messages are counted apart."""
+    folder = topics.stream_folder(spark, "vendor_counts", _messages_path(data_dir))
+    latest = count_rides(_stream(spark, data_dir, [rides.JSON_TOPIC]), folder)
     rejected = latest.where(~F.col("valid")).select("count").collect()
     print(f"ride_stream_vendor_counts invalid messages: {rejected[0]['count'] if rejected else 0}")
     return latest.where("valid").select("vendor_id", "count")
 
 
-def _windowed(spark: SparkSession, data_dir: str, job: str, expires: str | None) -> DataFrame:
-    source = _messages_path(data_dir)
-    folder = topics.stream_folder(spark, job, source)
-    decoded = rides.decode_json_rides(_stream(spark, data_dir, [rides.JSON_TOPIC]))
-    counts = rides.windowed_vendor_counts(decoded, "1 minute", expires)
+def count_rides_by_minute(messages: DataFrame, folder: str, expires: str | None = None) -> DataFrame:
+    """Valid JSON rides per vendor and minute of message time, over all runs with this folder."""
+    counts = rides.windowed_vendor_counts(rides.decode_json_rides(messages), "1 minute", expires)
     topics.run_available(lambda: topics.keyed_updates_sink(counts, f"{folder}/updates", f"{folder}/checkpoint"))
-    latest = topics.latest_per_key(spark.read.parquet(f"{folder}/updates"), ["window_start", "vendor_id"])
+    latest = topics.latest_per_key(messages.sparkSession.read.parquet(f"{folder}/updates"), ["window_start", "vendor_id"])
     return latest.select("window_start", "window_end", "vendor_id", "count")
 
 
 def ride_stream_windowed_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid JSON rides per vendor per one-minute window of message time; no window expires."""
-    return _windowed(spark, data_dir, "windowed_counts", None)
+    folder = topics.stream_folder(spark, "windowed_counts", _messages_path(data_dir))
+    return count_rides_by_minute(_stream(spark, data_dir, [rides.JSON_TOPIC]), folder)
 
 
 def ride_stream_expiring_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """As the windowed counts, but windows more than an hour behind the newest message expire."""
-    return _windowed(spark, data_dir, "expiring_counts", "1 hour")
+    folder = topics.stream_folder(spark, "expiring_counts", _messages_path(data_dir))
+    return count_rides_by_minute(_stream(spark, data_dir, [rides.JSON_TOPIC]), folder, "1 hour")
+
+
+def forward_rides(messages: DataFrame, sink: topics.Sink, checkpoint: str) -> None:
+    """Send each valid JSON ride to the sink with its high- or low-amount topic as ``target_topic``."""
+    topics.run_available(lambda: sink(rides.route_by_amount(rides.decode_json_rides(messages)), checkpoint))
 
 
 def ride_amount_router(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forward each valid JSON ride unchanged to the high- or low-amount topic."""
-    source = _messages_path(data_dir)
-    folder = topics.stream_folder(spark, "amount_router", source)
-    routed = rides.route_by_amount(rides.decode_json_rides(_stream(spark, data_dir, [rides.JSON_TOPIC])))
-    topics.run_available(
-        lambda: topics.to_topic_files(routed, f"{folder}/topics", f"{folder}/checkpoint", partition_by="target_topic")
-    )
+    folder = topics.stream_folder(spark, "amount_router", _messages_path(data_dir))
+    sink = topics.file_sink(f"{folder}/topics", "target_topic")
+    forward_rides(_stream(spark, data_dir, [rides.JSON_TOPIC]), sink, f"{folder}/checkpoint")
     return spark.read.parquet(f"{folder}/topics").select("topic", "partition", "offset", "target_topic", "key", "value")
 
 
+def consume_avro_rides(messages: DataFrame, sink: topics.Sink, checkpoint: str) -> None:
+    """Send framed Avro rides to the sink as typed rows; ``ok`` is false where one can't be decoded."""
+    topics.run_available(lambda: sink(avro.decode_avro_rides(messages), checkpoint))
+
+
 def avro_ride_consumer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Framed Avro ride messages decoded to typed rows; undecodable messages are reported."""
-    source = _messages_path(data_dir)
-    folder = topics.stream_folder(spark, "avro_consumer", source)
-    decoded = avro.decode_avro_rides(_stream(spark, data_dir, [avro.AVRO_TOPIC]))
-    topics.run_available(
-        lambda: topics.to_topic_files(decoded, f"{folder}/decoded", f"{folder}/checkpoint", partition_by=None)
-    )
+    folder = topics.stream_folder(spark, "avro_consumer", _messages_path(data_dir))
+    consume_avro_rides(_stream(spark, data_dir, [avro.AVRO_TOPIC]), topics.file_sink(f"{folder}/decoded"), f"{folder}/checkpoint")
     out = spark.read.parquet(f"{folder}/decoded")
     failed = out.where(~F.col("ok")).count()
     print(f"avro_ride_consumer messages that failed to decode: {failed}")
@@ -156,6 +163,11 @@ def avro_ride_consumer(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def relay_messages(messages: DataFrame, sink: topics.Sink, checkpoint: str) -> None:
+    """Send messages unchanged to the merged topic."""
+    topics.run_available(lambda: sink(rides.relay(messages, rides.MERGED_TOPIC), checkpoint))
+
+
 def merge_topics(spark: SparkSession, source: str, sources, merged_root: str, folder: str) -> list[str]:
     """Relay each source topic into the merged topic, one query and checkpoint per source.
 
@@ -165,10 +177,8 @@ def merge_topics(spark: SparkSession, source: str, sources, merged_root: str, fo
     """
     folders = []
     for name in sources:
-        stream = topics.file_source(spark, source, [name])
-        relayed = rides.relay(stream, rides.MERGED_TOPIC)
         target = f"{merged_root}/from={name}"
-        topics.run_available(lambda: topics.to_topic_files(relayed, target, f"{folder}/checkpoint_{name}", partition_by=None))
+        relay_messages(topics.file_source(spark, source, [name]), topics.file_sink(target), f"{folder}/checkpoint_{name}")
         folders.append(target)
     return folders
 
@@ -185,12 +195,20 @@ def topic_merge_relay(spark: SparkSession, data_dir: str) -> DataFrame:
     return merged.select(F.col("source_topic").alias("topic"), "partition", "offset", "key", "value")
 
 
-def streaming_pickup_ranking(spark: SparkSession, data_dir: str, every: str = "5 seconds") -> DataFrame:
-    """Relay green and FHV pairs into the merged topic, parse it and rank pickups by count.
+def rank_pickups(messages: DataFrame, folder: str, every: str = "5 seconds") -> DataFrame:
+    """Pickup zones of location pairs by number of messages, over all runs with this folder.
 
-    The ranking query prints the full ranking every ``every`` while it runs and
-    stops once it has caught up with the merged topic.
+    The full ranking is printed every ``every`` until the query has caught up with its source.
     """
+    counts = rides.pickup_counts(rides.parse_location_pairs(messages))
+    order = [F.col("count").desc(), F.col("PUlocationID")]
+    topics.run_until_caught_up(topics.ranking_sink(counts, f"{folder}/ranking", f"{folder}/checkpoint_ranking", order, every))
+    latest = topics.last_batch(messages.sparkSession.read.parquet(f"{folder}/ranking"))
+    return latest.select("PUlocationID", "count").orderBy(*order)
+
+
+def streaming_pickup_ranking(spark: SparkSession, data_dir: str, every: str = "5 seconds") -> DataFrame:
+    """Relay green and FHV pairs into the merged topic, parse it and rank pickups by count."""
     source = _messages_path(data_dir)
     folder = topics.stream_folder(spark, "pickup_ranking", source)
     parts = merge_topics(spark, source, rides.PAIR_TOPICS, f"{folder}/{rides.MERGED_TOPIC}", folder)
@@ -198,12 +216,7 @@ def streaming_pickup_ranking(spark: SparkSession, data_dir: str, every: str = "5
     for part in parts:
         stream = topics.file_source(spark, part, schema=topics.RELAYED_SCHEMA)
         merged = stream if merged is None else merged.unionByName(stream)
-    counts = rides.pickup_counts(rides.parse_location_pairs(merged))
-    order = [F.col("count").desc(), F.col("PUlocationID")]
-    ranking = topics.ranking_sink(counts, f"{folder}/ranking", f"{folder}/checkpoint_ranking", order, every)
-    topics.run_until_caught_up(ranking)
-    latest = topics.latest_per_key(spark.read.parquet(f"{folder}/ranking"), ["PUlocationID"])
-    return latest.select("PUlocationID", "count").orderBy(*order)
+    return rank_pickups(merged, folder, every)
 
 
 def monitor_pickup_ranking(spark: SparkSession, merged_topic_path: str, every: str = "5 seconds"):

@@ -110,12 +110,27 @@ def to_topic_files(df: DataFrame, root: str, checkpoint: str, partition_by: str
     return writer.outputMode("append").trigger(availableNow=True).start()
 
 
-def to_kafka(df: DataFrame, options: dict[str, str], checkpoint: str) -> StreamingQuery:
-    """Publish a stream with key, value and topic columns to Kafka."""
-    writer = df.select("key", "value", "topic").writeStream.format("kafka").option("checkpointLocation", checkpoint)
+def to_kafka(df: DataFrame, options: dict[str, str], checkpoint: str, topic_column: str = "topic") -> StreamingQuery:
+    """Publish the key and value of a stream's rows to the Kafka topic that each row names."""
+    messages = df.select("key", "value", F.col(topic_column).alias("topic"))
+    writer = messages.writeStream.format("kafka").option("checkpointLocation", checkpoint)
     for k, v in options.items():
         writer = writer.option(k, v)
-    return writer.start()
+    return writer.trigger(availableNow=True).start()
+
+
+# Starts the query that writes a stream; the second argument is its checkpoint folder.
+Sink = Callable[[DataFrame, str], StreamingQuery]
+
+
+def kafka_sink(options: dict[str, str], topic_column: str = "topic") -> Sink:
+    """A sink that publishes to the topics named in ``topic_column``."""
+    return lambda df, checkpoint: to_kafka(df, options, checkpoint, topic_column)
+
+
+def file_sink(root: str, partition_by: str | None = None) -> Sink:
+    """A sink that appends to Parquet files below ``root``."""
+    return lambda df, checkpoint: to_topic_files(df, root, checkpoint, partition_by)
 
 
 def keyed_updates_sink(df: DataFrame, path: str, checkpoint: str, output_mode: str = "update") -> StreamingQuery:
@@ -176,6 +191,12 @@ def run_until_caught_up(query: StreamingQuery) -> None:
         raise query.exception()
 
 
+def last_batch(results: DataFrame) -> DataFrame:
+    """The rows of the highest batch id, for a sink that writes its complete result each time."""
+    last = results.agg(F.max("batch_id")).first()[0]
+    return results.where(F.col("batch_id") == last).drop("batch_id")
+
+
 def latest_per_key(updates: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The last update of each key: the row of its highest batch id.
 

@@ -158,7 +158,8 @@ def test_odd_fields_do_not_spoil_a_request(spark, sf01):
 @pytest.mark.parametrize("values", [[3.0], [1.0, 2.0], [5.0, 1.0, 1.0, 1.0, 9.0, 2.0], list(range(1001)), [2.0] * 50 + [1.0]])
 def test_exact_median(spark, values):
     df = spark.createDataFrame([(float(v),) for v in values] + [(None,)], "x double")
-    assert stats.exact_medians(df, ["x"], accuracy=50)["x"] == pytest.approx(float(np.median(values)))
+    for most in (2, 10_000):
+        assert stats.exact_medians(df, ["x"], accuracy=50, most_collected=most)["x"] == pytest.approx(float(np.median(values)))
 
 
 def test_scoring_as_a_stream_equals_the_batch(spark, sf01, scratch):

@@ -205,7 +205,7 @@ def test_exact_median_matches_numpy(spark, values):
 
     df = spark.createDataFrame([(v,) for v in values], "x double")
     present = [v for v in values if v is not None]
-    got = exact_medians(df, ["x"], accuracy=10)["x"]
+    got = exact_medians(df, ["x"], accuracy=10, most_collected=3)["x"]
     if not present:
         assert got is None
     else:
@@ -216,7 +216,7 @@ def test_every_gzip_member_is_read():
     import gzip
     import random
 
-    from farelake.sources.landing import CHUNK, _stream_lines
+    from farelake.sources.landing import CHUNK, _line_blocks
 
     rng = random.Random(1)
     large = b"".join(b"%d,%s\n" % (i, rng.randbytes(30).hex().encode()) for i in range(40_000))
@@ -227,7 +227,7 @@ def test_every_gzip_member_is_read():
     assert len(edge) % CHUNK == 0
     for first in (body, edge):
         content = first + gzip.compress(b"tail\nx") + gzip.compress(large)
-        assert list(_stream_lines(content)) == gzip.decompress(content).rstrip(b"\n").split(b"\n")
+        assert b"\n".join(_line_blocks(content)) == gzip.decompress(content).rstrip(b"\n")
 
 
 def test_text_after_a_json_ride_makes_it_invalid(spark):

@@ -218,3 +218,35 @@ def test_console_monitor_prints_and_stops(spark, scratch, capfd):
     query = topics.console_monitor(rides.pickup_counts(pairs), every="1 second")
     topics.run_until_caught_up(query)
     assert not query.isActive
+
+
+def test_jobs_take_any_source_and_sink(spark, scratch):
+    run = os.path.join(scratch, "transport-" + uuid.uuid4().hex)
+    # Made-up rides and location pairs of a topic that lands in a folder.
+    ride = {"vendor_id": 1, "passenger_count": 1, "trip_distance": 2.0, "payment_type": 1}
+    values = [json.dumps(ride | {"total_amount": amount}) for amount in (10.0, 40.0, 55.5)] + ["7, 8", "7, 9", "3, 1"]
+    _envelopes(spark, [("mixed", "k", v, 0, i, T0) for i, v in enumerate(values)]).write.parquet(f"{run}/in")
+
+    def source(condition):
+        return topics.file_source(spark, f"{run}/in").where(condition)
+
+    sent = []
+
+    def sink(df, checkpoint):
+        def keep(batch, _):
+            sent.extend(batch.collect())
+
+        return df.writeStream.foreachBatch(keep).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+
+    for _ in range(2):
+        jobs.forward_rides(source("offset < 3"), sink, f"{run}/forward")
+    assert sorted(r.target_topic.rsplit(".", 1)[1] for r in sent) == ["high_amount", "high_amount", "low_amount"]
+    sent.clear()
+    jobs.relay_messages(source("offset >= 3"), sink, f"{run}/relay")
+    assert sorted(bytes(r.value) for r in sent) == [b"3, 1", b"7, 8", b"7, 9"]
+    sent.clear()
+    jobs.consume_avro_rides(source("offset < 3"), sink, f"{run}/avro")
+    assert [r.ok for r in sent] == [False] * 3
+    assert [tuple(r) for r in jobs.count_rides(source("offset < 3"), f"{run}/counts").collect()] == [(True, "1", 3)]
+    assert [r["count"] for r in jobs.count_rides_by_minute(source("offset < 3"), f"{run}/minutes").collect()] == [3]
+    assert [tuple(r) for r in jobs.rank_pickups(source("offset >= 3"), f"{run}/ranks", "1 second").collect()] == [("7", 2), ("3", 1)]
