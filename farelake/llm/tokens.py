@@ -34,8 +34,10 @@ def cut_points(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """First bytes of the pieces that can be encoded apart.
 
     A piece starts at a row's start, at a blank after a visible character, after a
-    newline, and at a punctuation mark after a Latin letter. Where the character before
-    can't be told from its last two bytes, the text isn't cut.
+    newline that follows a visible character, and at a punctuation mark after a Latin
+    letter. Where the character before can't be told from its last two bytes, the text
+    isn't cut. It isn't cut after longer white space either: tokenizers split off the last
+    character of white space only when a word follows.
     """
     if not len(data):
         return np.zeros(0, dtype=np.int64)
@@ -45,7 +47,9 @@ def cut_points(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     latin = (second == 0xC3) & _LATIN[last]
     visible = (last > 0x20) & (last < 0x7F) | latin
     cut = (data == 0x20) & visible
-    cut |= (last == 0x0A) & (data < 0x80) & ~_SPACE[data]
+    after_line = (last == 0x0A) & (data < 0x80) & ~_SPACE[data]
+    after_line[1:] &= visible[:-1]
+    cut |= after_line
     cut |= _MARK[data] & (_LETTER[last] | latin)
     return np.flatnonzero(cut | row_starts(data, bounds))
 

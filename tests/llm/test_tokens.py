@@ -27,6 +27,7 @@ def test_pieces_encode_as_whole_texts(name):
     rng = random.Random(5)
     letters = [" ", "  ", "\n", "\t", "a", "B", "'s", "'", ".", ",", "é", "́", " ", "　", "日", "Σ", "7", "<|endoftext|>", "×", "\x1c", "🙂"]
     texts = ["".join(rng.choices(letters, k=rng.randint(0, 30))) for _ in range(400)]
+    texts += ["One.\n\nTwo", "One.\nTwo", "é\nTwo", "\n\nTwo", *[f"One.{a}{b}Two" for a in (" ", "\t", "\r", "\u3000", "\n") for b in ("\n", "\n" * 2, "\n" * 3, "\n" * 8)]]
     ids, lengths = worker_encoder(tokenizer_file(name)).rows(pa.array(texts))
     found = np.split(ids, np.cumsum(lengths)[:-1])
     assert [f.tolist() for f in found] == [library_ids(name, t) for t in texts]
