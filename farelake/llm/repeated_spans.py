@@ -2,9 +2,11 @@
 
 Every run of several consecutive sentences is hashed and looked up among the runs of all
 documents. The first occurrence stays (lowest document id, then place); sentences that any
-other occurrence covers are cut out. A sentence ends at ``.``, ``!``, ``?`` or a newline. It is
-also cut after words picked by their hash, so that a passage pasted into the middle of
-a sentence still lines up with its source.
+other occurrence covers are cut out. A sentence ends at ``.``, ``!``, ``?`` or a newline. Where
+none comes for ``WINDOW`` words, it is also cut after the word with the smallest hash, so that
+a passage pasted into the middle of a sentence still lines up with its source. No sentence
+is longer than ``WINDOW`` words, so every repeated passage of more than 50 words holds a
+whole run, whatever surrounds it.
 """
 
 from __future__ import annotations
@@ -17,11 +19,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelake.llm.membership import bitmap, may_hold
-from farelake.llm.text import BLANK, mix, staging_dir, text_bytes, word_hashes
+from farelake.llm.text import BLANK, inside_rows, mix, staging_dir, text_bytes, word_hashes
 
 LEAST_SENTENCES = 3
 LEAST_WORDS = 25
-CUT_EVERY = 8
+WINDOW = 8
 _ENDS = np.zeros(256, dtype=bool)
 _ENDS[[ord(c) for c in ".!?"]] = True
 _STEP = 0x9E3779B97F4A7C15
@@ -34,6 +36,20 @@ def _powers(step: int, count: int) -> np.ndarray:
     return np.multiply.accumulate(powers)
 
 
+def smallest_in_window(values: np.ndarray, firsts: np.ndarray) -> np.ndarray:
+    """Which values, all above 0, are the smallest of any ``WINDOW`` consecutive ones of their row."""
+    if len(values) < WINDOW:
+        return np.zeros(len(values), dtype=bool)
+    # The smallest value of each window, then for each value the largest of those of its windows. The steps add up to WINDOW - 1.
+    least = values
+    for step in (1, 2, 4):
+        least = np.minimum(least[:-step], least[step:])
+    most = np.pad(np.where(inside_rows(firsts, WINDOW), least, np.uint64(0)), WINDOW - 1)
+    for step in (1, 2, 4):
+        most = np.maximum(most[:-step], most[step:])
+    return values == most
+
+
 def sentences(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Word hashes, the first word and first byte of each sentence, and the first sentence of each row."""
     words, starts, firsts = word_hashes(data, bounds)
@@ -42,11 +58,13 @@ def sentences(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndar
     # The last visible byte before each word, and whether a newline lies between.
     seen = np.maximum.accumulate(np.where(BLANK[data], 0, np.arange(len(data))))
     newlines = np.append(0, np.cumsum(data == 10))
-    new = np.ones(len(words), dtype=bool)
     before = seen[starts[1:] - 1]
-    new[1:] = _ENDS[data[before]] | (newlines[starts[1:]] > newlines[starts[:-1]]) | (words[:-1] % np.uint64(CUT_EVERY) == 0)
-    new[firsts[:-1][firsts[:-1] < len(words)]] = True
-    at = np.flatnonzero(new)
+    ends = np.ones(len(words), dtype=bool)
+    ends[:-1] = _ENDS[data[before]] | (newlines[starts[1:]] > newlines[starts[:-1]])
+    ends[firsts[1:][firsts[1:] > 0] - 1] = True
+    # A window that holds the end of a sentence needs no other cut.
+    ends |= smallest_in_window(np.where(ends, np.uint64(1), words | np.uint64(2)), firsts)
+    at = np.flatnonzero(np.append(True, ends[:-1]))
     return words, at, starts[at], np.searchsorted(at, firsts)
 
 

@@ -108,6 +108,23 @@ def test_repeated_passages_leave_once(spark, scratch, odd_docs, odd_texts):
     assert "w30" not in found[2].text and odd_texts[22][:200] in found[2].text and odd_texts[23][-200:] in found[2].text
 
 
+def test_short_passages_inside_sentences_leave_once(spark, scratch):
+    rng = np.random.default_rng(8)
+
+    def words(count: int) -> str:
+        return " ".join(f"w{i}" for i in rng.integers(0, 1 << 40, count))
+
+    passages = [words(51) for _ in range(300)]
+    rows = [(2 * i + k, f"{words(20)} {p} {words(20)}") for i, p in enumerate(passages) for k in (0, 1)]
+    path = f"{scratch}/short-passages"
+    spark.createDataFrame(rows, "doc_id long, text string").write.mode("overwrite").parquet(path)
+    found = {r.doc_id: r.text for r in repeated_spans.remove_repeated_spans(spark.read.parquet(path)).collect()}
+    for i, passage in enumerate(passages):
+        middle = passage.split()[8:33]
+        assert found[2 * i] == rows[2 * i][1]
+        assert not set(middle) & set(found[2 * i + 1].split())
+
+
 def test_forward_backward_equals_all_paths():
     rng = np.random.default_rng(2)
     emissions, transitions = rng.normal(size=(200, 3)), rng.normal(size=(3, 3))
