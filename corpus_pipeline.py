@@ -17,8 +17,8 @@ from farelake.llm.similar_documents import similar_documents
 from farelake.llm.text import staging_dir
 from farelake.llm.tokens import tokenizer_file
 
-# With four languages a text without any evidence scores 0.25; one that is half a quotation, about 0.5.
-LEAST_LANGUAGE_SCORE = 0.4
+# With four languages the words of a text without any evidence have a certainty of 0.25.
+LEAST_CERTAINTY = 0.4
 
 
 def _only(docs: DataFrame, kept: DataFrame) -> DataFrame:
@@ -34,9 +34,9 @@ def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def documents_in_a_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents whose words mostly belong to one of the languages found in the corpus."""
+    """Documents whose words clearly belong to languages found in the corpus, be it one or several."""
     found = identify_language(docs, learn_languages(docs))
-    return found.where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= LEAST_LANGUAGE_SCORE)).select(docs.columns)
+    return found.where((F.col("lang_pred") != UNKNOWN) & (F.col("certainty") >= LEAST_CERTAINTY)).select(docs.columns)
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

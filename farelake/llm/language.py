@@ -173,13 +173,16 @@ def fit(texts: list[str], labels: list[str], rounds: int = 12, rate: float = 0.1
     return LanguageModel(languages, weights.astype(np.float32), transitions, lexicon)
 
 
-def label_rows(column: pa.Array, model: LanguageModel) -> tuple[np.ndarray, np.ndarray]:
-    """For each text the number of the likeliest language and its mean probability over the words; -1 without words."""
+def label_rows(column: pa.Array, model: LanguageModel) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each text the number of the likeliest language, its mean probability over the words, and the mean of each word's highest.
+
+    Texts without words get -1 and zeros.
+    """
     data, bounds = text_bytes(column)
     hashes, starts, firsts = word_hashes(data, bounds, lower=True)
-    best, score = np.full(len(bounds) - 1, -1), np.zeros(len(bounds) - 1)
+    best, score, certainty = np.full(len(bounds) - 1, -1), np.zeros(len(bounds) - 1), np.zeros(len(bounds) - 1)
     if not len(hashes):
-        return best, score
+        return best, score, certainty
     codes, different = pd.factorize(hashes)
     sample = np.empty(len(different), dtype=np.int64)
     sample[codes[::-1]] = np.arange(len(codes))[::-1]
@@ -195,7 +198,9 @@ def label_rows(column: pa.Array, model: LanguageModel) -> tuple[np.ndarray, np.n
     filled = np.diff(firsts) > 0
     best[filled] = sums[filled].argmax(axis=1)
     score[filled] = np.minimum(1.0, sums[filled].max(axis=1) / 1e9 / np.diff(firsts)[filled])
-    return best, score
+    highest = segment_sums(np.rint(found.max(axis=1) * 1e9).astype(np.int64), firsts)
+    certainty[filled] = np.minimum(1.0, highest[filled] / 1e9 / np.diff(firsts)[filled])
+    return best, score, certainty
 
 
 def _labelled(batches: Iterable[pa.RecordBatch], model: LanguageModel) -> Iterator[pa.RecordBatch]:
@@ -203,23 +208,25 @@ def _labelled(batches: Iterable[pa.RecordBatch], model: LanguageModel) -> Iterat
     for batch in batches:
         for at in range(0, len(batch), 256):
             rows = batch.slice(at, 256)
-            best, score = label_rows(rows.column("_letters"), model)
+            best, score, certainty = label_rows(rows.column("_letters"), model)
             columns = {n: rows.column(n) for n in rows.schema.names if n != "_letters"}
-            yield pa.RecordBatch.from_pydict(columns | {"lang_pred": pa.array(names[best], pa.string()), "score": score})
+            yield pa.RecordBatch.from_pydict(columns | {"lang_pred": pa.array(names[best], pa.string()), "score": score, "certainty": certainty})
 
 
 def identify_language(docs: DataFrame, model: LanguageModel, text_column: str = "text") -> DataFrame:
-    """Every row with all its columns, ``lang_pred`` (a learned language) and ``score`` (0 to 1).
+    """Every row with all its columns, ``lang_pred`` (a learned language), ``score`` and ``certainty`` (0 to 1).
 
-    A null text, or one without any letter, gets ``und`` and 0. The whole text counts.
+    The score is the share of that language; the certainty tells how clear the words' own
+    languages are, so it is also high for a text in several languages. A null text, or one
+    without any letter, gets ``und`` and 0. The whole text counts.
     """
     spark = docs.sparkSession
     shared = spark.sparkContext.broadcast(model)
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema)
     letters = docs.withColumn("_letters", F.when(F.col(text_column).rlike(r"\p{L}"), F.col(text_column)))
     if not model.languages:
-        return docs.withColumns({"lang_pred": F.lit(UNKNOWN), "score": F.lit(0.0)})
-    return letters.mapInArrow(lambda batches: _labelled(batches, shared.value), f"{schema}, lang_pred string, score double")
+        return docs.withColumns({"lang_pred": F.lit(UNKNOWN), "score": F.lit(0.0), "certainty": F.lit(0.0)})
+    return letters.mapInArrow(lambda batches: _labelled(batches, shared.value), f"{schema}, lang_pred string, score double, certainty double")
 
 
 def held_out(id_column: str = "doc_id") -> Column:

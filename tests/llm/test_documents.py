@@ -8,6 +8,7 @@ from collections import defaultdict
 import numpy as np
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from farelake.llm import language, quality_rules, repeated_spans, shards, similar_documents
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -152,3 +153,14 @@ def test_language_of_held_out_documents(spark, sf01, odd_docs, no_docs):
     assert all(odd[i].lang_pred == "und" and odd[i].score == 0 for i in (0, 1, 2)) and odd[9].id == "own"
     assert language.identify_language(no_docs, model).count() == 0
     assert language.identify_language(odd_docs, language.learn_languages(no_docs)).where("lang_pred <> 'und'").count() == 0
+
+
+def test_documents_in_several_languages_stay(spark, sf01):
+    docs = spark.read.parquet(f"{sf01}/documents.parquet")
+    rows = docs.where("lang IS NOT NULL AND n_chars > 600").groupBy("lang").agg(F.min_by("text", "doc_id").alias("text")).orderBy("lang").collect()
+    mixed = " ".join(r.text[:600] for r in rows)
+    more = spark.createDataFrame([(-1, mixed)], "doc_id long, text string")
+    found = language.identify_language(more, language.learn_languages(docs)).first()
+    assert len(rows) > 2 and found.score < 0.4 < 0.8 < found.certainty
+    stored = docs.unionByName(more, allowMissingColumns=True)
+    assert corpus_pipeline.documents_in_a_language(spark, stored, sf01).where("doc_id = -1").count() == 1
