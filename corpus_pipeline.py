@@ -40,8 +40,9 @@ def documents_in_a_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of near copies."""
-    return _only(docs, similar_documents(docs).where("doc_id = component_id"))
+    """The document with the smallest id of each group of near copies, and all documents without an id."""
+    named = docs.where("doc_id IS NOT NULL")
+    return _only(named, similar_documents(named).where("doc_id = component_id")).unionByName(docs.where("doc_id IS NULL"))
 
 
 def documents_without_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
