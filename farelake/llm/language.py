@@ -238,12 +238,18 @@ def learn_languages(docs: DataFrame, per_language: int = PER_LANGUAGE, most_byte
     """Fit a model on labelled documents outside the held-out quarter.
 
     The fit takes at most ``per_language`` documents of each ``lang``, chosen by a hash of their
-    id, from those of at most ``most_bytes`` bytes; the bound keeps the fit on one machine.
+    id, first from those of at most ``most_bytes`` bytes. Of a longer document it takes a passage from
+    the middle that keeps this bound, so a language with only long documents is learned
+    too. The bounds keep the fit on one machine.
     """
-    usable = docs.where(~held_out() & F.col("lang").isNotNull() & F.col("text").isNotNull() & (F.octet_length("text") <= most_bytes))
-    rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id"))
-    chosen = usable.select("doc_id", "lang").withColumn("_rank", rank).where(F.col("_rank") <= per_language).select("doc_id")
-    rows = usable.join(F.broadcast(chosen.distinct()), "doc_id").select("doc_id", "text", "lang").collect()
+    fits = F.octet_length("text") <= most_bytes
+    # A character has at most four bytes.
+    size = most_bytes // 4
+    middle = F.substring("text", F.expr(f"int((char_length(text) - {size}) / 2) + 1"), F.lit(size))
+    usable = docs.where(~held_out() & F.col("lang").isNotNull() & F.col("text").isNotNull())
+    rank = F.row_number().over(Window.partitionBy("lang").orderBy("_long", F.xxhash64("doc_id"), "doc_id"))
+    chosen = usable.select("doc_id", "lang", (~fits).alias("_long")).withColumn("_rank", rank).where(F.col("_rank") <= per_language).select("doc_id")
+    rows = usable.join(F.broadcast(chosen.distinct()), "doc_id").select("doc_id", F.when(fits, F.col("text")).otherwise(middle).alias("text"), "lang").collect()
     rows.sort(key=lambda r: (r["doc_id"], r["text"]))
     return fit([r["text"] for r in rows], [r["lang"] for r in rows])
 

@@ -164,3 +164,9 @@ def test_documents_in_several_languages_stay(spark, sf01):
     assert len(rows) > 2 and found.score < 0.4 < 0.8 < found.certainty
     stored = docs.unionByName(more, allowMissingColumns=True)
     assert corpus_pipeline.documents_in_a_language(spark, stored, sf01).where("doc_id = -1").count() == 1
+
+
+def test_a_language_with_only_long_documents_is_learned(spark):
+    rows = [(i, "short words of one language " * 5, "one") for i in range(8)] + [(i, "ŝajna lingvo ĉiam longa " * 2000, "two") for i in range(8, 16)]
+    model = language.learn_languages(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    assert model.languages == ["one", "two"]
