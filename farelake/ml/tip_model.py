@@ -13,6 +13,9 @@ from __future__ import annotations
 import json
 import math
 import random
+import time
+import uuid
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
@@ -336,41 +339,54 @@ def _folder(spark: SparkSession, data_dir: str, name: str) -> str:
     return stream_folder(spark, f"tip_model_{name}", f"{data_dir}/yellow_trips.parquet")
 
 
-def prepared_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Training rows with their split flag, written once per input and read back."""
-    from farelake.sources.tables import read_trips
-
-    path = _folder(spark, data_dir, "rows")
+def _newest(spark: SparkSession, folder: str) -> str | None:
+    """Path of the last whole version saved in ``folder``, if any."""
     try:
-        return spark.read.parquet(path)
+        last = spark.read.parquet(f"{folder}/versions").orderBy(F.desc("saved_at"), "name").first()
     except AnalysisException:
+        return None
+    return f"{folder}/{last['name']}"
+
+
+def _save_version(spark: SparkSession, folder: str, save: Callable[[str], None]) -> str:
+    """Save a new version beside the earlier ones, which others may still read, and list it once it is whole."""
+    name = uuid.uuid4().hex
+    save(f"{folder}/{name}")
+    spark.createDataFrame([(name, time.time_ns())], "name string, saved_at long").coalesce(1).write.mode("append").parquet(f"{folder}/versions")
+    return f"{folder}/{name}"
+
+
+def prepared_rows(spark: SparkSession, data_dir: str, again: bool = False) -> DataFrame:
+    """Training rows with their split flag, written once per input, or ``again``, and read back."""
+    from farelake.sources.tables import read_trips
+
+    folder = _folder(spark, data_dir, "rows")
+    path = None if again else _newest(spark, folder)
+    if path is None:
         rows = with_split(training_rows(tip_features(read_trips(spark, data_dir, "yellow"))))
-        rows.write.mode("overwrite").parquet(path)
-        return spark.read.parquet(path)
+        path = _save_version(spark, folder, rows.write.parquet)
+    return spark.read.parquet(path)
 
 
 _loaded: dict[str, PipelineModel] = {}
 
 
-def trained_model(spark: SparkSession, data_dir: str) -> PipelineModel:
-    """The model fitted on the input's training rows, fitted once and saved.
+def trained_model(spark: SparkSession, data_dir: str, again: bool = False) -> PipelineModel:
+    """The model fitted on the input's training rows, fitted once, or ``again``, and saved.
 
     Within one application the saved model is loaded once and then reused. The folder's
-    name follows the input, so replaced trips get a new model; a marker tells that a saved
-    model is whole.
+    name follows the input, so replaced trips get a new model.
     """
-    path = _folder(spark, data_dir, "model")
-    if path in _loaded:
-        return _loaded[path]
-    try:
-        spark.read.parquet(f"{path}/saved")
-    except AnalysisException:
+    folder = _folder(spark, data_dir, "model")
+    if folder in _loaded and not again:
+        return _loaded[folder]
+    path = None if again else _newest(spark, folder)
+    if path is None:
         model = fit(prepared_rows(spark, data_dir))
-        model.write().overwrite().save(f"{path}/model")
-        spark.range(1).write.mode("overwrite").parquet(f"{path}/saved")
+        _save_version(spark, folder, model.save)
     else:
-        model = PipelineModel.load(f"{path}/model")
-    _loaded[path] = model
+        model = PipelineModel.load(path)
+    _loaded[folder] = model
     return model
 
 
@@ -382,9 +398,9 @@ def tip_features_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def train_tip_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit the tip model, save it, and report rows fitted, rows held out and held-out R²."""
-    rows = prepared_rows(spark, data_dir)
-    model = trained_model(spark, data_dir)
+    """Prepare the rows and fit the tip model anew, save both, and report rows fitted, rows held out and held-out R²."""
+    rows = prepared_rows(spark, data_dir, again=True)
+    model = trained_model(spark, data_dir, again=True)
     counts = rows.agg(F.count_if("is_fit").alias("rows_fit"), F.count_if(~F.col("is_fit")).alias("rows_held_out")).first()
     score = r2(predict(model, rows.where(~F.col("is_fit"))))
     return spark.createDataFrame(

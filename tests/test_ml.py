@@ -179,3 +179,13 @@ def test_scoring_as_a_stream_equals_the_batch(spark, sf01, scratch):
     want = sorted(tuple(r) for r in batch.collect())
     assert len(got) == len(want)
     assert all(a[:2] == b[:2] and a[2] == pytest.approx(b[2], rel=1e-12) for a, b in zip(got, want))
+
+
+def test_training_always_fits_and_applying_reuses(spark, sf001):
+    first = T.trained_model(spark, sf001)
+    assert T.trained_model(spark, sf001) is first
+    T.train_tip_model(spark, sf001)
+    again = T.trained_model(spark, sf001)
+    assert again.uid != first.uid
+    T._loaded.clear()
+    assert T.trained_model(spark, sf001).uid == again.uid
