@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 MARKERS = ("<P>", "<S>", "<M>")
 SLICE_BYTES = 1 << 20
 # One unit in UTF-8: letters A-Z, another ASCII character, or a longer character with all its bytes.
-_UNIT = rb"([A-Za-z]+|[\x00-\x7f]|[\xc0-\xff][\x80-\xbf]*)"
+_UNIT = rb"[A-Za-z]+|[\x00-\x7f]|[\xc0-\xff][\x80-\xbf]*"
 # A byte that UTF-8 never uses.
 _END = b"\xff"
 _SCHEMA = "doc_id long, n long, form string, prefix_chars long, middle_chars long, output string"
@@ -27,7 +27,7 @@ _SCHEMA = "doc_id long, n long, form string, prefix_chars long, middle_chars lon
 
 def split_units(texts: pa.Array) -> pa.ListArray:
     """The units of each text, and an empty one behind the last."""
-    marked = pc.replace_substring_regex(texts.cast(pa.large_binary()), pattern=_UNIT, replacement=rb"\1" + _END)
+    marked = pc.replace_substring_regex(texts.cast(pa.large_binary()), pattern=_UNIT, replacement=rb"\0" + _END)
     return pc.split_pattern(marked, pattern=_END)
 
 
