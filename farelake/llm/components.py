@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farelake.llm.text import staging_dir
+from farelake.llm.text import discard, staging_dir
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -30,5 +30,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         found = found.join(jump, "component").select("node", F.least("component", "next").alias("component"), "was")
         step += 1
         found.write.parquet(f"{path}/{step}")
+        discard(spark, f"{path}/{step - 1}")
         if spark.read.parquet(f"{path}/{step}").where("component < was").isEmpty():
+            discard(spark, f"{path}/edges")
             return spark.read.parquet(f"{path}/{step}").select("node", "component")

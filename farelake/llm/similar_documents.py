@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from farelake.llm.components import connected_components
 from farelake.llm.membership import bitmap, may_hold
-from farelake.llm.text import inside_rows, mix, staging_dir, text_bytes, window_hashes, word_hashes
+from farelake.llm.text import discard, inside_rows, mix, staging_dir, text_bytes, window_hashes, word_hashes
 
 SHINGLE_WORDS = 5
 PERCENT = 80
@@ -93,19 +93,22 @@ def prefixes(row: np.ndarray, token: np.ndarray, rows: int, frequent: np.ndarray
     return sizes, share, row[kept], token[kept]
 
 
+def set_ids(token: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """An id for each row's set of shingles; it is the same for every text with that set."""
+    marks = np.zeros(len(token) + 1, dtype=np.uint64)
+    np.cumsum(mix(token + np.uint64(11)), out=marks[1:])
+    ends = np.cumsum(sizes)
+    return mix(marks[ends] - marks[ends - sizes] + sizes.astype(np.uint64)).view(np.int64)
+
+
 def _prefix_rows(batches: Iterable[pa.RecordBatch], frequent: np.ndarray, counts: np.ndarray) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for at in range(0, len(batch), 512):
             part = batch.slice(at, 512)
             row, token = shingles(part.column(1))
-            marks = np.zeros(len(token) + 1, dtype=np.uint64)
-            np.cumsum(mix(token + np.uint64(11)), out=marks[1:])
             sizes, share, rows, tokens = prefixes(row, token, len(part), frequent, counts)
-            ends = np.cumsum(sizes)
-            # A set's id is the same for every text with that set.
-            sets = mix(marks[ends] - marks[ends - sizes] + sizes.astype(np.uint64))
             bounds = np.searchsorted(rows, np.arange(len(part) + 1)).astype(np.int32)
-            columns = {"doc_id": part.column(0), "set_id": sets.view(np.int64), "n_shingles": sizes, "share": share.astype(np.int32)}
+            columns = {"doc_id": part.column(0), "set_id": set_ids(token, sizes), "n_shingles": sizes, "share": share.astype(np.int32)}
             yield pa.RecordBatch.from_pydict(columns | {"tokens": pa.ListArray.from_arrays(bounds, pa.array(tokens.view(np.int64)))})
 
 
@@ -122,46 +125,54 @@ def _shared_tokens(batches: Iterable[pa.RecordBatch], filled: np.ndarray) -> Ite
         yield pa.RecordBatch.from_pydict({"token": tokens[kept], "place": place[kept]} | {n: batch.column(n).take(own) for n in ("set_id", "n_shingles", "share")})
 
 
-def _whole_sets(batches: Iterable[pa.RecordBatch], filled: np.ndarray) -> Iterator[pa.RecordBatch]:
+def _wanted_texts(batches: Iterable[pa.RecordBatch], filled: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """The texts whose ids may be wanted, under the ids of their sets."""
     for batch in batches:
-        ids = batch.column(0)
-        wanted = np.flatnonzero(may_hold(filled, mix(ids.fill_null(0).to_numpy(zero_copy_only=False).astype(np.int64).view(np.uint64))))
+        ids = batch.column(0).fill_null(0).to_numpy(zero_copy_only=False).astype(np.int64)
+        wanted = np.flatnonzero(may_hold(filled, mix(ids.view(np.uint64))))
         for at in range(0, len(wanted), 256):
-            own = pa.array(wanted[at : at + 256])
-            row, token = shingles(batch.column(1).take(own))
-            ends = np.searchsorted(row, np.arange(len(own) + 1)).tolist()
-            sets = [token[a:b].tobytes() for a, b in zip(ends, ends[1:])]
-            yield pa.RecordBatch.from_pydict({"own_id": ids.take(own), "tokens": pa.array(sets, pa.binary())})
+            own = batch.column(1).take(pa.array(wanted[at : at + 256]))
+            row, token = shingles(own)
+            yield pa.RecordBatch.from_pydict({"set_id": set_ids(token, np.bincount(row, minlength=len(own))), "text": own})
+
+
+def similar_texts(one: pa.Array, two: pa.Array) -> np.ndarray:
+    """For each row, whether the sets of shingles of its two texts are similar enough."""
+    (row_a, token_a), (row_b, token_b) = shingles(one), shingles(two)
+    row, token = np.concatenate([row_a, row_b]), np.concatenate([token_a, token_b])
+    order = np.lexsort((token, row))
+    row, token = row[order], token[order]
+    both = (row[1:] == row[:-1]) & (token[1:] == token[:-1])
+    common = np.bincount(row[1:][both], minlength=len(one))
+    return 100 * common >= PERCENT * (np.bincount(row, minlength=len(one)) - common)
 
 
 def _similar(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        kept = []
-        for one, two in zip(batch.column("one"), batch.column("two")):
-            one, two = (np.frombuffer(x.as_buffer(), dtype=np.uint64) for x in (one, two))
-            common = len(np.intersect1d(one, two, assume_unique=True))
-            kept.append(100 * common >= PERCENT * (len(one) + len(two) - common))
-        kept = pa.array(kept, pa.bool_())
-        yield pa.RecordBatch.from_pydict({n: batch.column(n).filter(kept) for n in ("a", "b")})
+        for at in range(0, len(batch), 256):
+            part = batch.slice(at, 256)
+            kept = pa.array(similar_texts(part.column("one"), part.column("two")))
+            yield pa.RecordBatch.from_pydict({n: part.column(n).filter(kept) for n in ("a", "b")})
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, texts: DataFrame, name: str) -> DataFrame:
-    """The pairs of set ids whose whole sets are similar enough."""
+    """The pairs of set ids whose whole sets are similar enough.
+
+    Texts travel, not their shingles: they compress, and a set of hashes is several times larger.
+    """
     spark = pairs.sparkSession
     path = staging_dir(spark, name)
     pairs.write.parquet(f"{path}/pairs")
     pairs = spark.read.parquet(f"{path}/pairs")
     wanted = pairs.select(F.col("a").alias("set_id")).union(pairs.select("b")).distinct()
-    wanted = wanted.join(sets, "set_id").select("set_id", "own_id", F.col("own_id").alias("key"))
-    wanted.write.parquet(f"{path}/wanted")
-    wanted = spark.read.parquet(f"{path}/wanted")
+    wanted = wanted.join(sets, "set_id").select(F.col("own_id").alias("key"))
     filled = spark.sparkContext.broadcast(bitmap(wanted.mapInArrow(_mixed, "key long"), "key"))
-    whole = texts.mapInArrow(lambda batches: _whole_sets(batches, filled.value), "own_id long, tokens binary")
-    # Rows that repeat an id may hold other texts; the set's id tells which one is meant.
-    whole = whole.join(wanted.select("set_id", "own_id"), "own_id").select("set_id", "tokens")
-    joined = pairs.join(whole.select(F.col("set_id").alias("a"), F.col("tokens").alias("one")), "a")
-    joined = joined.join(whole.select(F.col("set_id").alias("b"), F.col("tokens").alias("two")), "b")
+    # A few texts that nobody asked for come through too, so copies of one set are dropped here.
+    whole = texts.mapInArrow(lambda batches: _wanted_texts(batches, filled.value), "set_id long, text string").dropDuplicates(["set_id"])
+    joined = pairs.join(whole.select(F.col("set_id").alias("a"), F.col("text").alias("one")), "a")
+    joined = joined.join(whole.select(F.col("set_id").alias("b"), F.col("text").alias("two")), "b")
     joined.mapInArrow(_similar, "a long, b long").write.parquet(f"{path}/links")
+    discard(spark, f"{path}/pairs")
     return spark.read.parquet(f"{path}/links")
 
 
@@ -246,6 +257,8 @@ def similar_documents(docs: DataFrame, id_column: str = "doc_id", text_column: s
     other.write.parquet(f"{path}/other")
     pairs = _pairs_that_share(spark.read.parquet(f"{path}/other"), rows, sets)
     links = links.unionByName(_verified(pairs, sets, texts, "other-sets"))
+    for done in ("shared", "other"):
+        discard(spark, f"{path}/{done}")
 
     found = connected_components(links)
     labelled = rows.join(found, rows["set_id"] == found["node"], "left").select("doc_id", "n_shingles", F.coalesce("component", "set_id").alias("part"))

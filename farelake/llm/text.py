@@ -33,6 +33,12 @@ def staging_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_root(spark)}/farelake/llm/{name}-{uuid.uuid4().hex}"
 
 
+def discard(spark: SparkSession, path: str) -> None:
+    """Remove staged rows of this run that nothing will read again."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The UTF-8 bytes of a text column end to end, and where each row starts (and the end).
 
