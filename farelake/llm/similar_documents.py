@@ -16,7 +16,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelake.llm.components import connected_components
@@ -26,8 +26,10 @@ from farelake.llm.text import discard, inside_rows, mix, staging_dir, text_bytes
 SHINGLE_WORDS = 5
 PERCENT = 80
 FREQUENT_TOKENS = 200_000
-MOST_SHARED = 4
+MOST_SHARED = 8
 COMPARE_COST = 8.0
+# What a token outside the table of frequent ones is taken to add to the candidates of its document.
+RARE_COUNT = 0.05
 
 
 def shingles(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -80,7 +82,7 @@ def prefixes(row: np.ndarray, token: np.ndarray, rows: int, frequent: np.ndarray
     sizes = np.bincount(row, minlength=rows)
     firsts = np.cumsum(sizes) - sizes
     least = -(-PERCENT * sizes // 100)
-    sums = np.append(0, np.cumsum(weight))
+    sums = np.append(0, np.cumsum(weight + RARE_COUNT))
     share, cost = np.minimum(1, sizes), np.full(rows, np.inf)
     for k in range(1, MOST_SHARED + 1):
         length = np.minimum(sizes - least + k, sizes)
@@ -181,6 +183,13 @@ def _mixed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_pydict({"key": mix(batch.column("key").to_numpy().view(np.uint64)).view(np.int64)})
 
 
+def _enough_left() -> Column:
+    """Whether two sets that share a token still hold, from there on, all that they need in common."""
+    needed = PERCENT * (F.col("n_shingles_a") + F.col("n_shingles_b"))
+    left = [(100 + PERCENT) * (F.col(f"n_shingles_{k}") - F.col(f"place_{k}")) >= needed for k in "ab"]
+    return left[0] & left[1]
+
+
 def _pairs_that_fit(shared: DataFrame) -> DataFrame:
     """Pairs ``a``, ``b`` of sets from different parts with a common token early enough in both.
 
@@ -191,8 +200,7 @@ def _pairs_that_fit(shared: DataFrame) -> DataFrame:
     small = small.where((100 + PERCENT) * (F.col("n_shingles_a") - F.col("place_a")) >= 2 * PERCENT * F.col("n_shingles_a"))
     large = large.where(100 * (F.col("n_shingles_b") - F.col("place_b")) >= PERCENT * F.col("n_shingles_b"))
     ordered = F.struct("n_shingles_a", "part_a") < F.struct("n_shingles_b", "part_b")
-    enough = [(100 + PERCENT) * (F.col(f"n_shingles_{k}") - F.col(f"place_{k}")) >= PERCENT * (F.col("n_shingles_a") + F.col("n_shingles_b")) for k in "ab"]
-    found = small.join(large, "token").where(ordered & (F.col("part_a") != F.col("part_b")) & enough[0] & enough[1])
+    found = small.join(large, "token").where(ordered & (F.col("part_a") != F.col("part_b")) & _enough_left())
     return found.select(F.col("set_id_a").alias("a"), F.col("set_id_b").alias("b")).distinct()
 
 
@@ -243,10 +251,13 @@ def similar_documents(docs: DataFrame, id_column: str = "doc_id", text_column: s
     # One comparison for each set: with the most typical set among those that share its tokens.
     # Rare tokens come first in a prefix, so the source of many variants shares more of its own than they do.
     typical = shared.groupBy("set_id").agg((F.count("*") / F.max("n_shingles")).alias("typical"))
-    leaders = shared.join(typical, "set_id").groupBy("token").agg(F.max(F.struct("typical", "set_id")).alias("leader"))
-    leaders = leaders.select("token", F.col("leader.set_id").alias("b"))
-    near = shared.join(leaders, "token").where("set_id <> b").groupBy(F.col("set_id").alias("a"), "b").count()
-    nearest = near.groupBy("a").agg(F.max_by("b", F.struct("count", "b")).alias("b"))
+    own = ("set_id", "n_shingles", "place")
+    leaders = shared.join(typical, "set_id").groupBy("token").agg(F.max(F.struct("typical", *own)).alias("leader"))
+    leaders = leaders.select("token", *[F.col(f"leader.{c}").alias(f"{c}_b") for c in own])
+    met = shared.select("token", *[F.col(c).alias(f"{c}_a") for c in own]).join(leaders, "token").where(F.col("set_id_a") != F.col("set_id_b"))
+    near = met.where(_enough_left()).groupBy(F.col("set_id_a").alias("a"), F.col("set_id_b").alias("b")).agg(F.count("*").alias("n"))
+    near.groupBy("a").agg(F.max_by("b", F.struct("n", "b")).alias("b")).write.parquet(f"{path}/nearest")
+    nearest = _pairs_that_share(spark.read.parquet(f"{path}/nearest"), rows, sets)
     links = _verified(nearest, sets, texts, "nearest-sets")
     groups = connected_components(links)
 
@@ -257,7 +268,7 @@ def similar_documents(docs: DataFrame, id_column: str = "doc_id", text_column: s
     other.write.parquet(f"{path}/other")
     pairs = _pairs_that_share(spark.read.parquet(f"{path}/other"), rows, sets)
     links = links.unionByName(_verified(pairs, sets, texts, "other-sets"))
-    for done in ("shared", "other"):
+    for done in ("shared", "nearest", "other"):
         discard(spark, f"{path}/{done}")
 
     found = connected_components(links)
