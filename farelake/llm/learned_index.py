@@ -231,7 +231,10 @@ def near_products(
             router = learn_router(_matrix(pa.Table.from_batches(parts)["vector"].combine_chunks()), k, recall=recall)
             yield pa.RecordBatch.from_pydict({"weights": [router.weights.ravel()], "biases": [router.biases], "visits": pa.array([router.visits], pa.int32())})
 
-    sample = rows.orderBy(F.xxhash64("id"), "id").limit(SAMPLE_ROWS)
+    # The rows with the smallest hashes; a first cut leaves tasks few rows to sort and send.
+    share = min(1.0, 2 * SAMPLE_ROWS / max(1, rows.count()))
+    cut = F.lit(int(share * ((1 << 64) - 1)) - (1 << 63))
+    sample = rows.where(F.xxhash64("id") <= cut).orderBy(F.xxhash64("id"), "id").limit(SAMPLE_ROWS)
     found = sample.mapInArrow(learned, "weights array<double>, biases array<double>, visits int").collect()
     if not found:
         return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
