@@ -233,7 +233,7 @@ def near_products(
 
     # The rows with the smallest hashes; a first cut leaves tasks few rows to sort and send.
     share = min(1.0, 2 * SAMPLE_ROWS / max(1, rows.count()))
-    cut = F.lit(int(share * ((1 << 64) - 1)) - (1 << 63))
+    cut = F.lit(min((1 << 63) - 1, int(share * (1 << 64)) - (1 << 63)))
     sample = rows.where(F.xxhash64("id") <= cut).orderBy(F.xxhash64("id"), "id").limit(SAMPLE_ROWS)
     found = sample.mapInArrow(learned, "weights array<double>, biases array<double>, visits int").collect()
     if not found:
