@@ -9,13 +9,15 @@ groups of other keys.
 
 from __future__ import annotations
 
+import time
 import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farelake.session import warehouse_database, work_dir
+from farelake.session import shared_root, warehouse_database, work_dir
+from farelake.sources import versions
 
 
 def qualified(spark: SparkSession, name: str, database: str | None = None) -> str:
@@ -28,17 +30,41 @@ def _version_dir(spark: SparkSession, full_name: str) -> str:
     return work_dir(spark, "tables", full_name.replace("`", ""), uuid.uuid4().hex)
 
 
-# Folders that this process wrote for each table, oldest first.
-_versions: dict[str, list[str]] = {}
+# Folders that this process wrote; it removes no others.
+_written: set[str] = set()
 
 
-def _keep_two_versions(spark: SparkSession, full_name: str, location: str) -> None:
-    """Note a table's new folder and remove what this process wrote before the previous one."""
-    written = _versions.setdefault(full_name, [])
-    written.append(location)
-    while len(written) > 2:
-        old = spark._jvm.org.apache.hadoop.fs.Path(written.pop(0))
-        old.getFileSystem(spark._jsc.hadoopConfiguration()).delete(old, True)
+def _version_list(spark: SparkSession, full_name: str) -> str:
+    return f"{shared_root(spark)}/farelake/table_versions/{full_name.replace('`', '')}"
+
+
+def _note_version(spark: SparkSession, full_name: str, location: str) -> None:
+    _written.add(location)
+    entry = {"location": location, "written": time.time()}
+    versions.publish(spark, _version_list(spark, full_name), lambda known: {"versions": [*known.get("versions", []), entry]})
+
+
+def replaced_versions(spark: SparkSession, name: str, keep_seconds: float, database: str | None = None) -> list[str]:
+    """Folders of a table that a newer version replaced more than ``keep_seconds`` ago, whichever application wrote them."""
+    known = versions.latest(spark, _version_list(spark, qualified(spark, name, database)))[1].get("versions", [])
+    return [old["location"] for old, new in zip(known, known[1:]) if new["written"] <= time.time() - keep_seconds]
+
+
+def remove_replaced_versions(spark: SparkSession, name: str, keep_seconds: float, database: str | None = None) -> list[str]:
+    """Remove a table's replaced versions of that age; readers of younger ones are not disturbed.
+
+    Only folders that this process wrote are removed. The others are returned, for whoever
+    looks after the storage to remove.
+    """
+    old = set(replaced_versions(spark, name, keep_seconds, database))
+    own = old & _written
+    for location in own:
+        versions.remove_folder(spark, location)
+    if own:
+        listed = _version_list(spark, qualified(spark, name, database))
+        versions.publish(spark, listed, lambda known: {"versions": [v for v in known["versions"] if v["location"] not in own]})
+        _written.difference_update(own)
+    return sorted(old - own)
 
 
 def write_table(
@@ -52,9 +78,9 @@ def write_table(
     """Write ``df`` as a catalog table and return the table.
 
     ``overwrite`` writes the rows to a new folder first and then points the table
-    at it, so a reader still holding the previous version keeps reading a complete
-    snapshot, and a failed write leaves the old table in place. Of the versions that
-    this process wrote, the current one and the one before it stay. ``append`` adds files to the current folder.
+    at it, so a reader still holding an earlier version keeps reading a complete
+    snapshot, and a failed write leaves the old table in place. Earlier versions stay until
+    ``remove_replaced_versions`` is called. ``append`` adds files to the current folder.
     """
     spark = df.sparkSession
     full = qualified(spark, name, database)
@@ -75,7 +101,7 @@ def write_table(
     spark.sql(f"CREATE TABLE {full} ({columns}) USING {fmt}{parts} LOCATION '{location}'")
     if partition_by:
         spark.catalog.recoverPartitions(full)
-    _keep_two_versions(spark, full, location)
+    _note_version(spark, full, location)
     return spark.table(full)
 
 

@@ -42,8 +42,8 @@ def read_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return schemas.conform(read_table(spark, data_dir, "topic_messages"), schemas.ENVELOPE)
 
 
-def read_landed_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    return schemas.conform(read_table(spark, data_dir, "landed_files"), schemas.LANDED_FILES)
+def read_landed_files(spark: SparkSession, data_dir: str, name: str = "landed_files") -> DataFrame:
+    return schemas.conform(read_table(spark, data_dir, name), schemas.LANDED_FILES)
 
 
 def read_score_requests(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -175,10 +175,10 @@ def test_backfill_counts_and_rerun(spark, sf01, landed, scratch):
         loaded, rejected = want.get(key, (0, 0))
         want[key] = (loaded + sum(r[2] for r in rows), rejected + sum(not r[2] for r in rows))
     assert first == sorted((*k, *v) for k, v in want.items())
-    lake_rows = spark.read.parquet(f"{lake}/service=green").count()
+    lake_rows = ingest.read_lake(spark, lake, "green").count()
     second = sorted(tuple(r) for r in ingest.backfill_lake(files, lake).collect())
     assert second == first
-    assert spark.read.parquet(f"{lake}/service=green").count() == lake_rows
+    assert ingest.read_lake(spark, lake, "green").count() == lake_rows
     assert lake_rows == sum(v[0] for k, v in want.items() if k[0] == "green")
 
 
@@ -186,6 +186,77 @@ def _gz(text: bytes) -> bytes:
     return gzip.compress(text)
 
 
+def _landed(spark, bodies: dict[str, bytes]):
+    rows = [(p, dt.datetime(2024, 1, 1 + i), len(b), bytearray(b)) for i, (p, b) in enumerate(bodies.items())]
+    return spark.createDataFrame(rows, schemas.LANDED_FILES)
+
+
+def _fhv(*bases: str) -> bytes:
+    """A made-up landed file with one trip for each base."""
+    header = ",".join(f.name for f in schemas.FHV.fields)
+    return _gz("\n".join([header, *[f"{b},2019-01-01 00:00:01,2019-01-01 00:10:00,1,2,," for b in bases]]).encode())
+
+
+def test_unreadable_delivery_leaves_its_month_alone(spark, scratch):
+    from farelake.sources import lake as L
+
+    lake = f"{scratch}/lake-redelivered"
+    name = "landing/{}/fhv/fhv_tripdata_2019-0{}.csv.gz".format
+
+    def bases() -> list[tuple]:
+        return sorted((r.month, r.dispatching_base_num) for r in ingest.read_lake(spark, lake, "fhv").collect())
+
+    ingest.backfill_lake(_landed(spark, {name("a", 1): _fhv("B1", "B2"), name("a", 2): _fhv("B3", "cut,short")}), lake)
+    assert bases() == [(1, "B1"), (1, "B2"), (2, "B3")]
+    assert [r.line_number for r in L.read_rejected(spark, lake, "fhv").collect()] == [3]
+    before = ingest.read_lake(spark, lake, "fhv")
+    # One month comes truncated, the other with another trip and no bad line.
+    loaded = ingest.backfill_lake(_landed(spark, {name("b", 1): _fhv("B9")[:-12], name("b", 2): _fhv("B4")}), lake)
+    assert [tuple(r) for r in loaded.collect()] == [("fhv", 2019, 2, 1, 0)]
+    assert bases() == [(1, "B1"), (1, "B2"), (2, "B4")]
+    assert L.read_rejected(spark, lake, "fhv").count() == 0
+    assert [r.path for r in spark.read.parquet(f"{lake}/_skipped").collect()] == [name("b", 1)]
+    # A reader that began before the load still finds the files it knew.
+    assert before.count() == 3
+    # A readable file without any accepted line empties its month.
+    ingest.backfill_lake(_landed(spark, {name("c", 2): _fhv()}), lake)
+    assert bases() == [(1, "B1"), (1, "B2")]
+
+
+def test_lists_of_two_writers_keep_both_changes(spark, scratch):
+    from farelake.sources import versions
+
+    folder = f"{scratch}/lists"
+    assert versions.latest(spark, folder) == (0, {})
+    calls = []
+
+    def first(known: dict) -> dict:
+        # Another writer publishes while this one makes its list.
+        if not calls:
+            calls.append(versions.publish(spark, folder, lambda k: k | {"other": 1}))
+        return known | {"own": 2}
+
+    assert versions.publish(spark, folder, first) == 2 and calls == [1]
+    assert versions.latest(spark, folder) == (2, {"other": 1, "own": 2})
+
+
+def test_high_volume_files_replace_earlier_deliveries(spark, sf01):
+    landed = pq.read_table(table_path(sf01, "landed_hvfhv_files")).to_pylist()
+    newest: dict[str, tuple] = {}
+    for f in landed:
+        status, lines = py_lines(f["content"])
+        if status == "ok":
+            name = f["path"].rsplit("/", 1)[-1]
+            newest[name] = max(newest.get(name, ()), (f["modification_time"], f["path"], lines))
+    want = []
+    for name, (_, path, lines) in newest.items():
+        year, month = re.search(r"(\d{4})-(\d{2})", name).groups()
+        want += [(name, r[1], *r[3:], int(year), int(month)) for r in py_typed(path, lines, schemas.HVFHV) if r[2]]
+    assert sorted(map(tuple, ingest.hvfhv_lake_refresh(spark, sf01).collect()), key=repr) == sorted(want, key=repr)
+    chosen = ingest.hvfhv_lake_refresh(spark, sf01, years=[2021], months=[2, 3])
+    assert sorted(map(tuple, chosen.collect()), key=repr) == sorted((r for r in want if r[-1] in (2, 3)), key=repr)
+
+
 def test_edge_cases_on_built_files(spark):
     header = ",".join(f.name for f in schemas.FHV.fields).encode()
     swapped = b"pickup_datetime,dispatching_base_num,dropOff_datetime,PUlocationID,DOlocationID,SR_Flag,Affiliated_base_number"

@@ -128,7 +128,20 @@ def test_parquet_sink_codec(spark, sf01, scratch):
     assert df.count() == read_trips(spark, sf01, "green").count()
 
 
-def test_rebuilds_keep_two_versions(spark):
+def test_replaced_versions_go_by_age_and_only_when_asked(spark):
+    from farelake.sources import versions
+
+    def folders() -> int:
+        return len(glob.glob(f"{work_dir(spark, 'tables')}/*rebuilt_often/*"))
+
     readers = [catalog.write_table(spark.range(n), "rebuilt_often") for n in range(1, 6)]
-    assert len(glob.glob(f"{work_dir(spark, 'tables')}/*rebuilt_often/*")) == 2
-    assert [r.count() for r in readers[-2:]] == [4, 5]
+    assert [r.count() for r in readers] == [1, 2, 3, 4, 5]
+    assert catalog.remove_replaced_versions(spark, "rebuilt_often", keep_seconds=3600) == [] and folders() == 5
+    # A copy that another application left, made up for the test: it is found but not removed.
+    other = f"{work_dir(spark, 'elsewhere')}/rebuilt_often"
+    spark.range(1).write.mode("overwrite").parquet(other)
+    left = {"location": other, "written": 0}
+    versions.publish(spark, catalog._version_list(spark, "farelake.rebuilt_often"), lambda known: {"versions": [left, *known["versions"]]})
+    assert catalog.remove_replaced_versions(spark, "rebuilt_often", keep_seconds=0) == [other]
+    assert folders() == 1 and spark.read.parquet(other).count() == 1
+    assert readers[-1].count() == 5 and spark.table("farelake.rebuilt_often").count() == 5
