@@ -2,8 +2,8 @@
 
 Each streaming job reads the topic from the earliest offset, runs until the
 available messages are processed, and commits its progress to its own checkpoint:
-run again, it continues from there. Aggregates are written per micro-batch and
-the result is the latest row per key; stateless streams go to a file sink, which
+run again, it continues from there. Each micro-batch of an aggregate merges into a snapshot
+with the current row of every key; stateless streams go to a file sink, which
 writes each message exactly once. The functions that take ``messages`` run over any
 source, such as ``topics.kafka_source``, and those that take a ``sink`` write to any.
 """
@@ -100,8 +100,8 @@ def count_rides(messages: DataFrame, folder: str) -> DataFrame:
     keyed = rides.decode_json_rides(messages).select(
         "valid", F.when(F.col("valid"), F.col("vendor_id")).alias("vendor_id")
     ).groupBy("valid", "vendor_id").agg(F.count(F.lit(1)).alias("count"))
-    topics.run_available(lambda: topics.keyed_updates_sink(keyed, f"{folder}/updates", f"{folder}/checkpoint"))
-    return topics.latest_per_key(messages.sparkSession.read.parquet(f"{folder}/updates"), ["valid", "vendor_id"])
+    topics.run_available(lambda: topics.snapshot_sink(keyed, f"{folder}/counts", f"{folder}/checkpoint", ["valid", "vendor_id"]))
+    return topics.read_snapshot(keyed, f"{folder}/counts")
 
 
 def ride_stream_vendor_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,9 +116,9 @@ def ride_stream_vendor_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def count_rides_by_minute(messages: DataFrame, folder: str, expires: str | None = None) -> DataFrame:
     """Valid JSON rides per vendor and minute of message time, over all runs with this folder."""
     counts = rides.windowed_vendor_counts(rides.decode_json_rides(messages), "1 minute", expires)
-    topics.run_available(lambda: topics.keyed_updates_sink(counts, f"{folder}/updates", f"{folder}/checkpoint"))
-    latest = topics.latest_per_key(messages.sparkSession.read.parquet(f"{folder}/updates"), ["window_start", "vendor_id"])
-    return latest.select("window_start", "window_end", "vendor_id", "count")
+    keys = ["window_start", "window_end", "vendor_id"]
+    topics.run_available(lambda: topics.snapshot_sink(counts, f"{folder}/counts", f"{folder}/checkpoint", keys))
+    return topics.read_snapshot(counts, f"{folder}/counts").select(*keys, "count")
 
 
 def ride_stream_windowed_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,6 +10,8 @@ from __future__ import annotations
 
 import hashlib
 import os
+import time
+import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from farelake import schemas
 from farelake.session import shared_root
+from farelake.sources import versions
 
 ENVELOPE_COLUMNS = ("key", "value", "topic", "partition", "offset", "timestamp", "timestampType")
 
@@ -133,17 +136,35 @@ def file_sink(root: str, partition_by: str | None = None) -> Sink:
     return lambda df, checkpoint: to_topic_files(df, root, checkpoint, partition_by)
 
 
-def keyed_updates_sink(df: DataFrame, path: str, checkpoint: str, output_mode: str = "update") -> StreamingQuery:
-    """Write each micro-batch of an aggregate to ``path/batch_id=N``.
+def snapshot_sink(
+    df: DataFrame, path: str, checkpoint: str, keys: Sequence[str], output_mode: str = "update", keep_seconds: float = 3600
+) -> StreamingQuery:
+    """Keep the current row of every key of an aggregate as one snapshot below ``path``.
 
-    A retried batch overwrites its own folder, so every batch lands exactly once;
-    the current result is the latest row per key over all batches.
+    Each micro-batch merges its changed rows into the snapshot before it and writes a new one,
+    so reading the result costs the same however many batches ran. A batch that is tried again
+    starts from the snapshot before its first try. Snapshots that this query wrote and that
+    were replaced ``keep_seconds`` ago are removed; until then their readers can finish.
     """
+    replaced: list[tuple[float, str]] = []
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("overwrite").option(
-            "partitionOverwriteMode", "dynamic"
-        ).partitionBy("batch_id").parquet(path)
+        spark = batch.sparkSession
+        known = versions.latest(spark, f"{path}/_snapshots")[1].get("snapshots", [])
+        before = [entry for entry in known if entry["batch"] < batch_id][-1:]
+        rows = batch.withColumn("_batch", F.lit(1))
+        for entry in before:
+            rows = rows.unionByName(spark.read.schema(batch.schema).parquet(entry["folder"]).withColumn("_batch", F.lit(0)))
+        others = [c for c in batch.columns if c not in keys]
+        # An aggregate (not a sort) picks the newer row, so partial results combine before the shuffle.
+        newest = rows.groupBy(*keys).agg(F.max_by(F.struct(*others), "_batch").alias("_row"))
+        folder = f"{path}/{uuid.uuid4().hex}"
+        newest.select(*[F.col(f"_row.{c}").alias(c) if c in others else F.col(c) for c in batch.columns]).write.parquet(folder)
+        versions.publish(spark, f"{path}/_snapshots", lambda _: {"snapshots": [*before, {"batch": batch_id, "folder": folder}]})
+        replaced.append((time.time(), folder))
+        # The last two stay: one to read, one to start from again.
+        while len(replaced) > 2 and replaced[1][0] < time.time() - keep_seconds:
+            versions.remove_folder(spark, replaced.pop(0)[1])
 
     return (
         df.writeStream.foreachBatch(write_batch)
@@ -154,14 +175,21 @@ def keyed_updates_sink(df: DataFrame, path: str, checkpoint: str, output_mode: s
     )
 
 
+def read_snapshot(df: DataFrame, path: str) -> DataFrame:
+    """The current rows that ``snapshot_sink`` keeps of the aggregate ``df``; none before its first batch."""
+    spark = df.sparkSession
+    known = versions.latest(spark, f"{path}/_snapshots")[1].get("snapshots", [])
+    return spark.read.schema(df.schema).parquet(known[-1]["folder"]) if known else spark.createDataFrame([], df.schema)
+
+
 def ranking_sink(
     df: DataFrame, path: str, checkpoint: str, order_by, every: str = "5 seconds", show: bool = True
 ) -> StreamingQuery:
     """Write the complete result of an aggregate every ``every`` and print it in full.
 
     Each trigger's result lands in ``path/batch_id=N`` (a retried batch replaces its
-    own folder). The printed ranking has one row per key of the aggregate, so its
-    size follows the number of keys, not the number of messages.
+    own folder). Executors sort it into parts, and the driver prints one part after the other, so
+    it never holds the whole ranking.
     """
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
@@ -170,7 +198,9 @@ def ranking_sink(
         ).partitionBy("batch_id").parquet(path)
         if show:
             written = batch.sparkSession.read.parquet(f"{path}/batch_id={batch_id}")
-            written.orderBy(*order_by).show(n=1 << 30, truncate=False)
+            print("\t".join(written.columns))
+            for row in written.orderBy(*order_by).toLocalIterator():
+                print("\t".join(map(str, row)))
 
     return (
         df.writeStream.foreachBatch(write_batch)
@@ -197,17 +227,6 @@ def last_batch(results: DataFrame) -> DataFrame:
     return results.where(F.col("batch_id") == last).drop("batch_id")
 
 
-def latest_per_key(updates: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The last update of each key: the row of its highest batch id.
-
-    An aggregate (not a sort) picks it, so partial results combine before the
-    shuffle even when one key is updated in every batch.
-    """
-    others = [c for c in updates.columns if c not in keys and c != "batch_id"]
-    latest = updates.groupBy(*keys).agg(F.max_by(F.struct(*others), F.col("batch_id")).alias("_last"))
-    return latest.select(*keys, *[F.col(f"_last.{c}").alias(c) for c in others])
-
-
 def console_monitor(df: DataFrame, every: str = "5 seconds", mode: str = "complete") -> StreamingQuery:
     """Print the full, untruncated result on a timer."""
     return (

@@ -143,9 +143,9 @@ def test_restart_resumes_without_loss_or_repeats(spark, scratch):
     _land(spark, [("yellow_rides_json", "k", _ride(1), 0, i, T0) for i in range(3)], landing)
 
     def run_once():
-        decoded = rides.decode_json_rides(topics.file_source(spark, landing, [rides.JSON_TOPIC]))
-        topics.run_available(lambda: topics.keyed_updates_sink(rides.vendor_counts(decoded), f"{folder}/updates", f"{folder}/checkpoint"))
-        return {r.vendor_id: r["count"] for r in topics.latest_per_key(spark.read.parquet(f"{folder}/updates"), ["vendor_id"]).collect()}
+        counts = rides.vendor_counts(rides.decode_json_rides(topics.file_source(spark, landing, [rides.JSON_TOPIC])))
+        topics.run_available(lambda: topics.snapshot_sink(counts, f"{folder}/counts", f"{folder}/checkpoint", ["vendor_id"]))
+        return {r.vendor_id: r["count"] for r in topics.read_snapshot(counts, f"{folder}/counts").collect()}
 
     assert run_once() == {"1": 3}
     _land(spark, [("yellow_rides_json", "k", _ride(v), 0, 10 + i, T0) for i, v in enumerate((1, 2))], landing)
@@ -153,6 +153,36 @@ def test_restart_resumes_without_loss_or_repeats(spark, scratch):
     assert run_once() == {"1": 4, "2": 1}
 
 
+def test_many_batches_leave_one_snapshot_to_read(spark, scratch):
+    run = os.path.join(scratch, "batches-" + uuid.uuid4().hex)
+    # Made-up rides, one file and so one batch each; vendor 1 is in every batch.
+    for k in range(50):
+        data = [("yellow_rides_json", "k", _ride(v), 0, 2 * k + v, T0) for v in (1, 2 + k % 5)]
+        _land(spark, data, f"{run}/landing")
+    counts = rides.vendor_counts(rides.decode_json_rides(topics.file_source(spark, f"{run}/landing", max_files_per_trigger=1)))
+    assert topics.read_snapshot(counts, f"{run}/counts").count() == 0
+    topics.run_available(lambda: topics.snapshot_sink(counts, f"{run}/counts", f"{run}/checkpoint", ["vendor_id"], keep_seconds=0))
+    found = topics.read_snapshot(counts, f"{run}/counts")
+    assert {r.vendor_id: r["count"] for r in found.collect()} == {"1": 50, **{str(v): 10 for v in range(2, 7)}}
+    assert len({os.path.dirname(f) for f in found.inputFiles()}) == 1
+    assert len([f for f in os.listdir(f"{run}/counts") if not f.startswith(("_", "."))]) == 2
+
+
+def test_a_batch_tried_again_replaces_its_first_try(spark, scratch):
+    run = os.path.join(scratch, "again-" + uuid.uuid4().hex)
+    _land(spark, [("yellow_rides_json", "k", _ride(1), 0, 0, T0)], f"{run}/landing")
+
+    def count(checkpoint: str) -> dict:
+        counts = rides.vendor_counts(rides.decode_json_rides(topics.file_source(spark, f"{run}/landing")))
+        topics.run_available(lambda: topics.snapshot_sink(counts, f"{run}/counts", checkpoint, ["vendor_id"]))
+        return {r.vendor_id: r["count"] for r in topics.read_snapshot(counts, f"{run}/counts").collect()}
+
+    assert count(f"{run}/one") == {"1": 1}
+    _land(spark, [("yellow_rides_json", "k", _ride(2), 0, 1, T0)], f"{run}/landing")
+    # Another checkpoint numbers its batches from 0 again, as a batch without a commit would be.
+    assert count(f"{run}/two") == {"1": 1, "2": 1}
+
+
 def test_expiring_windows_drop_too_late_rows(spark, scratch):
     """Batch 1: 00:00, 02:50, 03:00. Batch 2: 00:00, 02:50 (made-up times)."""
     run = os.path.join(scratch, "expire-" + uuid.uuid4().hex)
@@ -163,9 +193,8 @@ def test_expiring_windows_drop_too_late_rows(spark, scratch):
     def run_once():
         decoded = rides.decode_json_rides(topics.file_source(spark, landing, [rides.JSON_TOPIC], max_files_per_trigger=1))
         counts = rides.windowed_vendor_counts(decoded, "1 minute", "1 hour")
-        topics.run_available(lambda: topics.keyed_updates_sink(counts, f"{folder}/updates", f"{folder}/checkpoint"))
-        latest = topics.latest_per_key(spark.read.parquet(f"{folder}/updates"), ["window_start", "vendor_id"])
-        return {r.window_start: r["count"] for r in latest.collect()}
+        topics.run_available(lambda: topics.snapshot_sink(counts, f"{folder}/counts", f"{folder}/checkpoint", ["window_start", "vendor_id"]))
+        return {r.window_start: r["count"] for r in topics.read_snapshot(counts, f"{folder}/counts").collect()}
 
     run_once()
     _land(spark, [("yellow_rides_json", "k", _ride(1), 0, 10 + i, t) for i, t in enumerate((at(0, 0), at(2, 50)))], landing)
