@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import hashlib
-import struct
 
+import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+import plain_avro
 from farelake.functions import columns as C
 from farelake.operators.dedupe import keep_first
 from farelake.sources import landing
@@ -19,15 +20,26 @@ floats32 = st.floats(width=32, allow_nan=False, allow_infinity=False)
 text = st.text(max_size=30)
 
 
-@given(ints, ints, floats32, ints, text)
-def test_avro_value_round_trip(vendor, passengers, distance, payment, total):
-    record = (vendor, passengers, distance, payment, total)
-    framed = avro.encode_record(record, avro.VALUE_FIELDS, avro.VALUE_SCHEMA_ID)
-    assert framed[:5] == b"\x00" + struct.pack(">I", avro.VALUE_SCHEMA_ID)
-    assert avro.decode_record(framed, avro.VALUE_FIELDS, avro.VALUE_SCHEMA_ID) == record
-    assert avro.decode_record(framed[:-1], avro.VALUE_FIELDS, avro.VALUE_SCHEMA_ID) is None
-    assert avro.decode_record(framed + b"\x00", avro.VALUE_FIELDS, avro.VALUE_SCHEMA_ID) is None
-    assert avro.decode_record(framed, avro.VALUE_FIELDS, avro.KEY_SCHEMA_ID) is None
+records = st.lists(st.tuples(ints, ints, floats32, ints, text), min_size=1, max_size=8)
+
+
+@settings(deadline=None)
+@given(records, st.binary(max_size=24), st.integers(0, 40), st.booleans())
+def test_avro_columns_equal_single_records(rows, noise, place, longer):
+    columns = [pa.array(values, kind) for values, kind in zip(zip(*rows), (pa.int32(), pa.int32(), pa.float32(), pa.int32(), pa.string()))]
+    framed = avro.encode_columns(columns, avro.VALUE_FIELDS, avro.VALUE_SCHEMA_ID).to_pylist()
+    assert framed == [plain_avro.encode_record(r, avro.VALUE_FIELDS, avro.VALUE_SCHEMA_ID) for r in rows]
+    # Whole messages, and ones damaged at some place for the test.
+    damaged = [m[:place] + noise + (m[place + len(noise) :] if longer else b"") for m in framed]
+    for messages in (framed, damaged, [*damaged, None, b""]):
+        good, found = avro.decode_columns(pa.array(messages, pa.binary()), avro.VALUE_FIELDS, avro.VALUE_SCHEMA_ID)
+        for message, ok, values in zip(messages, good, zip(*(c.to_pylist() for c in found))):
+            want = plain_avro.decode_record(message, avro.VALUE_FIELDS, avro.VALUE_SCHEMA_ID)
+            try:
+                got = (*values[:4], values[4].decode()) if ok else None
+            except UnicodeDecodeError:
+                got = None
+            assert repr(got) == repr(want)
 
 
 def _base_id(base):

@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import compare
+import plain_avro
 from farelake import schemas
 from farelake.streaming import avro, jobs, rides, topics
 
@@ -81,12 +82,22 @@ def test_avro_round_trip_and_rejects(spark, sf01):
     assert decoded.where(~F.col("ok")).count() == 0
     row = decoded.first()
     assert row.key_vendor_id == row.vendor_id
-    bad = avro.encode_record((2,), avro.KEY_FIELDS, 999)
-    assert avro.decode_record(bad, avro.KEY_FIELDS, avro.KEY_SCHEMA_ID) is None
-    good = avro.encode_record((2, 1, 2.5, 1, "23.99"), avro.VALUE_FIELDS, avro.VALUE_SCHEMA_ID)
-    assert avro.decode_record(good, avro.VALUE_FIELDS, avro.VALUE_SCHEMA_ID) == (2, 1, 2.5, 1, "23.99")
-    assert avro.decode_record(good + b"\x00", avro.VALUE_FIELDS, avro.VALUE_SCHEMA_ID) is None
-    assert avro._ride_text(5.0) == "5.0" and avro._ride_text(23.99) == "23.99"
+    # Every message is what coding the trips one by one gives.
+    rows = complete.select(*avro.REQUIRED).collect()
+    want = sorted(plain_avro.encode_record((*r[:4], plain_avro.ride_text(r[4])), avro.VALUE_FIELDS, avro.VALUE_SCHEMA_ID) for r in rows)
+    assert sorted(bytes(m.value) for m in messages.collect()) == want
+
+
+def test_damaged_avro_messages_are_not_ok(spark):
+    key = plain_avro.encode_record((2,), avro.KEY_FIELDS, avro.KEY_SCHEMA_ID)
+    good = plain_avro.encode_record((2, 1, 2.5, 1, "23.99"), avro.VALUE_FIELDS, avro.VALUE_SCHEMA_ID)
+    # Messages damaged for the test: cut off, too long, another schema, no UTF-8, and missing parts.
+    other = plain_avro.encode_record((2,), avro.KEY_FIELDS, 999)
+    values = [(key, good), (key, good[:-1]), (key, good + b"\0"), (other, good), (key, good[:-1] + b"\xff"), (None, good), (key, None), (key, b"")]
+    messages = spark.createDataFrame([("t", 0, i, k, v) for i, (k, v) in enumerate(values)], "topic string, partition int, offset long, key binary, value binary")
+    rows = sorted(avro.decode_avro_rides(messages).collect(), key=lambda r: r.offset)
+    assert [r.ok for r in rows] == [True] + [False] * 7
+    assert tuple(rows[0])[4:] == (2, 2, 1, 2.5, 1, "23.99") and all(v is None for r in rows[1:] for v in tuple(r)[4:])
 
 
 def test_avro_consumer_matches_topic(spark, sf01):
