@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from farelake.llm.text import LOWER, BLANK, mix, segment_sums, text_bytes, word_hashes
+from farelake.llm.text import BLANK, LOWER, mix, put_back, segment_sums, set_aside, text_bytes, word_hashes
 
 TABLE_BITS = 18
 CHUNK = 64
@@ -218,15 +218,19 @@ def identify_language(docs: DataFrame, model: LanguageModel, text_column: str =
 
     The score is the share of that language; the certainty tells how clear the words' own
     languages are, so it is also high for a text in several languages. A null text, or one
-    without any letter, gets ``und`` and 0. The whole text counts.
+    without any letter, gets ``und`` and 0. The whole text counts. Input columns with the names of
+    results are replaced by them; an empty table stays empty.
     """
-    spark = docs.sparkSession
-    shared = spark.sparkContext.broadcast(model)
-    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema)
-    letters = docs.withColumn("_letters", F.when(F.col(text_column).rlike(r"\p{L}"), F.col(text_column)))
+    added = ("lang_pred", "score", "certainty")
+    rows, names = set_aside(docs, text_column)
     if not model.languages:
-        return docs.withColumns({"lang_pred": F.lit(UNKNOWN), "score": F.lit(0.0), "certainty": F.lit(0.0)})
-    return letters.mapInArrow(lambda batches: _labelled(batches, shared.value), f"{schema}, lang_pred string, score double, certainty double")
+        found = rows.withColumns({"lang_pred": F.lit(UNKNOWN), "score": F.lit(0.0), "certainty": F.lit(0.0)})
+        return put_back(found, docs.columns, names, *added)
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema)
+    letters = rows.withColumn("_letters", F.when(F.col(text_column).rlike(r"\p{L}"), F.col(text_column)))
+    found = letters.mapInArrow(lambda batches: _labelled(batches, shared.value), f"{schema}, lang_pred string, score double, certainty double")
+    return put_back(found, docs.columns, names, *added)
 
 
 def held_out(id_column: str = "doc_id") -> Column:

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelake.llm.membership import bitmap, may_hold
-from farelake.llm.text import BLANK, inside_rows, mix, staging_dir, text_bytes, word_hashes
+from farelake.llm.text import BLANK, inside_rows, mix, put_back, set_aside, staging_dir, text_bytes, word_hashes
 
 LEAST_SENTENCES = 3
 LEAST_WORDS = 25
@@ -139,7 +139,7 @@ def remove_repeated_spans(docs: DataFrame, id_column: str = "doc_id", text_colum
     """Documents with repeated passages cut from their text, and the number of sentences removed.
 
     Returns every row with all its columns and ``sentences_removed``. Text that stays is
-    unchanged. A copy of an earlier document loses all its text and becomes empty. Rows
+    unchanged. An input column named ``sentences_removed`` is replaced. A copy of an earlier document loses all its text and becomes empty. Rows
     equal in id and text count as one document. Null and empty texts stay as they are; a
     null id comes before all others. The input is read three times, so pass stored rows.
     """
@@ -161,14 +161,16 @@ def remove_repeated_spans(docs: DataFrame, id_column: str = "doc_id", text_colum
     later = found.join(source, "span").where(place > F.col("source"))
     removed = later.groupBy("_id", "_text_hash").agg(F.collect_set(F.struct("first", "count")).alias("_removed"))
     removed = removed.withColumnRenamed("_id", "_own_id").withColumnRenamed("_text_hash", "_own_hash")
-    joined = docs.withColumnRenamed(text_column, "_text").join(
+    rows, names = set_aside(docs, id_column, text_column)
+    joined = rows.withColumnRenamed(text_column, "_text").join(
         removed, (F.xxhash64("_text") == F.col("_own_hash")) & F.col(id_column).eqNullSafe(F.col("_own_id")), "left"
     )
     joined = joined.drop("_own_id", "_own_hash")
-    others = [c for c in docs.columns if c != text_column]
-    schema = ", ".join(f"`{c}` {docs.schema[c].dataType.simpleString()}" for c in others)
+    others = [c for c in rows.columns if c != text_column]
+    schema = ", ".join(f"`{c}` {rows.schema[c].dataType.simpleString()}" for c in others)
     cut = joined.select(*[F.col(f"`{c}`") for c in others], "_text", "_removed").mapInArrow(_cut_batches, f"{schema}, _text string, _sentences_removed long")
-    return cut.select(*[F.col("_text").alias(text_column) if c == text_column else F.col(f"`{c}`") for c in docs.columns], F.col("_sentences_removed").alias("sentences_removed"))
+    cut = cut.withColumnsRenamed({"_text": text_column, "_sentences_removed": "sentences_removed"})
+    return put_back(cut, docs.columns, names, "sentences_removed")
 
 
 def documents_without_repeats(spark: SparkSession, sf_dir: str) -> DataFrame:

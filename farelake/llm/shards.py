@@ -14,7 +14,7 @@ import heapq
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from farelake.llm.text import staging_dir
+from farelake.llm.text import put_back, set_aside, staging_dir
 
 BUNDLES = 16_384
 SLOT_BLOCKS = 1024
@@ -36,9 +36,12 @@ def balance_shards(rows: DataFrame, group: str, size: str, order: str, shards: i
 
     ``group`` is a 64-bit integer; rows with equal values stay together. Null groups belong together, a
     null size counts as 0. Slots follow a hash of ``order``, then ``order``; equal rows get slots of their own. The
-    input is read several times, so pass narrow, stored rows. An empty table stays empty.
+    input is read several times, so pass narrow, stored rows. Input columns named ``shard`` or
+    ``slot`` are replaced. An empty table stays empty.
     """
     spark = rows.sparkSession
+    columns = rows.columns
+    rows, names = set_aside(rows, group, size, order)
     rows = rows.withColumn("_group", F.coalesce(F.col(group), F.lit(0))).withColumn("_bundle", F.pmod(F.xxhash64("_group"), F.lit(bundles)))
     groups = rows.groupBy("_group", "_bundle").agg(F.sum(F.coalesce(F.col(size), F.lit(0))).alias("size"))
     total = groups.agg(F.sum("size")).first()[0] or 0
@@ -58,7 +61,7 @@ def balance_shards(rows: DataFrame, group: str, size: str, order: str, shards: i
     starts = counts.select("shard", "_block", F.coalesce(before, F.lit(0)).alias("_before"))
     place = F.row_number().over(Window.partitionBy("shard", "_block").orderBy(order, group))
     numbered = dealt.withColumn("_place", place).join(F.broadcast(starts), ["shard", "_block"])
-    return numbered.withColumn("slot", F.col("_before") + F.col("_place") - 1).drop("_group", "_bundle", "_own", "_shared", "_block", "_before", "_place")
+    return put_back(numbered.withColumn("slot", F.col("_before") + F.col("_place") - 1), columns, names, "shard", "slot")
 
 
 def sharded_documents(spark: SparkSession, sf_dir: str, shards: int = 8) -> DataFrame:

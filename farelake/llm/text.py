@@ -12,7 +12,8 @@ import uuid
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from farelake.session import shared_root
 
@@ -33,6 +34,21 @@ def staging_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_root(spark)}/farelake/llm/{name}-{uuid.uuid4().hex}"
 
 
+def set_aside(rows: DataFrame, *used: str) -> tuple[DataFrame, dict[str, str]]:
+    """The rows with neutral names for all columns but those used, and the old names of the new ones.
+
+    A job can then add columns of any name beside them.
+    """
+    names = {c: f"column_{i}" for i, c in enumerate(rows.columns) if c not in used}
+    return rows.toDF(*[names.get(c, c) for c in rows.columns]), {new: old for old, new in names.items()}
+
+
+def put_back(rows: DataFrame, columns: list[str], names: dict[str, str], *added: str) -> DataFrame:
+    """The columns under their old names and in their old order, then the added ones, which replace equal names."""
+    now = {old: new for new, old in names.items()}
+    return rows.select(*[F.col(f"`{now.get(c, c)}`").alias(c) for c in columns if c not in added], *added)
+
+
 def discard(spark: SparkSession, path: str) -> None:
     """Remove staged rows of this run that nothing will read again."""
     folder = spark._jvm.org.apache.hadoop.fs.Path(path)

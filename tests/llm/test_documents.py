@@ -170,3 +170,21 @@ def test_a_language_with_only_long_documents_is_learned(spark):
     rows = [(i, "short words of one language " * 5, "one") for i in range(8)] + [(i, "ŝajna lingvo ĉiam longa " * 2000, "two") for i in range(8, 16)]
     model = language.learn_languages(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
     assert model.languages == ["one", "two"]
+
+
+def test_input_columns_may_have_any_name(spark, odd_docs, odd_texts):
+    names = ["score", "lang_pred", "certainty", "_letters", "sentences_removed", "_text", "_removed", "_own_id", "_group", "shard", "slot", "kept_id", "column_0"]
+    docs = odd_docs.select("doc_id", "text", "lang", "source", "n_chars", *[F.lit(n).alias(n) for n in names])
+    # Stored, as the jobs ask for.
+    docs.write.mode("overwrite").saveAsTable("documents_with_any_names")
+    docs = spark.table("documents_with_any_names")
+    found = language.identify_language(docs, language.learn_languages(docs)).collect()
+    assert {r.lang_pred for r in found} <= {"a", "b", "und"} and {r._letters for r in found} == {"_letters"}
+    cut = repeated_spans.remove_repeated_spans(docs).collect()
+    assert len(cut) == len(odd_texts) and {r.score for r in cut} == {"score"} and sum(r.sentences_removed for r in cut) > 0
+    dealt = shards.balance_shards(docs, "doc_id", "n_chars", "doc_id", 3).collect()
+    assert len(dealt) == len(odd_texts) and {r.shard for r in dealt} <= {0, 1, 2} and {r._group for r in dealt} == {"_group"}
+    for name, stage in corpus_pipeline.STAGES[1:-1]:
+        kept = stage(spark, docs, "")
+        assert kept.columns == docs.columns, name
+        assert {tuple(r)[5:] for r in kept.collect()} == {tuple(names)}, name
