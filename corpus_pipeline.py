@@ -14,12 +14,15 @@ from farelake.llm.packing import pack_documents, piece_digests
 from farelake.llm.quality_rules import judge_documents
 from farelake.llm.repeated_spans import remove_repeated_spans
 from farelake.llm.similar_documents import similar_documents
-from farelake.llm.text import staging_dir
+from farelake.llm.text import put_back, set_aside, staging_dir
 from farelake.llm.tokens import tokenizer_file
 
 # With four languages the words of a text without any evidence have a certainty of 0.25.
 LEAST_CERTAINTY = 0.4
 
+# The columns that stages read or change; others pass through, whatever their names.
+USED = ("doc_id", "text", "lang", "n_chars")
+
 
 def _only(docs: DataFrame, kept: DataFrame) -> DataFrame:
     """The documents whose id is among the kept ones."""
@@ -35,8 +38,10 @@ def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def documents_in_a_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents whose words clearly belong to languages found in the corpus, be it one or several."""
-    found = identify_language(docs, learn_languages(docs))
-    return found.where((F.col("lang_pred") != UNKNOWN) & (F.col("certainty") >= LEAST_CERTAINTY)).select(docs.columns)
+    rows, names = set_aside(docs, *USED)
+    found = identify_language(rows, learn_languages(rows))
+    found = found.where((F.col("lang_pred") != UNKNOWN) & (F.col("certainty") >= LEAST_CERTAINTY))
+    return put_back(found, docs.columns, names)
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -47,8 +52,10 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def documents_without_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, without passages that an earlier one has; their character counts follow the text."""
-    found = remove_repeated_spans(docs)
-    return found.withColumn("n_chars", F.when(F.col("sentences_removed") > 0, F.char_length("text")).otherwise(F.col("n_chars"))).select(docs.columns)
+    rows, names = set_aside(docs, *USED)
+    found = remove_repeated_spans(rows)
+    found = found.withColumn("n_chars", F.when(F.col("sentences_removed") > 0, F.char_length("text")).otherwise(F.col("n_chars")))
+    return put_back(found, docs.columns, names)
 
 
 def packed_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
