@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import glob
 import os
+import uuid
 
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
@@ -131,17 +132,20 @@ def test_parquet_sink_codec(spark, sf01, scratch):
 def test_replaced_versions_go_by_age_and_only_when_asked(spark):
     from farelake.sources import versions
 
+    # The shared folder may outlast a run, and with it the list of a table's versions.
+    name = f"rebuilt_{uuid.uuid4().hex}"
+
     def folders() -> int:
-        return len(glob.glob(f"{work_dir(spark, 'tables')}/*rebuilt_often/*"))
+        return len(glob.glob(f"{work_dir(spark, 'tables')}/*{name}/*"))
 
-    readers = [catalog.write_table(spark.range(n), "rebuilt_often") for n in range(1, 6)]
+    readers = [catalog.write_table(spark.range(n), name) for n in range(1, 6)]
     assert [r.count() for r in readers] == [1, 2, 3, 4, 5]
-    assert catalog.remove_replaced_versions(spark, "rebuilt_often", keep_seconds=3600) == [] and folders() == 5
+    assert catalog.remove_replaced_versions(spark, name, keep_seconds=3600) == [] and folders() == 5
     # A copy that another application left, made up for the test: it is found but not removed.
-    other = f"{work_dir(spark, 'elsewhere')}/rebuilt_often"
+    other = f"{work_dir(spark, 'elsewhere')}/{name}"
     spark.range(1).write.mode("overwrite").parquet(other)
     left = {"location": other, "written": 0}
-    versions.publish(spark, catalog._version_list(spark, "farelake.rebuilt_often"), lambda known: {"versions": [left, *known["versions"]]})
-    assert catalog.remove_replaced_versions(spark, "rebuilt_often", keep_seconds=0) == [other]
+    versions.publish(spark, catalog._version_list(spark, f"farelake.{name}"), lambda known: {"versions": [left, *known["versions"]]})
+    assert catalog.remove_replaced_versions(spark, name, keep_seconds=0) == [other]
     assert folders() == 1 and spark.read.parquet(other).count() == 1
-    assert readers[-1].count() == 5 and spark.table("farelake.rebuilt_often").count() == 5
+    assert readers[-1].count() == 5 and spark.table(f"farelake.{name}").count() == 5
