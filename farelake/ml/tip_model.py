@@ -1,7 +1,9 @@
 """Tip model: a linear regression of tip amount on seven trip features.
 
 Numeric inputs are imputed with their training mean; text inputs are one-hot
-categories where unseen or missing values get no weight. Fitting uses the normal
+categories where unseen or missing values get no weight. Text inputs whose weights don't
+demonstrably help on rows set apart get none either, so a few absurd trips can't spread
+to every trip that shares a location with them. Fitting uses the normal
 equations: one distributed pass sums the Gram matrix, whose size depends on the
 number of categories, not on the number of rows. Rows are split 80/20 by a hash of
 their values, so the split is the same on every run and repeated rows fall on the
@@ -15,12 +17,12 @@ import math
 import random
 import time
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import Imputer, OneHotEncoder, SQLTransformer, StringIndexer, VectorAssembler
+from pyspark.ml.feature import Imputer, OneHotEncoder, SQLTransformer, StringIndexer, StringIndexerModel, VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,6 +38,9 @@ INPUTS = ("passenger_count", "trip_distance", "PULocationID", "DOLocationID", "p
 LABEL = "tip_amount"
 PREDICTION = "predicted_tip_amount"
 FIT_SHARE = 80
+# Sets of text inputs that may get weights, from the plainest model on.
+CATEGORY_CHOICES = ((), ("payment_type",), CATEGORICAL)
+SURE = 2.0
 
 
 def tip_features(yellow: DataFrame) -> DataFrame:
@@ -67,8 +72,8 @@ def _imputed(c: str) -> str:
     return f"{c}__imputed"
 
 
-def build_pipeline(reg: float = 0.0, elastic_net: float = 0.0) -> Pipeline:
-    """The unfitted pipeline: cast, impute, index, one-hot encode, assemble, regress."""
+def build_pipeline(reg: float = 0.0, elastic_net: float = 0.0, categories: Sequence[str] = CATEGORICAL) -> Pipeline:
+    """The unfitted pipeline: cast, impute, index and one-hot encode ``categories``, assemble, regress."""
     # The imputer returns values in its input's type, so integer inputs are made
     # double first; otherwise a mean such as 1.6 would be cut to 1.
     as_double = SQLTransformer(
@@ -76,23 +81,24 @@ def build_pipeline(reg: float = 0.0, elastic_net: float = 0.0) -> Pipeline:
     )
     imputer = Imputer(strategy="mean", inputCols=[f"{c}__num" for c in NUMERIC], outputCols=[_imputed(c) for c in NUMERIC])
     indexer = StringIndexer(
-        inputCols=list(CATEGORICAL),
-        outputCols=[f"{c}__index" for c in CATEGORICAL],
+        inputCols=list(categories),
+        outputCols=[f"{c}__index" for c in categories],
         handleInvalid="keep",
         stringOrderType="alphabetAsc",
     )
     # The indexers put unseen and missing values in one extra last slot; dropping
     # the last slot encodes them as all zeros, so they add no weight.
     encoder = OneHotEncoder(
-        inputCols=[f"{c}__index" for c in CATEGORICAL],
-        outputCols=[f"{c}__onehot" for c in CATEGORICAL],
+        inputCols=[f"{c}__index" for c in categories],
+        outputCols=[f"{c}__onehot" for c in categories],
         handleInvalid="error",
         dropLast=True,
     )
     assembler = VectorAssembler(
-        inputCols=[_imputed(c) for c in NUMERIC] + [f"{c}__onehot" for c in CATEGORICAL], outputCol="features"
+        inputCols=[_imputed(c) for c in NUMERIC] + [f"{c}__onehot" for c in categories], outputCol="features"
     )
-    return Pipeline(stages=[as_double, imputer, indexer, encoder, assembler, regression(reg, elastic_net)])
+    encoded = [indexer, encoder] if categories else []
+    return Pipeline(stages=[as_double, imputer, *encoded, assembler, regression(reg, elastic_net)])
 
 
 def regression(reg: float = 0.0, elastic_net: float = 0.0) -> LinearRegression:
@@ -113,9 +119,38 @@ def penalty(l1: float, l2: float) -> tuple[float, float]:
     return reg, l1 / reg if reg > 0 else 0.0
 
 
-def fit(rows: DataFrame, l1: float = 0.0, l2: float = 0.0) -> PipelineModel:
-    """Fit on the rows flagged ``is_fit``; L1 and L2 penalties map to Spark's elastic net."""
-    return build_pipeline(*penalty(l1, l2)).fit(rows.where("is_fit"))
+def fit(rows: DataFrame, l1: float = 0.0, l2: float = 0.0, categories: Sequence[str] = CATEGORICAL) -> PipelineModel:
+    """Fit on the rows flagged ``is_fit``; L1 and L2 penalties map to Spark's elastic net.
+
+    Only the text inputs in ``categories`` get weights.
+    """
+    return build_pipeline(*penalty(l1, l2), categories).fit(rows.where("is_fit"))
+
+
+def useful_categories(rows: DataFrame) -> tuple[str, ...]:
+    """The text inputs whose weights demonstrably help, judged inside the rows flagged ``is_fit``.
+
+    A fifth of those rows is set apart. A larger set of text inputs is taken when its squared
+    errors there are lower, on average, by more than ``SURE`` standard errors of the difference.
+    A few absurd trips can't reach that: one alone moves the mean by about one standard error.
+    """
+    fitted = rows.where("is_fit")
+    apart = F.pmod(F.xxhash64(F.lit("validation"), *[F.col(c) for c in (*INPUTS, LABEL)]), F.lit(5)) == 0
+    parts = fitted.withColumn("is_fit", ~apart)
+    scored = parts.where("NOT is_fit").select(*INPUTS, LABEL)
+    for i, categories in enumerate(CATEGORY_CHOICES):
+        predicted = fit(parts, categories=categories).transform(scored)
+        scored = predicted.select(*scored.columns, ((F.col(LABEL) - F.col(PREDICTION)) ** 2).alias(f"error_{i}"))
+    pairs = [(i, j) for j in range(len(CATEGORY_CHOICES)) for i in range(j)]
+    gains = [F.col(f"error_{i}") - F.col(f"error_{j}") for i, j in pairs]
+    found = scored.agg(F.count("*"), *[f(gain) for gain in gains for f in (F.avg, F.stddev_samp)]).first()
+    best = 0
+    for j in range(1, len(CATEGORY_CHOICES)):
+        at = 1 + 2 * pairs.index((best, j))
+        mean, spread = found[at], found[at + 1]
+        if spread is not None and mean > SURE * spread / math.sqrt(found[0]):
+            best = j
+    return CATEGORY_CHOICES[best]
 
 
 def predict(model: PipelineModel, rows: DataFrame) -> DataFrame:
@@ -174,7 +209,10 @@ class LinearTerms:
 def linear_terms(model: PipelineModel) -> LinearTerms:
     """Read the fitted pipeline back as per-input weights, imputation means and intercept."""
     imputer = model.stages[1]
-    labels_by_input = dict(zip(CATEGORICAL, model.stages[2].labelsArray))
+    labels_by_input = {c: () for c in CATEGORICAL}
+    for stage in model.stages:
+        if isinstance(stage, StringIndexerModel):
+            labels_by_input |= zip(stage.getInputCols(), stage.labelsArray)
     lr = model.stages[-1]
     coef = lr.coefficients.toArray().tolist()
     means_row = imputer.surrogateDF.first()
@@ -382,7 +420,8 @@ def trained_model(spark: SparkSession, data_dir: str, again: bool = False) -> Pi
         return _loaded[folder]
     path = None if again else _newest(spark, folder)
     if path is None:
-        model = fit(prepared_rows(spark, data_dir))
+        rows = prepared_rows(spark, data_dir)
+        model = fit(rows, categories=useful_categories(rows))
         _save_version(spark, folder, model.save)
     else:
         model = PipelineModel.load(path)

@@ -54,6 +54,18 @@ def test_recovers_planted_model_and_scores_unseen_inputs(spark):
     assert pred == pytest.approx(expected, rel=1e-9)
 
 
+def test_text_inputs_get_weights_only_where_they_help(spark):
+    rows = _planted(spark)
+    assert T.useful_categories(rows) == T.CATEGORICAL
+    # Tips that follow the fare alone, but for one absurd trip made up for the test.
+    plain = rows.withColumn("tip_amount", F.col("fare_amount") * 0.2 + F.rand(3))
+    absurd = plain.limit(1).withColumns({"fare_amount": F.lit(190_000.0), "tip_amount": F.lit(50_000.0), "PULocationID": F.lit("4")})
+    rows = T.with_split(plain.unionByName(absurd).drop("is_fit"))
+    assert T.useful_categories(rows) == ()
+    terms = T.linear_terms(T.fit(rows, categories=()))
+    assert terms.category_weights == {c: {} for c in T.CATEGORICAL}
+
+
 def test_attributions_add_up_to_the_prediction(spark):
     rows = _planted(spark, 1500, seed=3)
     model = T.fit(rows)
@@ -88,12 +100,14 @@ def test_split_is_stable_and_complete(spark, sf01):
     assert 0.75 < result.rows_fit / rows.count() < 0.85
 
 
-def test_quality_bar_against_numeric_least_squares(spark, sf01):
+@pytest.mark.parametrize("size", ["sf0.001", "sf0.01", "sf0.1"])
+def test_quality_bar_against_numeric_least_squares(spark, data_root, size):
     from pyspark.ml import Pipeline
     from pyspark.ml.feature import Imputer, SQLTransformer, VectorAssembler
     from pyspark.ml.regression import LinearRegression
 
-    rows = T.prepared_rows(spark, sf01)
+    folder = os.path.join(data_root, size)
+    rows = T.prepared_rows(spark, folder)
     cast = SQLTransformer(statement="SELECT *, " + ", ".join(f"CAST({c} AS DOUBLE) AS {c}_d" for c in T.NUMERIC) + " FROM __THIS__")
     base = Pipeline(stages=[
         cast,
@@ -102,7 +116,7 @@ def test_quality_bar_against_numeric_least_squares(spark, sf01):
         LinearRegression(featuresCol="f", labelCol=T.LABEL, predictionCol=T.PREDICTION),
     ]).fit(rows.where("is_fit"))
     base_r2 = T.r2(base.transform(rows.where(~F.col("is_fit"))))
-    assert T.train_tip_model(spark, sf01).first().r2_holdout >= base_r2 - 0.01
+    assert T.train_tip_model(spark, folder).first().r2_holdout >= base_r2 - 0.01
 
 
 def test_metrics_laws(spark, sf01):
@@ -157,9 +171,10 @@ def test_odd_fields_do_not_spoil_a_request(spark, sf01):
 
 @pytest.mark.parametrize("values", [[3.0], [1.0, 2.0], [5.0, 1.0, 1.0, 1.0, 9.0, 2.0], list(range(1001)), [2.0] * 50 + [1.0]])
 def test_exact_median(spark, values):
-    df = spark.createDataFrame([(float(v),) for v in values] + [(None,)], "x double")
+    df = spark.createDataFrame([(float(v), -3 * int(v), None) for v in values] + [(None, None, None)], "x double, y int, none double")
     for most in (2, 10_000):
-        assert stats.exact_medians(df, ["x"], accuracy=50, most_collected=most)["x"] == pytest.approx(float(np.median(values)))
+        found = stats.exact_medians(df, ["x", "y", "none"], accuracy=50, most_collected=most)
+        assert found == {"x": pytest.approx(float(np.median(values))), "y": pytest.approx(-3 * float(np.median(values))), "none": None}
 
 
 def test_scoring_as_a_stream_equals_the_batch(spark, sf01, scratch):
