@@ -9,6 +9,7 @@ together by an ordered aggregation. Spark spreads the texts; each task encodes a
 from __future__ import annotations
 
 import base64
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterable, Iterator
 
 import duckdb
@@ -27,20 +28,20 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 # and contracts each word's best one, the lowest rank and then the leftmost; a word without
 # a pair takes no further step.
 ENCODE_SQL = """
-WITH RECURSIVE state(step, word, tokens) AS (
-    SELECT 0, word, list(token ORDER BY place) FROM symbols GROUP BY word
-    UNION ALL
-    SELECT step + 1, word, tokens[:(best & 4294967295) - 1] || [best >> 32] || tokens[(best & 4294967295) + 2:]
+WITH RECURSIVE state(word, tokens) USING KEY (word) AS (
+    SELECT word, list(token ORDER BY place) FROM symbols GROUP BY word
+    UNION
+    SELECT word, tokens[:(best & 4294967295) - 1] || [best >> 32] || tokens[(best & 4294967295) + 2:]
     FROM (
-        SELECT any_value(step) AS step, word, any_value(tokens) AS tokens, min((rank << 32) | place) AS best
+        SELECT word, any_value(tokens) AS tokens, min((rank << 32) | place) AS best
         FROM (
-            SELECT step, word, tokens, unnest(tokens[:-2]) AS a, unnest(tokens[2:]) AS b, unnest(range(1, len(tokens))) AS place
+            SELECT word, tokens, unnest(tokens[:-2]) AS a, unnest(tokens[2:]) AS b, unnest(range(1, len(tokens))) AS place
             FROM state
         ) JOIN merges USING (a, b)
         GROUP BY word
     )
 )
-SELECT arg_max(tokens, step) AS tokens FROM state GROUP BY word ORDER BY word
+SELECT tokens FROM state ORDER BY word
 """
 
 DECODE_SQL = """
@@ -49,6 +50,11 @@ FROM ids JOIN vocabulary USING (token)
 GROUP BY doc ORDER BY doc
 """
 
+# Longer words are merged in overlapping pieces of this many bytes, several times the longest token.
+PIECE_BYTES = 128
+# The database works on about this many bytes or ids at a time, which bounds its memory.
+MOST_ROWS = 1 << 20
+
 _WORKER_PAIRS: dict[str, BytePairs] = {}
 
 
@@ -60,11 +66,12 @@ class BytePairs:
             self.ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
         ranks = self.ranks
         merges = [(ranks[t[:i]], ranks[t[i:]], rank) for t, rank in ranks.items() for i in range(1, len(t)) if t[:i] in ranks and t[i:] in ranks]
-        self.database = duckdb.connect(config={"threads": 1, "memory_limit": "250MB"})
+        self.database = duckdb.connect(config={"threads": 1, "memory_limit": "250MB", "temp_directory": ""})
         left, right, rank = (pa.array(c, pa.int64()) for c in zip(*merges))
         self._load("merges", {"a": left, "b": right, "rank": rank})
         # One character per byte: a token may hold part of a character only.
         self._load("vocabulary", {"token": pa.array(ranks.values(), pa.int64()), "piece": pa.array([t.decode("latin-1") for t in ranks], pa.string())})
+        self.lengths = {rank: len(token) for token, rank in ranks.items()}
         self.split = regex.compile(SPLIT_PATTERN).findall
         self.bytes = np.array([ranks[bytes([b])] for b in range(256)], dtype=np.int64)
         self.pieces = PieceEncoder(self.encode, most=2_000_000)
@@ -81,6 +88,60 @@ class BytePairs:
         finally:
             self.database.unregister(name)
 
+    def _contracted(self, words: list[bytes]) -> Iterator[list[int]]:
+        """Ids of each word, from the recursive query."""
+        sizes = np.fromiter(map(len, words), dtype=np.int64, count=len(words))
+        groups = np.cumsum(sizes) // MOST_ROWS
+        for at in np.split(np.arange(len(words)), np.flatnonzero(np.diff(groups)) + 1) if words else ():
+            own = sizes[at]
+            data = np.frombuffer(b"".join(words[at[0] : at[-1] + 1]), dtype=np.uint8)
+            place = np.arange(len(data)) - np.repeat(np.cumsum(own) - own, own)
+            yield from self._ask("symbols", {"word": np.repeat(at, own), "place": place, "token": self.bytes[data]}, ENCODE_SQL).column("tokens").to_pylist()
+
+    def _merged(self, words: list[bytes]) -> list[list[int]]:
+        """Ids of each word; every step of a merge reads the whole word, so long words are merged piece by piece."""
+        step = PIECE_BYTES // 2
+        places = [range(0, max(len(word) - step, 1), step) for word in words]
+        different = list(dict.fromkeys(word[at : at + PIECE_BYTES] for word, own in zip(words, places) for at in own))
+        known = dict(zip(different, self._contracted(different)))
+        return [known[word] if len(own) == 1 else self._joined(word, own, known) for word, own in zip(words, places)]
+
+    def _joined(self, word: bytes, places: range, known: dict[bytes, list[int]]) -> list[int]:
+        """Ids of a long word from those of its overlapping pieces, which begin at ``places``.
+
+        A run of equal characters may be cut into tokens elsewhere in a piece than in the word. Then a
+        piece that begins at a known token's edge leads on; in such runs these pieces repeat too.
+        """
+        ids: list[int] = []
+        starts: list[int] = []
+        for place in places:
+            end, size = place + PIECE_BYTES, PIECE_BYTES
+            while not self._extended(ids, starts, place, known[word[place:end]]):
+                place = starts[max(bisect_right(starts, end - size) - 1, 0)]
+                size *= 4
+                if word[place:end] not in known:
+                    known[word[place:end]] = next(self._contracted([word[place:end]]))
+        return ids
+
+    def _extended(self, ids: list[int], starts: list[int], place: int, piece: list[int]) -> bool:
+        """Lead ``ids``, the tokens of a word's first bytes, on with those of the piece at ``place``, if they share one.
+
+        A merge across an edge of a token would show in any piece that holds the tokens on both sides.
+        So where both have the same token in the same place, the ids up to it and those after it
+        are the ids of all these bytes together.
+        """
+        own = (place + np.cumsum([0, *(self.lengths[i] for i in piece[:-1])])).tolist()
+        at = shared = 0
+        if place:
+            tokens = {token: k for k, token in enumerate(zip(own, piece))}
+            first = bisect_left(starts, place)
+            at = next((k for k in range(len(ids) - 1, first - 1, -1) if (starts[k], ids[k]) in tokens), None)
+            if at is None:
+                return False
+            shared = tokens[starts[at], ids[at]]
+        ids[at:], starts[at:] = piece[shared:], own[shared:]
+        return True
+
     def encode(self, texts: list[str]) -> list[list[int]]:
         """Ids of each text; every different word among them is merged once."""
         split = [self.split(text) for text in texts]
@@ -92,20 +153,19 @@ class BytePairs:
                 words[word] = [self.ranks[raw]]
             else:
                 waiting.append((word, raw))
-        if waiting:
-            sizes = np.fromiter((len(raw) for _, raw in waiting), dtype=np.int64, count=len(waiting))
-            data = np.frombuffer(b"".join(raw for _, raw in waiting), dtype=np.uint8)
-            place = np.arange(len(data)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-            found = self._ask("symbols", {"word": np.repeat(np.arange(len(waiting)), sizes), "place": place, "token": self.bytes[data]}, ENCODE_SQL)
-            words |= zip((word for word, _ in waiting), found.column("tokens").to_pylist())
+        words |= zip((word for word, _ in waiting), self._merged([raw for _, raw in waiting]))
         return [words[found[0]] if len(found) == 1 else [i for word in found for i in words[word]] for found in split]
 
     def decode(self, ids: np.ndarray, lengths: np.ndarray) -> list[bytes]:
         """The bytes of each row of ids."""
-        place = np.arange(len(ids))
-        found = self._ask("ids", {"doc": np.repeat(np.arange(len(lengths)), lengths), "place": place, "token": ids.astype(np.int64)}, DECODE_SQL)
-        texts = dict(zip(found.column("doc").to_pylist(), found.column("text").to_pylist()))
-        return [texts.get(k, "").encode("latin-1") for k in range(len(lengths))]
+        docs = np.repeat(np.arange(len(lengths)), lengths)
+        texts: list[list[bytes]] = [[] for _ in lengths]
+        for at in range(0, len(ids), MOST_ROWS):
+            own = ids[at : at + MOST_ROWS].astype(np.int64)
+            found = self._ask("ids", {"doc": docs[at : at + MOST_ROWS], "place": np.arange(len(own)), "token": own}, DECODE_SQL)
+            for doc, text in zip(found.column("doc").to_pylist(), found.column("text").to_pylist()):
+                texts[doc].append(text.encode("latin-1"))
+        return [b"".join(parts) for parts in texts]
 
 
 def worker_pairs(path: str) -> BytePairs:
@@ -141,7 +201,7 @@ def encode_documents(docs: DataFrame, ranks: str, id_column: str = "doc_id", tex
 
     ``ranks`` is the path of a rank file on every executor. Special tokens inside a text are
     ordinary text. A null text counts as empty and has no ids; repeated rows give
-    repeated rows. A very long run of characters without a break takes one step per merge.
+    repeated rows. The time for a very long run of characters without a break grows with its length only.
     """
     rows = docs.select(F.col(id_column).cast("long"), F.col(text_column))
     return rows.mapInArrow(lambda batches: _encoded(batches, ranks), "doc_id long, n_tokens long, ids binary")

@@ -90,13 +90,42 @@ def test_packed_pieces_hold_every_id_once(odd_docs, no_docs, odd_texts):
     assert packing.pack_documents(no_docs, tokenizer_file("word_bpe_49k.json"), 1).count() == 0
 
 
-def test_byte_pairs_equal_the_library_and_decode(odd_docs, odd_texts, no_docs):
+@pytest.fixture(scope="module")
+def library():
+    """The public library's encoding for the ranks for many languages."""
     import tiktoken
 
-    path = tokenizer_file("byte_bpe_multi_50k.tiktoken")
-    with open(path, "rb") as lines:
+    with open(tokenizer_file("byte_bpe_multi_50k.tiktoken"), "rb") as lines:
         ranks = {base64.b64decode(a): int(b) for a, b in map(bytes.split, lines)}
-    library = tiktoken.Encoding("test", pat_str=byte_pairs.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("test", pat_str=byte_pairs.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+
+
+def test_long_words_equal_the_library(library):
+    pairs = byte_pairs.worker_pairs(tokenizer_file("byte_bpe_multi_50k.tiktoken"))
+    # One piece holds several of the longest tokens, as pieces must share one.
+    assert max(map(len, pairs.ranks)) < byte_pairs.PIECE_BYTES // 2
+    rng = random.Random(8)
+    texts = ["=" * 100_000, "-" + "=" * 100_000, "".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=100_000)), "─" * 9001 + "━" * 333, " " * 5001 + "x"]
+    for letters in ("ab", "ACGT", "=-#", "的一是不", "абвг"):
+        for size in (40, 64, 65, 127, 128, 129, 191, 192, 193, 700):
+            runs = "".join(rng.choice(letters) * rng.choice([1, 1, 2, 150]) for _ in range(size // 20))
+            texts += ["".join(rng.choices(letters, k=size)), runs]
+    for text, ids in zip(texts, pairs.encode(texts)):
+        assert ids == library.encode_ordinary(text), text[:50]
+
+
+def test_decoding_in_parts(library, monkeypatch):
+    pairs = byte_pairs.worker_pairs(tokenizer_file("byte_bpe_multi_50k.tiktoken"))
+    monkeypatch.setattr(byte_pairs, "MOST_ROWS", 7)
+    texts = ["", "A text of more than seven tokens, 日本語 and 🙂 included.", "", "short"]
+    found = pairs.encode(texts)
+    assert found == [library.encode_ordinary(text) for text in texts]
+    ids = np.array([i for own in found for i in own], dtype=np.uint32)
+    assert pairs.decode(ids, np.array([len(own) for own in found])) == [text.encode() for text in texts]
+
+
+def test_byte_pairs_equal_the_library_and_decode(library, odd_docs, odd_texts, no_docs):
+    path = tokenizer_file("byte_bpe_multi_50k.tiktoken")
     rows = byte_pairs.decode_documents(byte_pairs.encode_documents(odd_docs, path), path).collect()
     assert len(rows) == len(odd_texts)
     for row in rows:
