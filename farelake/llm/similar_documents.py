@@ -115,16 +115,19 @@ def _prefix_rows(batches: Iterable[pa.RecordBatch], frequent: np.ndarray, counts
 
 
 def _shared_tokens(batches: Iterable[pa.RecordBatch], filled: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """One row per document and prefix token that another document may have too."""
+    """Each set with the prefix tokens that another set may have too, and the share of its shingles that they are."""
     for batch in batches:
         lists = batch.column("tokens")
         tokens = lists.flatten().to_numpy()
         lengths = lists.value_lengths().to_numpy()
-        owner = np.repeat(np.arange(len(batch)), lengths)
         place = np.arange(len(tokens)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
         kept = may_hold(filled, tokens)
-        own = pa.array(owner[kept])
-        yield pa.RecordBatch.from_pydict({"token": tokens[kept], "place": place[kept]} | {n: batch.column(n).take(own) for n in ("set_id", "n_shingles", "share")})
+        bounds = np.append(0, np.cumsum(kept))[np.append(0, np.cumsum(lengths))].astype(np.int32)
+        own = pa.StructArray.from_arrays([pa.array(tokens[kept]), pa.array(place[kept].astype(np.int32))], ["token", "place"])
+        columns = {n: batch.column(n) for n in ("set_id", "n_shingles")}
+        columns |= {"typical": np.diff(bounds) / batch.column("n_shingles").to_numpy(), "tokens": pa.ListArray.from_arrays(bounds, own)}
+        found = pa.RecordBatch.from_pydict(columns)
+        yield found.filter(pa.array(np.diff(bounds) > 0))
 
 
 def _wanted_texts(batches: Iterable[pa.RecordBatch], filled: np.ndarray) -> Iterator[pa.RecordBatch]:
@@ -241,18 +244,23 @@ def similar_documents(docs: DataFrame, id_column: str = "doc_id", text_column: s
     rows = spark.read.schema(schema).parquet(f"{path}/prefixes")
     sets = rows.where("n_shingles > 0").groupBy("set_id").agg(F.min("doc_id").alias("own_id"))
 
-    # Most prefix tokens belong to one set only; from here on just the others count.
-    tokens = rows.select(F.explode("tokens").alias("token"), "set_id").groupBy("token").agg(F.min("set_id").alias("low"), F.max("set_id").alias("high"))
-    filled = spark.sparkContext.broadcast(bitmap(tokens.where("low < high").select("token"), "token"))
-    schema = "token long, place long, set_id long, n_shingles long, share int"
-    rows.mapInArrow(lambda batches: _shared_tokens(batches, filled.value), schema).distinct().write.parquet(f"{path}/shared")
-    shared = spark.read.schema(schema).parquet(f"{path}/shared")
+    # From here on copies of a set don't count, nor do the prefix tokens, most of them, that belong to one set only.
+    # A set's tokens travel as one row wherever sets are joined; they part only to meet those of others.
+    single = rows.where("n_shingles > 0").join(sets.select(F.col("own_id").alias("doc_id")), "doc_id", "left_semi").select("set_id", "n_shingles", "tokens")
+    single.write.parquet(f"{path}/single")
+    single = spark.read.parquet(f"{path}/single")
+    tokens = single.select(F.explode("tokens").alias("token")).groupBy("token").count()
+    filled = spark.sparkContext.broadcast(bitmap(tokens.where("count > 1").select("token"), "token"))
+    schema = "set_id long, n_shingles long, typical double, tokens array<struct<token: long, place: int>>"
+    single.mapInArrow(lambda batches: _shared_tokens(batches, filled.value), schema).write.parquet(f"{path}/shared")
+    discard(spark, f"{path}/single")
+    shared_sets = spark.read.parquet(f"{path}/shared")
+    shared = shared_sets.select("set_id", "n_shingles", "typical", F.inline("tokens"))
 
     # One comparison for each set: with the most typical set among those that share its tokens.
     # Rare tokens come first in a prefix, so the source of many variants shares more of its own than they do.
-    typical = shared.groupBy("set_id").agg((F.count("*") / F.max("n_shingles")).alias("typical"))
     own = ("set_id", "n_shingles", "place")
-    leaders = shared.join(typical, "set_id").groupBy("token").agg(F.max(F.struct("typical", *own)).alias("leader"))
+    leaders = shared.groupBy("token").agg(F.max(F.struct("typical", *own)).alias("leader"))
     leaders = leaders.select("token", *[F.col(f"leader.{c}").alias(f"{c}_b") for c in own])
     met = shared.select("token", *[F.col(c).alias(f"{c}_a") for c in own]).join(leaders, "token").where(F.col("set_id_a") != F.col("set_id_b"))
     near = met.where(_enough_left()).groupBy(F.col("set_id_a").alias("a"), F.col("set_id_b").alias("b")).agg(F.count("*").alias("n"))
@@ -262,7 +270,8 @@ def similar_documents(docs: DataFrame, id_column: str = "doc_id", text_column: s
     groups = connected_components(links)
 
     # Every other pair that shares a prefix token, unless the two are in one group already.
-    grouped = shared.join(groups, shared["set_id"] == groups["node"], "left").withColumn("part", F.coalesce("component", "set_id")).drop("node", "component")
+    grouped = shared_sets.join(groups, shared_sets["set_id"] == groups["node"], "left")
+    grouped = grouped.select("set_id", "n_shingles", F.coalesce("component", "set_id").alias("part"), F.inline("tokens"))
     mixed = grouped.groupBy("token").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low < high").select("token")
     other = _pairs_that_fit(grouped.join(mixed, "token"))
     other.write.parquet(f"{path}/other")
