@@ -6,10 +6,12 @@ import re
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 import corpus_pipeline
 from farelake.llm import language, quality_rules, repeated_spans, shards, similar_documents
+from farelake.llm.text import text_bytes
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -109,6 +111,25 @@ def test_repeated_passages_leave_once(spark, scratch, odd_docs, odd_texts):
     assert "w30" not in found[2].text and odd_texts[22][:200] in found[2].text and odd_texts[23][-200:] in found[2].text
 
 
+def test_every_cut_equals_a_plain_search(odd_docs, odd_texts):
+    seen, expected = set(), {}
+    for doc, text in sorted(odd_texts.items()):
+        data, bounds = text_bytes(pa.array([text], pa.string()))
+        starts = repeated_spans.sentences(data, bounds)[2].tolist()
+        spans, _, firsts, counts = (part.tolist() for part in repeated_spans.span_hashes(data, bounds))
+        gone = set()
+        for first, span, count in sorted(zip(firsts, spans, counts)):
+            if span in seen:
+                gone |= set(range(first, first + count))
+            seen.add(span)
+        raw = (text or "").encode()
+        kept = b"".join(raw[a:b] for k, (a, b) in enumerate(zip(starts, [*starts[1:], len(raw)])) if k not in gone)
+        expected[doc] = (kept.decode() if gone else text, len(gone))
+    found = {r.doc_id: (r.text, r.sentences_removed) for r in repeated_spans.remove_repeated_spans(odd_docs).collect()}
+    assert found == expected
+    assert sum(count > 0 for _, count in expected.values()) >= 3
+
+
 def test_short_passages_inside_sentences_leave_once(spark, scratch):
     rng = np.random.default_rng(8)
 
