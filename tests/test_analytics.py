@@ -199,3 +199,15 @@ def test_batch_prediction_ships_only_model_inputs_to_python(spark, sf01):
     plan = compare.plan_text(analytics.duration_predict_batches(spark, sf01))
     assert "MapInPandas" in plan
     assert "ReadSchema: struct<VendorID:int,lpep_pickup_datetime:timestamp_ntz,PULocationID:int,DOLocationID:int,trip_distance:double>" in plan
+
+
+def test_times_parse_as_wall_clock_times(spark):
+    rows = [("2019-03-10 02:30:00", "2019-03-10 03:00:01"), (None, "2019-12-31 23:59:59")]
+    df = spark.createDataFrame(rows, "lpep_pickup_datetime string, lpep_dropoff_datetime string")
+    found = cleaning.parse_timestamps(df, "green")
+    assert [t for _, t in found.dtypes] == ["timestamp_ntz"] * 2
+    # The first time was skipped where clocks went forward that night; a wall-clock time keeps it.
+    assert [tuple(r) for r in found.collect()] == [
+        (dt.datetime(2019, 3, 10, 2, 30), dt.datetime(2019, 3, 10, 3, 0, 1)),
+        (None, dt.datetime(2019, 12, 31, 23, 59, 59)),
+    ]
