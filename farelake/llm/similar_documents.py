@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from farelake.llm.components import connected_components
 from farelake.llm.membership import bitmap, may_hold
-from farelake.llm.text import discard, inside_rows, mix, staging_dir, text_bytes, window_hashes, word_hashes
+from farelake.llm.text import discard, inside_rows, mix, short_lived_shuffles, staging_dir, text_bytes, window_hashes, word_hashes
 
 SHINGLE_WORDS = 5
 PERCENT = 80
@@ -222,16 +222,9 @@ def _pairs_that_share(pairs: DataFrame, rows: DataFrame, sets: DataFrame) -> Dat
     return pairs.where((F.col("n") >= F.least("share_a", "share_b")) & few[0] & few[1]).select("a", "b")
 
 
-def similar_documents(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """``doc_id``, ``n_shingles`` and ``component_id`` of every document.
-
-    Documents are linked when their sets of shingles have a similarity of 0.8 or more;
-    ``component_id`` is the smallest id that links lead to. Documents without words have no
-    shingles and no links. Ids are integers, unique and not null. An empty table gives no rows. The
-    input is read several times, so pass stored rows.
-    """
-    spark = docs.sparkSession
-    texts = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text"))
+def _stored_components(texts: DataFrame) -> str:
+    """Store the set size and component of every document; return the folder."""
+    spark = texts.sparkSession
     counted = texts.select("text").mapInArrow(_repeated_tokens, "token long, n long").groupBy("token").agg(F.sum("n").alias("n"))
     # The order of tokens only decides how many candidates there are, so a bounded table of the most frequent will do.
     top = counted.orderBy(F.desc("n"), "token").limit(FREQUENT_TOKENS).toPandas()
@@ -284,7 +277,24 @@ def similar_documents(docs: DataFrame, id_column: str = "doc_id", text_column: s
     labelled = rows.join(found, rows["set_id"] == found["node"], "left").select("doc_id", "n_shingles", F.coalesce("component", "set_id").alias("part"))
     smallest = labelled.where("n_shingles > 0").groupBy("part").agg(F.min("doc_id").alias("smallest"))
     linked = labelled.join(smallest, "part", "left")
-    return linked.select("doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("smallest")).otherwise(F.col("doc_id")).alias("component_id"))
+    linked = linked.select("doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("smallest")).otherwise(F.col("doc_id")).alias("component_id"))
+    linked.write.parquet(f"{path}/components")
+    discard(spark, f"{path}/prefixes")
+    return f"{path}/components"
+
+
+def similar_documents(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    """``doc_id``, ``n_shingles`` and ``component_id`` of every document.
+
+    Documents are linked when their sets of shingles have a similarity of 0.8 or more;
+    ``component_id`` is the smallest id that links lead to. Documents without words have no
+    shingles and no links. Ids are integers, unique and not null. An empty table gives no rows. The
+    input is read several times, so pass stored rows.
+    """
+    texts = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text"))
+    with short_lived_shuffles(docs.sparkSession):
+        path = _stored_components(texts)
+    return docs.sparkSession.read.parquet(path)
 
 
 def document_components(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import glob
+import os
 import re
+import time
 from collections import defaultdict
 
 import numpy as np
@@ -12,6 +15,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from farelake.llm import language, quality_rules, repeated_spans, shards, similar_documents
 from farelake.llm.text import text_bytes
+from farelake.session import shared_root
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -98,6 +102,29 @@ def test_similar_documents_equal_all_comparisons(spark, scratch, odd_docs, odd_t
     assert similar_documents.similar_documents(no_docs).count() == 0
 
 
+def files_left(spark, job):
+    """The shuffle files and the names of staged tables that a job leaves on disk, once Spark had time to remove some."""
+    folders = list(spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirsString())
+    root = shared_root(spark).removeprefix("file:")
+    shuffled = lambda: {f for folder in folders for f in glob.glob(f"{folder}/*/shuffle_*.data")}
+    staged = lambda: set(glob.glob(f"{root}/farelake/llm/*/*"))
+    shuffled_before, staged_before = shuffled(), staged()
+    found = job()
+    for _ in range(50):
+        if shuffled() <= shuffled_before:
+            break
+        time.sleep(0.2)
+    return found, shuffled() - shuffled_before, {os.path.basename(f) for f in staged() - staged_before}
+
+
+def test_similar_documents_free_their_disk(spark, odd_docs):
+    name = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(name)
+    found, shuffled, staged = files_left(spark, lambda: similar_documents.similar_documents(odd_docs))
+    assert not shuffled and "components" in staged and not staged & {"prefixes", "single", "shared", "nearest", "other"}
+    assert spark.conf.get(name) == before and found.count() == odd_docs.count()
+
+
 def test_repeated_passages_leave_once(spark, scratch, odd_docs, odd_texts):
     passage = " ".join(f"w{i}" + "." * (i % 11 == 10) for i in range(70))
     rows = [(1, f"{odd_texts[20]} {passage} {odd_texts[21]}", "own"), (2, f"{odd_texts[22]} {passage} {odd_texts[23]}", "own"), (3, None, "own"), (4, "", "own")]
