@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelake.llm.membership import bitmap, may_hold
-from farelake.llm.text import BLANK, inside_rows, mix, put_back, set_aside, staging_dir, text_bytes, word_hashes
+from farelake.llm.text import BLANK, discard, inside_rows, mix, put_back, set_aside, short_lived_shuffles, staging_dir, text_bytes, word_hashes
 
 LEAST_SENTENCES = 3
 LEAST_WORDS = 25
@@ -135,14 +135,8 @@ def _cut_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_pydict(columns | {"_text": text, "_sentences_removed": pa.array(counts, pa.int64())})
 
 
-def remove_repeated_spans(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """Documents with repeated passages cut from their text, and the number of sentences removed.
-
-    Returns every row with all its columns and ``sentences_removed``. Text that stays is
-    unchanged. An input column named ``sentences_removed`` is replaced. A copy of an earlier document loses all its text and becomes empty. Rows
-    equal in id and text count as one document. Null and empty texts stay as they are; a
-    null id comes before all others. The input is read three times, so pass stored rows.
-    """
+def _stored_repeats(docs: DataFrame, id_column: str, text_column: str) -> str:
+    """Store the spans to remove from each document that has any; return the folder."""
     spark = docs.sparkSession
     spans = docs.select(F.col(text_column).alias("text")).mapInArrow(_hashes, "span long")
     repeated = spans.groupBy("span").count().where("count > 1").select("span")
@@ -160,7 +154,23 @@ def remove_repeated_spans(docs: DataFrame, id_column: str = "doc_id", text_colum
     source = spark.read.parquet(f"{path}/source")
     later = found.join(source, "span").where(place > F.col("source"))
     removed = later.groupBy("_id", "_text_hash").agg(F.collect_set(F.struct("first", "count")).alias("_removed"))
-    removed = removed.withColumnRenamed("_id", "_own_id").withColumnRenamed("_text_hash", "_own_hash")
+    removed.withColumnsRenamed({"_id": "_own_id", "_text_hash": "_own_hash"}).write.parquet(f"{path}/removed")
+    for done in ("found", "source"):
+        discard(spark, f"{path}/{done}")
+    return f"{path}/removed"
+
+
+def remove_repeated_spans(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    """Documents with repeated passages cut from their text, and the number of sentences removed.
+
+    Returns every row with all its columns and ``sentences_removed``. Text that stays is
+    unchanged. An input column named ``sentences_removed`` is replaced. A copy of an earlier document loses all its text and becomes empty. Rows
+    equal in id and text count as one document. Null and empty texts stay as they are; a
+    null id comes before all others. The input is read three times, so pass stored rows.
+    """
+    with short_lived_shuffles(docs.sparkSession):
+        path = _stored_repeats(docs, id_column, text_column)
+    removed = docs.sparkSession.read.parquet(path)
     rows, names = set_aside(docs, id_column, text_column)
     joined = rows.withColumnRenamed(text_column, "_text").join(
         removed, (F.xxhash64("_text") == F.col("_own_hash")) & F.col(id_column).eqNullSafe(F.col("_own_id")), "left"

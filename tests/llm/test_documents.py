@@ -138,6 +138,11 @@ def test_repeated_passages_leave_once(spark, scratch, odd_docs, odd_texts):
     assert "w30" not in found[2].text and odd_texts[22][:200] in found[2].text and odd_texts[23][-200:] in found[2].text
 
 
+def test_repeated_passages_free_their_disk(spark, odd_docs):
+    found, shuffled, staged = files_left(spark, lambda: repeated_spans.remove_repeated_spans(odd_docs))
+    assert not shuffled and staged == {"removed"} and found.count() == odd_docs.count()
+
+
 def test_every_cut_equals_a_plain_search(odd_docs, odd_texts):
     seen, expected = set(), {}
     for doc, text in sorted(odd_texts.items()):
