@@ -203,12 +203,14 @@ def label_rows(column: pa.Array, model: LanguageModel) -> tuple[np.ndarray, np.n
     return best, score, certainty
 
 
-def _labelled(batches: Iterable[pa.RecordBatch], model: LanguageModel) -> Iterator[pa.RecordBatch]:
+def _labelled(batches: Iterable[pa.RecordBatch], text_column: str, model: LanguageModel) -> Iterator[pa.RecordBatch]:
     names = np.array([*model.languages, UNKNOWN], dtype=object)
     for batch in batches:
         for at in range(0, len(batch), 256):
             rows = batch.slice(at, 256)
-            best, score, certainty = label_rows(rows.column("_letters"), model)
+            best, score, certainty = label_rows(rows.column(text_column), model)
+            bare = ~rows.column("_letters").fill_null(False).to_numpy(zero_copy_only=False)
+            best[bare], score[bare], certainty[bare] = -1, 0, 0
             columns = {n: rows.column(n) for n in rows.schema.names if n != "_letters"}
             yield pa.RecordBatch.from_pydict(columns | {"lang_pred": pa.array(names[best], pa.string()), "score": score, "certainty": certainty})
 
@@ -228,8 +230,8 @@ def identify_language(docs: DataFrame, model: LanguageModel, text_column: str =
         return put_back(found, docs.columns, names, *added)
     shared = docs.sparkSession.sparkContext.broadcast(model)
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema)
-    letters = rows.withColumn("_letters", F.when(F.col(text_column).rlike(r"\p{L}"), F.col(text_column)))
-    found = letters.mapInArrow(lambda batches: _labelled(batches, shared.value), f"{schema}, lang_pred string, score double, certainty double")
+    letters = rows.withColumn("_letters", F.col(text_column).rlike(r"\p{L}"))
+    found = letters.mapInArrow(lambda batches: _labelled(batches, text_column, shared.value), f"{schema}, lang_pred string, score double, certainty double")
     return put_back(found, docs.columns, names, *added)
 
 

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farelake.llm.text import BLANK, inside_rows, line_hashes, mix, segment_sums, staging_dir, text_bytes, window_hashes, word_hashes
+from farelake.llm.text import BLANK, inside_rows, line_hashes, mix, segment_sums, small_batches, staging_dir, text_bytes, window_hashes, word_hashes
 
 REPEAT_WINDOW = 8
 LEAST_WORDS = 20
@@ -197,7 +197,8 @@ def judge_documents(docs: DataFrame, labels: DataFrame, labelled_rows: int = LAB
     label take no part. Without labels only the base limits decide.
     """
     path = staging_dir(docs.sparkSession, "document-stats")
-    document_stats(docs).write.parquet(path)
+    with small_batches(docs.sparkSession):
+        document_stats(docs).write.parquet(path)
     stats = _with_features(docs.sparkSession.read.schema(STATS_SCHEMA).parquet(path))
     chosen = labels.where("doc_id IS NOT NULL AND quality IS NOT NULL").select("doc_id", "quality")
     chosen = chosen.orderBy(F.xxhash64("doc_id"), "doc_id", "quality").limit(labelled_rows)

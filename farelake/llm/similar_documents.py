@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from farelake.llm.components import connected_components
 from farelake.llm.membership import bitmap, may_hold
-from farelake.llm.text import discard, inside_rows, mix, short_lived_shuffles, staging_dir, text_bytes, window_hashes, word_hashes
+from farelake.llm.text import discard, inside_rows, mix, short_lived_shuffles, small_batches, staging_dir, text_bytes, window_hashes, word_hashes
 
 SHINGLE_WORDS = 5
 PERCENT = 80
@@ -292,7 +292,7 @@ def similar_documents(docs: DataFrame, id_column: str = "doc_id", text_column: s
     input is read several times, so pass stored rows.
     """
     texts = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text"))
-    with short_lived_shuffles(docs.sparkSession):
+    with short_lived_shuffles(docs.sparkSession), small_batches(docs.sparkSession):
         path = _stored_components(texts)
     return docs.sparkSession.read.parquet(path)
 

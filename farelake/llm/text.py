@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from farelake.session import shared_root
 
 SLICE_BYTES = 1 << 20
+BATCH_ROWS = 2048
 _rng = np.random.default_rng(20240229)
 _BYTE_CODES = _rng.integers(1, 1 << 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _STEP = np.uint64(0x9E3779B97F4A7C15)
@@ -58,16 +59,9 @@ def discard(spark: SparkSession, path: str) -> None:
 
 
 @contextmanager
-def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Within it, the shuffle files of a query go when the query ends.
-
-    Otherwise they stay until the driver collects garbage, so a job of many steps holds those
-    of all steps at once. Meant for steps whose rows are stored: a frame made here and run
-    twice shuffles twice.
-    """
-    name = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+def _setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
     before = spark.conf.get(name, None)
-    spark.conf.set(name, "true")
+    spark.conf.set(name, value)
     try:
         yield
     finally:
@@ -77,6 +71,24 @@ def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
             spark.conf.set(name, before)
 
 
+def short_lived_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within it, the shuffle files of a query go when the query ends.
+
+    Otherwise they stay until the driver collects garbage, so a job of many steps holds those
+    of all steps at once. Meant for steps whose rows are stored: a frame made here and run
+    twice shuffles twice.
+    """
+    return _setting(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true")
+
+
+def small_batches(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within it, Python tasks get BATCH_ROWS texts at a time, not ten thousand.
+
+    A batch is held several times over: by Spark, on its way, and in Python. It holds for queries that run here.
+    """
+    return _setting(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", str(BATCH_ROWS))
+
+
 def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The UTF-8 bytes of a text column end to end, and where each row starts (and the end).
 
