@@ -84,7 +84,7 @@ def documents_without_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 def packed_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Pieces of documents with their places in sequences of 2048 tokens."""
-    return piece_digests(pack_documents(docs, tokenizer_file("word_bpe_49k.json"), end_id=1))
+    return piece_digests(pack_documents(docs, tokenizer_file("word_bpe_49k.json"), end_id=1, remember=False))
 
 
 STAGES = [

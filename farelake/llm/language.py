@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from farelake.llm.text import BLANK, LOWER, mix, put_back, segment_sums, set_aside, text_bytes, word_hashes
+from farelake.llm.text import BLANK, LOWER, mix, put_back, segment_sums, set_aside, text_bytes, then_release, word_hashes
 
 TABLE_BITS = 18
 CHUNK = 64
@@ -231,7 +231,8 @@ def identify_language(docs: DataFrame, model: LanguageModel, text_column: str =
     shared = docs.sparkSession.sparkContext.broadcast(model)
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema)
     letters = rows.withColumn("_letters", F.col(text_column).rlike(r"\p{L}"))
-    found = letters.mapInArrow(lambda batches: _labelled(batches, text_column, shared.value), f"{schema}, lang_pred string, score double, certainty double")
+    schema = f"{schema}, lang_pred string, score double, certainty double"
+    found = letters.mapInArrow(lambda batches: then_release(_labelled(batches, text_column, shared.value)), schema)
     return put_back(found, docs.columns, names, *added)
 
 

@@ -16,7 +16,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farelake.llm.tokens import tokenizer_file, with_end, worker_encoder
+from farelake.llm.text import then_release
+from farelake.llm.tokens import forget_pieces, tokenizer_file, with_end, worker_encoder
 
 POOL_TOKENS = 1 << 22
 PIECE_SCHEMA = "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
@@ -82,25 +83,26 @@ def best_fit_decreasing(lengths: list[int], capacity: int) -> tuple[list[tuple[i
     return sorted(placed), windows
 
 
-def _pieces(batches: Iterable[pa.RecordBatch], tokenizer: str, end_id: int, capacity: int) -> Iterator[pa.RecordBatch]:
+def _pieces(batches: Iterable[pa.RecordBatch], tokenizer: str, end_id: int, capacity: int, remember: bool = True) -> Iterator[pa.RecordBatch]:
     waiting: list[tuple[np.ndarray, np.ndarray, list]] = []
     part, windows = 0, 0
 
     def flush() -> pa.RecordBatch:
         nonlocal windows
-        tokens = np.concatenate([w[0] for w in waiting]).astype("<u4")
+        tokens = np.concatenate([w[0] for w in waiting]).astype("<u4", copy=False)
         lengths = np.concatenate([w[1] for w in waiting])
         docs = [i for w in waiting for i in w[2]]
         waiting.clear()
         first = np.cumsum(lengths) - lengths
         placed, used = best_fit_decreasing(lengths.tolist(), capacity)
         text, start, length, window, offset = (np.array(c, dtype=np.int64) for c in zip(*placed))
-        begin = first[text] + start
+        # In this order the pieces lie end to end, so the ids need no copy.
+        ends = np.append(first[text] + start, len(tokens)) * 4
         columns = {
             "doc_id": pa.array([docs[t] for t in text.tolist()], pa.int64()),
             "start": start,
             "length": length,
-            "ids": pa.array([tokens[a:b].tobytes() for a, b in zip(begin.tolist(), (begin + length).tolist())], pa.binary()),
+            "ids": pa.Array.from_buffers(pa.large_binary(), len(text), [None, pa.py_buffer(ends), pa.py_buffer(tokens)]).cast(pa.binary()),
             "doc_tokens": lengths[text],
             "sequence_id": (part << 36) + windows + window,
             "offset": offset,
@@ -116,12 +118,20 @@ def _pieces(batches: Iterable[pa.RecordBatch], tokenizer: str, end_id: int, capa
             waiting.append((ids, lengths, rows.column(1).to_pylist()))
             if sum(len(w[0]) for w in waiting) >= POOL_TOKENS:
                 yield flush()
+    if not remember:
+        forget_pieces()
     if waiting:
         yield flush()
 
 
 def pack_documents(
-    docs: DataFrame, tokenizer: str, end_id: int, capacity: int = 2048, id_column: str = "doc_id", text_column: str = "text"
+    docs: DataFrame,
+    tokenizer: str,
+    end_id: int,
+    capacity: int = 2048,
+    id_column: str = "doc_id",
+    text_column: str = "text",
+    remember: bool = True,
 ) -> DataFrame:
     """Tokenize whole texts, close each with ``end_id``, and place them in sequences of at most ``capacity`` tokens.
 
@@ -130,9 +140,12 @@ def pack_documents(
     Every id lies in exactly one piece and a sequence has no gaps. A null text counts as
     empty and gives a piece with the end id alone; repeated rows are packed each; an empty
     table gives no rows; other columns are ignored.
+
+    Python workers ``remember`` the ids of words from task to task, which saves time. Where other work
+    follows in the session, that memory is better freed at the end of each task.
     """
     rows = docs.select(F.spark_partition_id().alias("part"), F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
-    return rows.mapInArrow(lambda batches: _pieces(batches, tokenizer, end_id, capacity), PIECE_SCHEMA)
+    return rows.mapInArrow(lambda batches: then_release(_pieces(batches, tokenizer, end_id, capacity, remember)), PIECE_SCHEMA)
 
 
 def piece_digests(pieces: DataFrame) -> DataFrame:

@@ -3,13 +3,13 @@
 Jobs that look at every word of a corpus would spend most of their time creating
 Python strings. These helpers stay on the column's byte buffer instead: a word, a line
 or a run of words is a 64-bit hash and a position. Scratch arrays cover about a
-megabyte of text at a time, so a very long text needs little more memory than itself.
+quarter of a megabyte of text at a time, so a very long text needs little more memory than itself.
 """
 
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import AbstractContextManager, contextmanager
 
 import numpy as np
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from farelake.session import shared_root
 
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 18
 BATCH_ROWS = 2048
 _rng = np.random.default_rng(20240229)
 _BYTE_CODES = _rng.integers(1, 1 << 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -89,6 +89,15 @@ def small_batches(spark: SparkSession) -> AbstractContextManager[None]:
     return _setting(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", str(BATCH_ROWS))
 
 
+def then_release(found: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same batches; after the last one, Arrow returns the memory they took.
+
+    Python workers outlive their tasks, and otherwise hold it while Spark needs the room for other work.
+    """
+    yield from found
+    pa.default_memory_pool().release_unused()
+
+
 def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The UTF-8 bytes of a text column end to end, and where each row starts (and the end).
 

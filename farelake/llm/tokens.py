@@ -17,6 +17,8 @@ import pyarrow as pa
 from farelake.llm.text import row_starts, segment_hashes, text_bytes
 
 _WORKER_ENCODERS: dict[str, PieceEncoder] = {}
+# An encoding takes far more memory than its ids, and a worker tends to keep the most it ever needed.
+PIECES_AT_ONCE = 2048
 
 # Byte classes for cutting: white space, ASCII letters, ASCII punctuation but the apostrophe.
 _SPACE = np.zeros(256, dtype=bool)
@@ -129,12 +131,19 @@ def worker_encoder(path: str) -> PieceEncoder:
         tokenizer.encode_special_tokens = True
 
         def encode(texts: list[str]) -> list[list[int]]:
-            return [found.ids for found in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+            parts = (texts[at : at + PIECES_AT_ONCE] for at in range(0, len(texts), PIECES_AT_ONCE))
+            return [found.ids for part in parts for found in tokenizer.encode_batch_fast(part, add_special_tokens=False)]
 
         _WORKER_ENCODERS[path] = PieceEncoder(encode)
     return _WORKER_ENCODERS[path]
 
 
+def forget_pieces() -> None:
+    """Drop the ids that this Python worker's encoders remember; the encoders stay."""
+    for encoder in _WORKER_ENCODERS.values():
+        encoder.forget()
+
+
 def with_end(ids: np.ndarray, lengths: np.ndarray, end_id: int) -> tuple[np.ndarray, np.ndarray]:
     """The same rows with ``end_id`` after each."""
     return np.insert(ids, np.cumsum(lengths), np.uint32(end_id)), lengths + 1

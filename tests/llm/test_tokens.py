@@ -73,6 +73,21 @@ def test_best_fit_takes_the_tightest_window():
     assert count == 5 and sum(p[2] for p in placed) == 45
 
 
+def test_packing_can_free_the_words_it_remembers():
+    path = tokenizer_file("word_bpe_49k.json")
+    # More different words than are encoded at once.
+    texts = [" ".join(f"w{i}x" for i in range(3000)), None, "w1x again"]
+    batch = pa.RecordBatch.from_pydict({"part": pa.array([0, 0, 0]), "id": pa.array([1, 2, None]), "text": pa.array(texts, pa.string())})
+    found = []
+    for remember in (True, False):
+        found.append([row for b in packing._pieces([batch], path, 1, 2048, remember) for row in b.to_pylist()])
+        assert (len(worker_encoder(path).known) > 0) == remember
+    assert found[0] == found[1]
+    for doc_id, text in zip((1, 2, None), texts):
+        ids = b"".join(row["ids"] for row in found[0] if row["doc_id"] == doc_id)
+        assert np.frombuffer(ids, "<u4").tolist() == [*library_ids("word_bpe_49k.json", text), 1]
+
+
 def test_packed_pieces_hold_every_id_once(odd_docs, no_docs, odd_texts):
     rows = packing.pack_documents(odd_docs, tokenizer_file("word_bpe_49k.json"), end_id=1, capacity=256).collect()
     docs, sequences = {}, {}
